@@ -67,9 +67,13 @@ def reference_sql() -> dict[str, str]:
 # ---------------------------------------------------------------- inputs
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The canonical log, projected from the raw table."""
+    """The canonical log, projected from the raw table.
+
+    ``event_date`` is dropped: on the raw table it is not a partition column,
+    so a date predicate on it would only add per-row work.
+    """
     raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
-    return request_log.normalize_requests(raw)
+    return request_log.normalize_requests(raw).drop("event_date")
 
 
 def api_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.functions.labels import joined_present, network_details
 from reqlens.functions.timecols import MICROS_PER_SECOND, instant, to_micros
-from reqlens.operators.leaderboards import anonymous_parts, small_side, top_anonymous
+from reqlens.operators.leaderboards import anonymous_board, materialize_board, restrict_to
 from reqlens.operators.window import anonymous, check_bucket, check_k, trailing_window
 from reqlens.sources.schemas import IP_LOOKUP_COLUMNS
 
@@ -97,21 +97,14 @@ def ips_needing_lookup(log: DataFrame, lookups: DataFrame, as_of, period="hour",
 def top_ip_per_bucket(log: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
     """Every bucket on the anonymous board with its heaviest non-empty IP.
 
-    The per-(bucket, ip) weights come from the same partial sums as the board,
-    reduced to the board's buckets by a semi join, and the top-1 per bucket
-    is a ``row_number`` filter, which Spark plans as a group limit.
+    ``top_ip`` comes out of the same aggregation as the board (see
+    ``bucket_summaries``), so no second pass over the window is needed.
+    ``resolved_ip`` falls back to the sample ip.
     """
-    k = check_k(k)
-    board = top_anonymous(log, as_of, period, k)
-    parts = anonymous_parts(log, as_of, period).where(F.col("ip") != "")
-    on_board = parts.join(small_side(board.select("bucket"), k), "bucket", "left_semi")
-    per_ip = on_board.groupBy("bucket", "ip").agg(F.sum("n").alias("ip_n"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("ip_n").desc(), F.col("ip").asc()))
-    top = per_ip.withColumn("r", rank).where(F.col("r") == 1).select("bucket", F.col("ip").alias("top_ip"))
-    out = board.join(top, "bucket", "left")
-    return (out.select("bucket", "ip_sample", "top_ip",
-                       F.coalesce(F.col("top_ip"), F.col("ip_sample")).alias("resolved_ip"),
-                       "request_count", "requests_per_second", "avg_response_ms", "success_rate")
+    board = anonymous_board(log, as_of, period, check_k(k))
+    return (board.select("bucket", "ip_sample", "top_ip",
+                         F.coalesce(F.col("top_ip"), F.col("ip_sample")).alias("resolved_ip"),
+                         "request_count", "requests_per_second", "avg_response_ms", "success_rate")
             .orderBy(F.col("request_count").desc(), F.col("bucket").asc()))
 
 
@@ -124,12 +117,14 @@ def anonymous_labels(log: DataFrame, lookups: DataFrame, as_of, period="hour", k
     """Name each board bucket by its IP, network and location.
 
     No resolved IP gives 'Multiple IPs'; an IP without a usable fresh answer
-    gives 'IP address'.
+    gives 'IP address'. The board is computed once; only the answers of its
+    resolved IPs are read from the lookup table.
     """
-    board = top_ip_per_bucket(log, as_of, period, k)
-    geo = fresh_locations(lookups, as_of, ttl).withColumnRenamed("ip", "resolved_ip")
-    wanted = geo.join(small_side(board.select("resolved_ip"), k), "resolved_ip", "left_semi")
-    enriched = board.join(wanted, "resolved_ip", "left")
+    k = check_k(k)
+    board = materialize_board(top_ip_per_bucket(log, as_of, period, k), k)
+    answers = restrict_to(lookups, "ip", board, k, "resolved_ip")
+    geo = fresh_locations(answers, as_of, ttl).withColumnRenamed("ip", "resolved_ip")
+    enriched = board.join(F.broadcast(geo), "resolved_ip", "left")
     location = joined_present(", ", F.col("city"), F.col("country"))
     details = (F.when(F.col("resolved_ip").isNull(), F.lit("Multiple IPs"))
                .otherwise(network_details(_organisation(), location, "IP address")))

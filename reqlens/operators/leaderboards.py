@@ -1,10 +1,13 @@
 """Leaderboards of keyed callers and anonymous buckets.
 
-Plan shape: partial aggregation before the shuffle absorbs hot keys (a single
-key may hold a large share of rows), the top-k becomes a
-``TakeOrderedAndProject``, and registry details are joined only to the k rows
-that survive the limit. The board is broadcast to the registry semi join only
-when k is small enough to bound its size.
+Plan shape: partial aggregation before each shuffle absorbs hot keys (one key
+may hold a large share of rows), the top-k is a ``TakeOrderedAndProject``,
+and details are attached only to the k rows that survive the limit.
+
+A top-k board is at most k rows, so once computed it is materialised
+(``materialize_board``) and reused: the registry and geolocation lookups are
+then filtered to the board's own keys instead of re-running the window
+aggregation for a semi join.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from reqlens.operators.registry import owner_details
 from reqlens.operators.window import (anonymous, check_k, keyed, resolve_period,
                                       trailing_window)
 
-# Largest board broadcast to the registry join; a board is at most k rows.
-BROADCAST_BOARD_ROWS = 100_000
+# Largest board gathered to the driver; bigger boards are checkpointed instead.
+COLLECT_BOARD_ROWS = 100_000
+# Largest key list pushed into a scan as an IN filter; longer lists use a semi join.
+IN_LIST_KEYS = 1_000
 
 MEASURES = ["request_count", "requests_per_second", "avg_response_ms", "success_rate"]
 
@@ -32,7 +37,7 @@ def _sums(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _finish(df: DataFrame, seconds: int) -> list:
+def _finish(seconds: int) -> list:
     n = F.col("n")
     return [
         n.alias("request_count"),
@@ -42,19 +47,35 @@ def _finish(df: DataFrame, seconds: int) -> list:
     ]
 
 
-def small_side(df: DataFrame, k: int) -> DataFrame:
-    """Hint a broadcast of a top-k result when k bounds it to a small size."""
-    return F.broadcast(df) if k <= BROADCAST_BOARD_ROWS else df
+def materialize_board(board: DataFrame, k: int) -> DataFrame:
+    """Compute a top-k board once and return it as a small DataFrame.
+
+    The row count is bounded by k: up to ``COLLECT_BOARD_ROWS`` rows are
+    gathered to the driver and become a local relation (which joins broadcast
+    for free); larger boards are written with a reliable ``checkpoint()``.
+    """
+    if k <= COLLECT_BOARD_ROWS:
+        return board.sparkSession.createDataFrame(board.collect(), board.schema)
+    return board.checkpoint()
+
+
+def restrict_to(df: DataFrame, column: str, small: DataFrame, k: int, small_column: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` appears in a materialised board of at most k rows."""
+    small_column = small_column or column
+    keys = small.where(F.col(small_column).isNotNull()).select(F.col(small_column).alias(column))
+    if k <= IN_LIST_KEYS:
+        values = [r[0] for r in keys.collect()]
+        return df.where(F.col(column).isin(values))
+    return df.join(F.broadcast(keys), column, "left_semi")
 
 
 def keyed_board(log: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
-    """Top-k keyed callers with their measures, without registry details."""
+    """Top-k keyed callers with their measures, without registry details (lazy)."""
     p = resolve_period(period)
     k = check_k(k)
     rows = keyed(trailing_window(log, as_of, p))
-    sums = _sums(rows, "api_key")
-    top = sums.orderBy(F.col("n").desc(), F.col("api_key").asc()).limit(k)
-    return top.select("api_key", *_finish(top, p.seconds))
+    top = _sums(rows, "api_key").orderBy(F.col("n").desc(), F.col("api_key").asc()).limit(k)
+    return top.select("api_key", *_finish(p.seconds))
 
 
 def top_users(log: DataFrame, registry: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
@@ -62,35 +83,56 @@ def top_users(log: DataFrame, registry: DataFrame, as_of, period="hour", k: int
 
     Keys are compared exactly; unregistered keys stay with NULL details.
     """
-    board = keyed_board(log, as_of, period, k)
-    owners = owner_details(registry, small_side(board, k))
-    out = board.join(small_side(owners, k), "api_key", "left")
+    k = check_k(k)
+    board = materialize_board(keyed_board(log, as_of, period, k), k)
+    owners = owner_details(restrict_to(registry, "api_key", board, k))
+    out = board.join(F.broadcast(owners), "api_key", "left")
     return (out.select("api_key", "name", "email", "organization", *MEASURES)
             .orderBy(F.col("request_count").desc(), F.col("api_key").asc()))
 
 
-def anonymous_parts(log: DataFrame, as_of, period="hour") -> DataFrame:
-    """Partial sums per (bucket, index_key, ip, status_code) over well-formed anonymous rows."""
+def bucket_summaries(log: DataFrame, as_of, period="hour") -> DataFrame:
+    """Per well-formed anonymous bucket: sums, the raw sample ip and the top ip.
+
+    Three aggregation levels, each on already reduced rows:
+    (bucket, index_key, ip, status_code) groups -> (bucket, ip) -> bucket.
+    ``sample`` is the ip of the heaviest group (ties by ip); ``top_ip`` is
+    the heaviest non-empty ip by its total weight (ties by ip), NULL if none.
+    The arg-min aggregates are sort based, so they run on the (bucket, ip)
+    level rather than on raw rows.
+    """
     rows = anonymous(trailing_window(log, as_of, period)).where(F.col("bucket").isNotNull())
-    return _sums(rows, "bucket", "index_key", "ip", "status_code")
+    groups = _sums(rows, "bucket", "index_key", "ip", "status_code")
+    per_ip = groups.groupBy("bucket", "ip").agg(
+        F.sum("n").alias("ip_n"),
+        F.sum("latency").alias("latency"),
+        F.sum("ok").alias("ok"),
+        F.max("n").alias("heaviest_group"),
+    )
+    named = F.col("ip") != ""
+    return per_ip.groupBy("bucket").agg(
+        F.sum("ip_n").alias("n"),
+        F.sum("latency").alias("latency"),
+        F.sum("ok").alias("ok"),
+        F.min_by(F.col("ip"), F.struct((-F.col("heaviest_group")).alias("w"), F.col("ip"))).alias("sample"),
+        F.min_by(F.when(named, F.col("ip")),
+                 F.when(named, F.struct((-F.col("ip_n")).alias("w"), F.col("ip")))).alias("top_ip"),
+    )
+
+
+def anonymous_board(log: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
+    """Top-k buckets with ip_sample, top_ip and measures (lazy)."""
+    p = resolve_period(period)
+    k = check_k(k)
+    top = bucket_summaries(log, as_of, p).orderBy(F.col("n").desc(), F.col("bucket").asc()).limit(k)
+    return top.select("bucket", F.nullif(F.col("sample"), F.lit("")).alias("ip_sample"), "top_ip",
+                      *_finish(p.seconds))
 
 
 def top_anonymous(log: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
     """Busiest anonymous buckets, each with a sample IP.
 
     ``ip_sample`` is the ip of the bucket's heaviest (index, ip, status) group,
-    ties by ip, NULL when that ip is ''. The arg-min runs on partial sums, not
-    raw rows, so its sort-based aggregate sees few rows per bucket.
+    ties by ip, NULL when that ip is ''.
     """
-    p = resolve_period(period)
-    k = check_k(k)
-    parts = anonymous_parts(log, as_of, p)
-    per_bucket = parts.groupBy("bucket").agg(
-        F.sum("n").alias("n"),
-        F.sum("latency").alias("latency"),
-        F.sum("ok").alias("ok"),
-        F.min_by(F.col("ip"), F.struct((-F.col("n")).alias("neg_n"), F.col("ip"))).alias("sample"),
-    )
-    top = per_bucket.orderBy(F.col("n").desc(), F.col("bucket").asc()).limit(k)
-    return top.select("bucket", F.nullif(F.col("sample"), F.lit("")).alias("ip_sample"),
-                      *_finish(top, p.seconds))
+    return anonymous_board(log, as_of, period, k).select("bucket", "ip_sample", *MEASURES)

@@ -32,19 +32,14 @@ def count_api_keys(registry: DataFrame) -> DataFrame:
 
 def registry_by_key(registry: DataFrame) -> DataFrame:
     """One row per exact api_key string; the row with the highest id supplies every column."""
-    others = [c for c in REGISTRY_COLUMNS if c != "api_key"]
+    others = [c for c in registry.columns if c != "api_key"]
     latest = F.max_by(F.struct(*others), F.col("id")).alias("r")
     return registry.groupBy("api_key").agg(latest).select("api_key", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
-def owner_details(registry: DataFrame, keys: DataFrame) -> DataFrame:
-    """name, email and organization for the given keys ('' as NULL), newest id winning.
-
-    The registry is first reduced to ``keys`` with a semi join, so only the
-    rows of the keys asked for are aggregated.
-    """
-    wanted = registry.join(keys.select("api_key"), "api_key", "left_semi")
-    return registry_by_key(wanted).select(
+def owner_details(registry: DataFrame) -> DataFrame:
+    """name, email and organization per key ('' as NULL), the highest id winning."""
+    return registry_by_key(registry.select("api_key", "id", "name", "email", "organization")).select(
         "api_key",
         blank_to_null(F.col("name")).alias("name"),
         blank_to_null(F.col("email")).alias("email"),

@@ -84,8 +84,11 @@ def write_requests(requests: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the dates being written, so a
     re-run over the same input replaces its partitions instead of duplicating them.
+    Rows are sorted by key and time inside each file, so Parquet row-group
+    statistics let a one-key drill-down skip most of a date's data.
     """
     (requests.select(*CANONICAL_COLUMNS)
+     .sortWithinPartitions("event_date", "api_key", "ts")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date")
