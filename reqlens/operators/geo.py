@@ -124,7 +124,7 @@ def anonymous_labels(log: DataFrame, lookups: DataFrame, as_of, period="hour", k
     board = materialize_board(top_ip_per_bucket(log, as_of, period, k), k)
     answers = restrict_to(lookups, "ip", board, k, "resolved_ip")
     geo = fresh_locations(answers, as_of, ttl).withColumnRenamed("ip", "resolved_ip")
-    enriched = board.join(F.broadcast(geo), "resolved_ip", "left")
+    enriched = board.df.join(F.broadcast(geo), "resolved_ip", "left")
     location = joined_present(", ", F.col("city"), F.col("country"))
     details = (F.when(F.col("resolved_ip").isNull(), F.lit("Multiple IPs"))
                .otherwise(network_details(_organisation(), location, "IP address")))

@@ -47,25 +47,43 @@ def _finish(seconds: int) -> list:
     ]
 
 
-def materialize_board(board: DataFrame, k: int) -> DataFrame:
-    """Compute a top-k board once and return it as a small DataFrame.
+class Board:
+    """A computed top-k board: its DataFrame and, when it was gathered, its rows."""
+
+    def __init__(self, df: DataFrame, rows: list | None):
+        self.df = df
+        self.rows = rows
+
+    def values(self, column: str) -> list | None:
+        if self.rows is None:
+            return None
+        return [r[column] for r in self.rows if r[column] is not None]
+
+
+def materialize_board(board: DataFrame, k: int) -> Board:
+    """Compute a top-k board once so later steps reuse it instead of recomputing it.
 
     The row count is bounded by k: up to ``COLLECT_BOARD_ROWS`` rows are
-    gathered to the driver and become a local relation (which joins broadcast
-    for free); larger boards are written with a reliable ``checkpoint()``.
+    gathered to the driver and become a local DataFrame; larger boards are
+    written with a reliable ``checkpoint()``.
     """
     if k <= COLLECT_BOARD_ROWS:
-        return board.sparkSession.createDataFrame(board.collect(), board.schema)
-    return board.checkpoint()
+        rows = board.collect()
+        return Board(board.sparkSession.createDataFrame(rows, board.schema), rows)
+    return Board(board.checkpoint(), None)
+
 
+def restrict_to(df: DataFrame, column: str, board: Board, k: int, board_column: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` appears in the board's ``board_column``.
 
-def restrict_to(df: DataFrame, column: str, small: DataFrame, k: int, small_column: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` appears in a materialised board of at most k rows."""
-    small_column = small_column or column
-    keys = small.where(F.col(small_column).isNotNull()).select(F.col(small_column).alias(column))
-    if k <= IN_LIST_KEYS:
-        values = [r[0] for r in keys.collect()]
+    Short key lists become an IN filter that Parquet can use to skip row
+    groups; longer ones a semi join against the (bounded, broadcast) board.
+    """
+    board_column = board_column or column
+    values = board.values(board_column)
+    if values is not None and len(values) <= IN_LIST_KEYS:
         return df.where(F.col(column).isin(values))
+    keys = board.df.where(F.col(board_column).isNotNull()).select(F.col(board_column).alias(column))
     return df.join(F.broadcast(keys), column, "left_semi")
 
 
@@ -86,7 +104,7 @@ def top_users(log: DataFrame, registry: DataFrame, as_of, period="hour", k: int
     k = check_k(k)
     board = materialize_board(keyed_board(log, as_of, period, k), k)
     owners = owner_details(restrict_to(registry, "api_key", board, k))
-    out = board.join(F.broadcast(owners), "api_key", "left")
+    out = board.df.join(F.broadcast(owners), "api_key", "left")
     return (out.select("api_key", "name", "email", "organization", *MEASURES)
             .orderBy(F.col("request_count").desc(), F.col("api_key").asc()))
 

@@ -40,8 +40,9 @@ def latest_batch(df: DataFrame) -> DataFrame:
 def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], part_col: str) -> None:
     """Replace rows with the same key (NULL-safe) in the touched partitions, add new ones.
 
-    The merged partitions are materialised with a reliable ``checkpoint()``
-    before they are written back, so the write never reads the files it replaces.
+    When the table exists, the merged partitions are materialised with a
+    reliable ``checkpoint()`` before they are written back, so the write never
+    reads the files it replaces.
     """
     updates = updates.persist()
     try:
@@ -51,10 +52,9 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
             existing = current.join(F.broadcast(touched), part_col, "left_semi")
             same_key = [existing[k].eqNullSafe(updates[k]) for k in keys]
             kept = existing.join(updates, same_key, "left_anti")
-            merged = kept.unionByName(updates.select(*existing.columns))
+            merged = kept.unionByName(updates.select(*existing.columns)).checkpoint()
         else:
             merged = updates
-        merged = merged.checkpoint()
         (merged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col)
