@@ -30,7 +30,7 @@ def leaderboard_page(board: DataFrame, key: str, page: int, page_size: int = 10)
     return (r.where((F.col("rank") > lo) & (F.col("rank") <= hi))
             .withColumn("total_pages", F.ceil(F.col("total_rows") / F.lit(page_size)).cast("int"))
             .select("rank", *board.columns, "total_rows", "total_pages")
-            .orderBy("rank"))
+            .sortWithinPartitions("rank"))
 
 
 def success_tiers(board: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqlens.functions.labels import outcome, status_class, status_label
 from reqlens.functions.measures import pct, ratio, weight_sum
-from reqlens.operators.window import scoped
+from reqlens.operators.window import scoped, sorted_small
 
 
 def breakdown_of(rows: DataFrame) -> DataFrame:
@@ -18,9 +18,8 @@ def breakdown_of(rows: DataFrame) -> DataFrame:
     """
     counts = rows.groupBy("status_code").agg(weight_sum().alias("request_count"))
     total = F.sum("request_count").over(Window.partitionBy())
-    return (counts.select("status_code", "request_count",
-                          pct(ratio(F.col("request_count"), total)).alias("percentage"))
-            .orderBy(F.col("request_count").desc(), F.col("status_code").asc()))
+    out = counts.select("status_code", "request_count", pct(ratio(F.col("request_count"), total)).alias("percentage"))
+    return sorted_small(out, F.col("request_count").desc(), F.col("status_code").asc())
 
 
 def user_status_breakdown(log: DataFrame, api_key: str, as_of, period="hour") -> DataFrame:

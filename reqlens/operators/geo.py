@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reqlens.functions.labels import joined_present, network_details
 from reqlens.functions.timecols import MICROS_PER_SECOND, instant, to_micros
 from reqlens.operators.leaderboards import anonymous_board, materialize_board, restrict_to
-from reqlens.operators.window import anonymous, check_bucket, check_k, trailing_window
+from reqlens.operators.window import anonymous, check_bucket, check_k, sorted_small, trailing_window
 from reqlens.sources.schemas import IP_LOOKUP_COLUMNS
 
 DEFAULT_TTL = dt.timedelta(hours=1)
@@ -90,7 +90,7 @@ def ips_needing_lookup(log: DataFrame, lookups: DataFrame, as_of, period="hour",
     hi = to_micros(as_of)
     fresh = (lookups.where((F.col("fetched_at") <= instant(hi))
                            & (F.col("fetched_at") > instant(hi - _ttl_micros(ttl))))
-             .select("ip"))
+             .select("ip").distinct())
     return window_anonymous_ips(log, as_of, period).join(fresh, "ip", "left_anti")
 
 
@@ -129,11 +129,12 @@ def anonymous_labels(log: DataFrame, lookups: DataFrame, as_of, period="hour", k
     details = (F.when(F.col("resolved_ip").isNull(), F.lit("Multiple IPs"))
                .otherwise(network_details(_organisation(), location, "IP address")))
     display = F.coalesce(F.col("resolved_ip"), F.col("bucket"))
-    return enriched.select(
+    out = enriched.select(
         "bucket", "ip_sample", "top_ip", "resolved_ip",
         display.alias("display_name"), details.alias("details"),
         "request_count", "requests_per_second", "avg_response_ms", "success_rate",
-    ).orderBy(F.col("request_count").desc(), F.col("bucket").asc())
+    )
+    return sorted_small(out, F.col("request_count").desc(), F.col("bucket").asc())
 
 
 def bucket_profile(log: DataFrame, lookups: DataFrame, bucket: str, as_of, period="hour",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reqlens.functions.measures import (latency_sum, mean_latency, per_second, success_rate,
                                         success_weight, weight_sum)
 from reqlens.operators.registry import owner_details
-from reqlens.operators.window import (anonymous, check_k, keyed, resolve_period,
+from reqlens.operators.window import (anonymous, check_k, keyed, resolve_period, sorted_small,
                                       trailing_window)
 
 # Largest board gathered to the driver; bigger boards are checkpointed instead.
@@ -105,8 +105,8 @@ def top_users(log: DataFrame, registry: DataFrame, as_of, period="hour", k: int
     board = materialize_board(keyed_board(log, as_of, period, k), k)
     owners = owner_details(restrict_to(registry, "api_key", board, k))
     out = board.df.join(F.broadcast(owners), "api_key", "left")
-    return (out.select("api_key", "name", "email", "organization", *MEASURES)
-            .orderBy(F.col("request_count").desc(), F.col("api_key").asc()))
+    return sorted_small(out.select("api_key", "name", "email", "organization", *MEASURES),
+                        F.col("request_count").desc(), F.col("api_key").asc())
 
 
 def bucket_summaries(log: DataFrame, as_of, period="hour") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reqlens.functions.measures import latency_sum, weight_sum
 from reqlens.functions.timecols import floor_time, utc_date
+from reqlens.sources.upserts import upsert_by_key
 
 ROLLUP_KEYS = ["hour_start", "scope_kind", "scope", "status_code"]
 ROLLUP_COLUMNS = ROLLUP_KEYS + ["request_count", "latency_sum", "row_count"]
@@ -48,10 +49,11 @@ def merge_rollups(*rollups: DataFrame) -> DataFrame:
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Write partitioned by hour date; the dates written are replaced, others kept."""
-    (rollup.select(*ROLLUP_COLUMNS)
-     .withColumn("hour_date", utc_date(F.col("hour_start")))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour_date")
-     .parquet(path))
+    """Upsert a rollup into the table at ``path``, partitioned by the UTC date of hour_start.
+
+    Each group's row is replaced by the new one (groups carry full sums), new
+    groups are added and untouched groups stay, so re-running over the same
+    input changes nothing and a rollup over newly arrived rows merges in.
+    """
+    rows = rollup.select(*ROLLUP_COLUMNS).withColumn("hour_date", utc_date(F.col("hour_start")))
+    upsert_by_key(rollup.sparkSession, rows, path, ROLLUP_KEYS, "hour_date")

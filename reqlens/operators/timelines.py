@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqlens.functions.measures import latency_sum, mean_latency, weight_sum
 from reqlens.functions.timecols import floor_time
-from reqlens.operators.window import resolve_period, scoped, trailing_window
+from reqlens.operators.window import resolve_period, scoped, sorted_small, trailing_window
 
 # Status columns of the zero-filled pivot when the caller names none.
 DEFAULT_PIVOT_CODES = (200, 201, 304, 400, 404, 429, 500, 503)
@@ -23,27 +23,32 @@ def bucketed_sums(rows: DataFrame, grain_seconds: int, *keys: str) -> DataFrame:
 def timeline_of(rows: DataFrame, grain_seconds: int, *keys: str) -> DataFrame:
     """Only buckets with rows appear; no gap filling."""
     sums = bucketed_sums(rows, grain_seconds, *keys)
-    return (sums.select("bucket_ts", *keys, "request_count",
-                        mean_latency(F.col("latency"), F.col("request_count")).alias("avg_response_ms"))
-            .orderBy("bucket_ts", *keys))
+    out = sums.select("bucket_ts", *keys, "request_count",
+                      mean_latency(F.col("latency"), F.col("request_count")).alias("avg_response_ms"))
+    return out.orderBy("bucket_ts", *keys)
+
+
+def _bounded(timeline: DataFrame, *keys: str) -> DataFrame:
+    """A window timeline has at most (period / grain) buckets per key: sort it in one partition."""
+    return sorted_small(timeline, "bucket_ts", *keys)
 
 
 def usage_timeline(log: DataFrame, as_of, period="hour") -> DataFrame:
     """All traffic in the window (keyed, anonymous and malformed) per time bucket."""
     p = resolve_period(period)
-    return timeline_of(trailing_window(log, as_of, p), p.grain_seconds)
+    return _bounded(timeline_of(trailing_window(log, as_of, p), p.grain_seconds))
 
 
 def user_timeline(log: DataFrame, api_key: str, as_of, period="hour") -> DataFrame:
     """One key's traffic per time bucket and status."""
     p = resolve_period(period)
-    return timeline_of(scoped(log, as_of, p, api_key=api_key), p.grain_seconds, "status_code")
+    return _bounded(timeline_of(scoped(log, as_of, p, api_key=api_key), p.grain_seconds, "status_code"), "status_code")
 
 
 def bucket_timeline(log: DataFrame, bucket: str, as_of, period="hour") -> DataFrame:
     """One anonymous bucket's traffic per time bucket and status."""
     p = resolve_period(period)
-    return timeline_of(scoped(log, as_of, p, bucket=bucket), p.grain_seconds, "status_code")
+    return _bounded(timeline_of(scoped(log, as_of, p, bucket=bucket), p.grain_seconds, "status_code"), "status_code")
 
 
 def status_pivot(timeline: DataFrame, codes=DEFAULT_PIVOT_CODES) -> DataFrame:
@@ -58,7 +63,7 @@ def status_pivot(timeline: DataFrame, codes=DEFAULT_PIVOT_CODES) -> DataFrame:
         .cast("bigint").alias(f"status_{int(c)}")
         for c in codes
     ]
-    return timeline.groupBy("bucket_ts").agg(*cells).orderBy("bucket_ts")
+    return sorted_small(timeline.groupBy("bucket_ts").agg(*cells), "bucket_ts")
 
 
 def user_status_pivot(log: DataFrame, api_key: str, as_of, period="hour",

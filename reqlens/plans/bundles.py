@@ -100,7 +100,7 @@ def user_board(log: DataFrame, registry: DataFrame, as_of, period="hour") -> Dat
     board = leaderboards.top_users(log, registry, as_of, period, BOARD_DEPTH)
     out = boards.success_tiers(boards.user_labels(boards.ranked(board, "api_key")))
     return out.select("rank", "api_key", "display_name", "contact", "request_count",
-                      "requests_per_second", "avg_response_ms", "success_rate", "tier").orderBy("rank")
+                      "requests_per_second", "avg_response_ms", "success_rate", "tier").sortWithinPartitions("rank")
 
 
 def anonymous_board(log: DataFrame, lookups: DataFrame, as_of, period="hour",
@@ -110,4 +110,4 @@ def anonymous_board(log: DataFrame, lookups: DataFrame, as_of, period="hour",
     out = boards.success_tiers(boards.ranked(labelled, "bucket"))
     return out.select("rank", "bucket", "ip_sample", "top_ip", "resolved_ip", "display_name", "details",
                       "request_count", "requests_per_second", "avg_response_ms", "success_rate",
-                      "tier").orderBy("rank")
+                      "tier").sortWithinPartitions("rank")

@@ -1,63 +1,5 @@
-"""Idempotent table writes used by streaming sinks.
+"""Idempotent table writes used by the streaming sinks (see ``reqlens.sources.upserts``)."""
 
-Two patterns, both safe to repeat for the same micro-batch id:
+from reqlens.sources.upserts import latest_batch, path_exists, upsert_by_key, write_batch
 
-* ``write_batch`` - a batch's output goes to its own ``batch_id`` partition,
-  replaced if the batch is replayed.
-* ``upsert_by_key`` - rows carrying full values (not increments) replace the
-  rows with the same key in the date partitions they touch; repeating the
-  same upsert gives the same table.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Write ``df`` under ``batch_id=<id>`` (after any other partition columns), replacing a replay."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions, "batch_id")
-     .parquet(path))
-
-
-def latest_batch(df: DataFrame) -> DataFrame:
-    """Rows of the highest batch_id present."""
-    top = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(F.broadcast(top), "batch_id", "left_semi").drop("batch_id")
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], part_col: str) -> None:
-    """Replace rows with the same key (NULL-safe) in the touched partitions, add new ones.
-
-    When the table exists, the merged partitions are materialised with a
-    reliable ``checkpoint()`` before they are written back, so the write never
-    reads the files it replaces.
-    """
-    updates = updates.persist()
-    try:
-        if path_exists(spark, path):
-            current = spark.read.parquet(path)
-            touched = updates.select(part_col).distinct()
-            existing = current.join(F.broadcast(touched), part_col, "left_semi")
-            same_key = [existing[k].eqNullSafe(updates[k]) for k in keys]
-            kept = existing.join(updates, same_key, "left_anti")
-            merged = kept.unionByName(updates.select(*existing.columns)).checkpoint()
-        else:
-            merged = updates
-        (merged.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col)
-         .parquet(path))
-    finally:
-        updates.unpersist()
+__all__ = ["latest_batch", "path_exists", "upsert_by_key", "write_batch"]

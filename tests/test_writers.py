@@ -68,3 +68,14 @@ def test_rollup_merge_of_disjoint_halves_equals_whole(spark):
                        r.request_count, r.row_count, round(r.latency_sum or 0.0, 6)) for r in df.collect())
 
     assert key(merged) == key(whole)
+
+
+def test_rollup_table_upsert_is_idempotent_and_merges(spark, scratch_dir):
+    log = jobs.requests(spark, os.path.join(data_dir(), "sf0.001"))
+    out = os.path.join(scratch_dir, "rollup")
+    whole = rollup.hourly_usage_rollup(log)
+    rollup.write_rollup(whole, out)
+    rollup.write_rollup(whole, out)
+    stored = spark.read.parquet(out).select(*rollup.ROLLUP_COLUMNS)
+    assert stored.count() == whole.count()
+    assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
