@@ -418,38 +418,34 @@ def stream_hourly_rollup(spark, tables_dir):
     return stream_aggregates.read_rollup(spark, table)
 
 
-def _stream_report(spark, tables_dir, name, report):
+def _stream_board(spark, tables_dir, name, spec):
     out = work_dir(spark, name)
     store = os.path.join(out, "store")
-    q = stream_boards.start_refreshing_report(spark, _raw_stream(spark, tables_dir), store,
-                                              os.path.join(out, "checkpoint"), report)
+    q = stream_boards.start_board(spark, _raw_stream(spark, tables_dir), store, os.path.join(out, "checkpoint"),
+                                  spec, DEFAULTS.period)
     q.awaitTermination()
     return stream_boards.read_current_report(spark, store)
 
 
 def stream_top_users(spark, tables_dir):
     d = DEFAULTS
-    keys = api_keys(spark, tables_dir)
-    return _stream_report(spark, tables_dir, "stream_top_users",
-                          lambda log, as_of: leaderboards.top_users(log, keys, as_of, d.period, d.k))
+    spec = stream_boards.users_board(api_keys(spark, tables_dir), d.period, d.k)
+    return _stream_board(spark, tables_dir, "stream_top_users", spec)
 
 
 def stream_top_anonymous(spark, tables_dir):
     d = DEFAULTS
-    return _stream_report(spark, tables_dir, "stream_top_anonymous",
-                          lambda log, as_of: leaderboards.top_anonymous(log, as_of, d.period, d.k))
+    return _stream_board(spark, tables_dir, "stream_top_anonymous", stream_boards.anonymous_board(d.period, d.k))
 
 
 def stream_top_agents(spark, tables_dir):
     d = DEFAULTS
-    return _stream_report(spark, tables_dir, "stream_top_agents",
-                          lambda log, as_of: dimensions.top_agents(log, as_of, d.period, d.k))
+    return _stream_board(spark, tables_dir, "stream_top_agents", stream_boards.values_board("user_agent", d.k))
 
 
 def stream_top_referrers(spark, tables_dir):
     d = DEFAULTS
-    return _stream_report(spark, tables_dir, "stream_top_referrers",
-                          lambda log, as_of: dimensions.top_referrers(log, as_of, d.period, d.k))
+    return _stream_board(spark, tables_dir, "stream_top_referrers", stream_boards.values_board("referrer", d.k))
 
 
 def stream_apply_key_edits(spark, tables_dir):

@@ -14,11 +14,20 @@ from reqlens.functions.measures import weight_sum
 from reqlens.operators.window import check_k, scoped, trailing_window
 
 
+def value_sums(rows: DataFrame, dim: str) -> DataFrame:
+    """Weight per non-empty value of ``dim``, as ``request_count``."""
+    return rows.where(F.col(dim) != "").groupBy(dim).agg(weight_sum().alias("request_count"))
+
+
+def top_from_sums(sums: DataFrame, dim: str, k: int) -> DataFrame:
+    """The k heaviest values from per-value sums, ties by value ascending."""
+    return sums.orderBy(F.col("request_count").desc(), F.col(dim).asc()).limit(check_k(k))
+
+
 def top_values(rows: DataFrame, dim: str, k: int) -> DataFrame:
     """The k heaviest non-empty values of ``dim``, ties by value ascending."""
     k = check_k(k)
-    sums = rows.where(F.col(dim) != "").groupBy(dim).agg(weight_sum().alias("request_count"))
-    return sums.orderBy(F.col("request_count").desc(), F.col(dim).asc()).limit(k)
+    return top_from_sums(value_sums(rows, dim), dim, k)
 
 
 def recent_values(rows: DataFrame, dim: str, k: int) -> DataFrame:

@@ -87,13 +87,37 @@ def restrict_to(df: DataFrame, column: str, board: Board, k: int, board_column:
     return df.join(F.broadcast(keys), column, "left_semi")
 
 
+def group_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Additive sums per group: n (weight), latency (weighted total) and ok (2xx weight)."""
+    return _sums(rows, *keys)
+
+
+def merge_sums(sums: DataFrame, *keys: str) -> DataFrame:
+    """Add partial sums of the same groups (for example from several time cells)."""
+    return sums.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("latency").alias("latency"),
+                                   F.sum("ok").alias("ok"))
+
+
+def keyed_board_from_sums(sums: DataFrame, seconds: int, k: int) -> DataFrame:
+    """Top-k keys from per-key sums, with rounded measures (lazy)."""
+    top = sums.orderBy(F.col("n").desc(), F.col("api_key").asc()).limit(check_k(k))
+    return top.select("api_key", *_finish(seconds))
+
+
+def with_owners(board: DataFrame, registry: DataFrame, k: int) -> DataFrame:
+    """Attach registry details to a top-k board of keys, computing the board once."""
+    done = materialize_board(board, k)
+    owners = owner_details(restrict_to(registry, "api_key", done, k))
+    out = done.df.join(F.broadcast(owners), "api_key", "left")
+    return sorted_small(out.select("api_key", "name", "email", "organization", *MEASURES),
+                        F.col("request_count").desc(), F.col("api_key").asc())
+
+
 def keyed_board(log: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
     """Top-k keyed callers with their measures, without registry details (lazy)."""
     p = resolve_period(period)
-    k = check_k(k)
     rows = keyed(trailing_window(log, as_of, p))
-    top = _sums(rows, "api_key").orderBy(F.col("n").desc(), F.col("api_key").asc()).limit(k)
-    return top.select("api_key", *_finish(p.seconds))
+    return keyed_board_from_sums(_sums(rows, "api_key"), p.seconds, check_k(k))
 
 
 def top_users(log: DataFrame, registry: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
@@ -102,25 +126,26 @@ def top_users(log: DataFrame, registry: DataFrame, as_of, period="hour", k: int
     Keys are compared exactly; unregistered keys stay with NULL details.
     """
     k = check_k(k)
-    board = materialize_board(keyed_board(log, as_of, period, k), k)
-    owners = owner_details(restrict_to(registry, "api_key", board, k))
-    out = board.df.join(F.broadcast(owners), "api_key", "left")
-    return sorted_small(out.select("api_key", "name", "email", "organization", *MEASURES),
-                        F.col("request_count").desc(), F.col("api_key").asc())
+    return with_owners(keyed_board(log, as_of, period, k), registry, k)
 
 
-def bucket_summaries(log: DataFrame, as_of, period="hour") -> DataFrame:
-    """Per well-formed anonymous bucket: sums, the raw sample ip and the top ip.
-
-    Three aggregation levels, each on already reduced rows:
-    (bucket, index_key, ip, status_code) groups -> (bucket, ip) -> bucket.
-    ``sample`` is the ip of the heaviest group (ties by ip); ``top_ip`` is
-    the heaviest non-empty ip by its total weight (ties by ip), NULL if none.
-    The arg-min aggregates are sort based, so they run on the (bucket, ip)
-    level rather than on raw rows.
+ANONYMOUS_GROUP = ("bucket", "index_key", "ip", "status_code")
+
+
+def anonymous_groups(rows: DataFrame) -> DataFrame:
+    """Sums per (bucket, index_key, ip, status_code) over well-formed anonymous rows."""
+    return _sums(anonymous(rows).where(F.col("bucket").isNotNull()), *ANONYMOUS_GROUP)
+
+
+def bucket_summaries_from_groups(groups: DataFrame) -> DataFrame:
+    """Per bucket: sums, the raw sample ip and the top ip, from group sums.
+
+    Two more aggregation levels on already reduced rows: (bucket, ip), then
+    bucket. ``sample`` is the ip of the heaviest group (ties by ip);
+    ``top_ip`` is the heaviest non-empty ip by its total weight (ties by ip),
+    NULL if none. The arg-min aggregates are sort based, so they run on the
+    (bucket, ip) level rather than on raw rows.
     """
-    rows = anonymous(trailing_window(log, as_of, period)).where(F.col("bucket").isNotNull())
-    groups = _sums(rows, "bucket", "index_key", "ip", "status_code")
     per_ip = groups.groupBy("bucket", "ip").agg(
         F.sum("n").alias("ip_n"),
         F.sum("latency").alias("latency"),
@@ -138,13 +163,24 @@ def bucket_summaries(log: DataFrame, as_of, period="hour") -> DataFrame:
     )
 
 
+def bucket_summaries(log: DataFrame, as_of, period="hour") -> DataFrame:
+    """Per well-formed anonymous bucket of the window: sums, sample ip and top ip."""
+    return bucket_summaries_from_groups(anonymous_groups(trailing_window(log, as_of, period)))
+
+
+def anonymous_board_from_groups(groups: DataFrame, seconds: int, k: int) -> DataFrame:
+    """Top-k buckets with ip_sample, top_ip and measures from group sums (lazy)."""
+    top = (bucket_summaries_from_groups(groups)
+           .orderBy(F.col("n").desc(), F.col("bucket").asc()).limit(check_k(k)))
+    return top.select("bucket", F.nullif(F.col("sample"), F.lit("")).alias("ip_sample"), "top_ip",
+                      *_finish(seconds))
+
+
 def anonymous_board(log: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:
-    """Top-k buckets with ip_sample, top_ip and measures (lazy)."""
+    """Top-k buckets of the window with ip_sample, top_ip and measures (lazy)."""
     p = resolve_period(period)
-    k = check_k(k)
-    top = bucket_summaries(log, as_of, p).orderBy(F.col("n").desc(), F.col("bucket").asc()).limit(k)
-    return top.select("bucket", F.nullif(F.col("sample"), F.lit("")).alias("ip_sample"), "top_ip",
-                      *_finish(p.seconds))
+    groups = anonymous_groups(trailing_window(log, as_of, p))
+    return anonymous_board_from_groups(groups, p.seconds, check_k(k))
 
 
 def top_anonymous(log: DataFrame, as_of, period="hour", k: int = 10) -> DataFrame:

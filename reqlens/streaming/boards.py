@@ -1,47 +1,149 @@
-"""Continuously refreshed top-k reports over the streaming request log.
-
-Each micro-batch appends its canonical rows to a row store partitioned by
-(event_date, batch_id), advances the latest event time seen, and recomputes
-the report for that instant over the store. The store is date-partitioned, so
-the recomputation reads only the window's dates. Each batch's report goes to
-its own ``batch_id`` partition; the newest one is the current report. Every
-write is replaced when a batch is replayed, so restarts are exact.
+"""Continuously refreshed top-k boards over the streaming request log.
+
+Each micro-batch does three idempotent writes under its batch id:
+
+1. its canonical rows into a row store partitioned by (event_date, batch_id);
+2. its additive sums per time cell (the period's timeline grain) and board
+   key into a cell store partitioned by (cell_date, batch_id);
+3. the latest event time seen so far.
+
+The board at that instant T covers ``(T - P, T]``. Every cell that starts
+after ``T - P`` lies wholly inside it (no row is later than T), so the board
+adds those cells' sums to the sums of the raw rows of the one partial cell at
+the lower edge. A refresh therefore reads cell sums plus at most one grain of
+raw rows, instead of the whole window, and the strict lower edge stays exact.
+Late rows land in their own cell and count as soon as they arrive. A batch
+replayed after a failure rewrites the same partitions.
+
+``start_refreshing_report`` is the general form for any report: it recomputes
+the report over the row store's window after each batch.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reqlens.functions.timecols import (MICROS_PER_SECOND, date_of_micros, floor_time, instant,
+                                        utc_date)
+from reqlens.operators import dimensions, leaderboards
+from reqlens.operators.window import check_k, keyed, resolve_period
 from reqlens.sources.request_log import CANONICAL_COLUMNS, normalize_requests
 from reqlens.streaming.tables import latest_batch, path_exists, write_batch
 
 Report = Callable[[DataFrame, object], DataFrame]
+SUMS = ("n", "latency", "ok")
+COUNT = ("request_count",)
+
+
+@dataclass(frozen=True)
+class BoardSpec:
+    """How a board is built from additive sums per key."""
+
+    keys: tuple
+    measures: tuple
+    rows: Callable[[DataFrame], DataFrame]
+    board: Callable[[DataFrame], DataFrame]
+
+    def sums(self, rows: DataFrame, *extra: str) -> DataFrame:
+        selected = self.rows(rows)
+        if self.measures == SUMS:
+            return leaderboards.group_sums(selected, *extra, *self.keys)
+        return selected.groupBy(*extra, *self.keys).agg(F.sum("weight").alias("request_count"))
+
+    def merge(self, sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+
+
+def users_board(registry: DataFrame, period, k: int) -> BoardSpec:
+    p, k = resolve_period(period), check_k(k)
+    return BoardSpec(("api_key",), SUMS, keyed,
+                     lambda s: leaderboards.with_owners(leaderboards.keyed_board_from_sums(s, p.seconds, k),
+                                                        registry, k))
+
+
+def anonymous_board(period, k: int) -> BoardSpec:
+    p, k = resolve_period(period), check_k(k)
+
+    def rows(r: DataFrame) -> DataFrame:
+        return r.where((F.col("api_key") == "") & F.col("bucket").isNotNull())
+
+    return BoardSpec(leaderboards.ANONYMOUS_GROUP, SUMS, rows,
+                     lambda s: leaderboards.anonymous_board_from_groups(s, p.seconds, k)
+                     .select("bucket", "ip_sample", *leaderboards.MEASURES))
+
+
+def values_board(dim: str, k: int) -> BoardSpec:
+    k = check_k(k)
+    return BoardSpec((dim,), COUNT, lambda r: r.where(F.col(dim) != ""),
+                     lambda s: dimensions.top_from_sums(s, dim, k))
 
 
 def _paths(store: str) -> dict:
-    return {name: os.path.join(store, name) for name in ("rows", "progress", "report")}
+    return {name: os.path.join(store, name) for name in ("rows", "cells", "progress", "report")}
+
+
+def _advance(session: SparkSession, rows: DataFrame, path: str, batch_id: int) -> int | None:
+    """Record and return the latest event time (epoch micros) seen up to this batch."""
+    newest = rows.agg(F.max(F.unix_micros("ts")).alias("max_us"))
+    if path_exists(session, path):
+        earlier = session.read.parquet(path).where(F.col("batch_id") < batch_id).select("max_us")
+        newest = newest.unionByName(earlier).agg(F.max("max_us").alias("max_us"))
+    value = newest.first()["max_us"]
+    write_batch(session.createDataFrame([(value,)], "max_us long"), path, batch_id)
+    return value
+
+
+def start_board(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoint: str, spec: BoardSpec,
+                period, trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``spec``'s board current for the trailing ``period`` ending at the latest event time."""
+    p = resolve_period(period)
+    grain = p.grain_seconds * MICROS_PER_SECOND
+    paths = _paths(store)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = normalize_requests(batch).select(*CANONICAL_COLUMNS)
+        write_batch(rows, paths["rows"], batch_id, "event_date")
+        cells = spec.sums(rows.withColumn("cell_start", floor_time(F.col("ts"), p.grain_seconds)), "cell_start")
+        write_batch(cells.withColumn("cell_date", utc_date(F.col("cell_start"))), paths["cells"], batch_id,
+                    "cell_date")
+        as_of = _advance(session, rows, paths["progress"], batch_id)
+        if as_of is None:
+            return
+        lo = as_of - p.seconds * MICROS_PER_SECOND
+        first_cell = (lo // grain + 1) * grain
+        inside = (session.read.parquet(paths["cells"])
+                  .where((F.col("cell_date") >= F.lit(date_of_micros(first_cell)))
+                         & (F.col("cell_start") >= instant(first_cell)))
+                  .select(*spec.keys, *spec.measures))
+        edge_rows = (session.read.parquet(paths["rows"])
+                     .where(F.col("event_date").between(F.lit(date_of_micros(lo)), F.lit(date_of_micros(first_cell))))
+                     .where((F.col("ts") > instant(lo)) & (F.col("ts") < instant(first_cell))))
+        merged = spec.merge(inside.unionByName(spec.sums(edge_rows)))
+        write_batch(spec.board(merged), paths["report"], batch_id)
+
+    writer = (raw_stream.writeStream
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(refresh))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_refreshing_report(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoint: str,
                             report: Report, trigger: dict | None = None) -> StreamingQuery:
-    """Run ``report(log, as_of)`` after every micro-batch with as_of = latest ts read so far."""
+    """Run ``report(log, as_of)`` over the row store after every micro-batch, as_of = latest ts."""
     paths = _paths(store)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = normalize_requests(batch).select(*CANONICAL_COLUMNS)
         write_batch(rows, paths["rows"], batch_id, "event_date")
-        newest = rows.agg(F.max(F.unix_micros("ts")).alias("max_us"))
-        if path_exists(session, paths["progress"]):
-            earlier = session.read.parquet(paths["progress"]).where(F.col("batch_id") < batch_id).select("max_us")
-            newest = newest.unionByName(earlier).agg(F.max("max_us").alias("max_us"))
-        write_batch(newest, paths["progress"], batch_id)
-        as_of = newest.first()["max_us"]
+        as_of = _advance(session, rows, paths["progress"], batch_id)
         if as_of is None:
             return
         log = session.read.parquet(paths["rows"]).drop("batch_id")
@@ -54,5 +156,5 @@ def start_refreshing_report(spark: SparkSession, raw_stream: DataFrame, store: s
 
 
 def read_current_report(spark: SparkSession, store: str) -> DataFrame:
-    """The report written by the newest micro-batch."""
+    """The board or report written by the newest micro-batch."""
     return latest_batch(spark.read.parquet(_paths(store)["report"]))

@@ -110,27 +110,43 @@ def test_stream_rollup_equals_batch_and_replay_is_harmless(spark, tables, scratc
     same(aggregates.read_rollup(spark, out), expected.select(*rollup.ROLLUP_COLUMNS))
 
 
-def test_stream_boards_equal_batch_at_latest_event_time(spark, tables, scratch_dir):
-    folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
+@pytest.mark.parametrize("period", ["hour", "day"])
+def test_stream_boards_equal_batch_at_latest_event_time(spark, tables, scratch_dir, period):
     log = request_log.normalize_requests(t.read_raw_requests(spark, t.table_path(tables, "request_log")))
     latest = log.selectExpr("max(unix_micros(ts)) AS m").first()["m"]
     keys = t.read_registry(spark, t.table_path(tables, "api_keys_archive"))
     cases = {
-        "users": (lambda lg, a: leaderboards.top_users(lg, keys, a, "day", 10)),
-        "anonymous": (lambda lg, a: leaderboards.top_anonymous(lg, a, "day", 10)),
-        "agents": (lambda lg, a: dimensions.top_agents(lg, a, "day", 10)),
+        "users": (boards.users_board(keys, period, 10), leaderboards.top_users(log, keys, latest, period, 10)),
+        "anonymous": (boards.anonymous_board(period, 10), leaderboards.top_anonymous(log, latest, period, 10)),
+        "agents": (boards.values_board("user_agent", 10), dimensions.top_agents(log, latest, period, 10)),
+        "referrers": (boards.values_board("referrer", 10), dimensions.top_referrers(log, latest, period, 10)),
     }
-    for name, report in cases.items():
+    for name, (spec, expected) in cases.items():
+        folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, name, "in"),
+                                    PARTS, 2)
         store, cp = os.path.join(scratch_dir, name, "store"), os.path.join(scratch_dir, name, "cp")
 
         def start():
-            return boards.start_refreshing_report(spark, stream_raw_requests(spark, folder, 1), store, cp, report)
+            return boards.start_board(spark, stream_raw_requests(spark, folder, 1), store, cp, spec, period)
+
+        run_twice(start, folder, later)
+        same(boards.read_current_report(spark, store), expected)
+
+
+def test_refreshing_any_report_equals_batch(spark, tables, scratch_dir):
+    folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
+    log = request_log.normalize_requests(t.read_raw_requests(spark, t.table_path(tables, "request_log")))
+    latest = log.selectExpr("max(unix_micros(ts)) AS m").first()["m"]
+    store, cp = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "cp")
+
+    def report(lg, as_of):
+        return timelines.usage_timeline(lg, as_of, "day")
 
-        start().awaitTermination()
-        if name == "users":
-            arrive(later)
-        start().awaitTermination()
-        same(boards.read_current_report(spark, store), report(log, latest))
+    def start():
+        return boards.start_refreshing_report(spark, stream_raw_requests(spark, folder, 1), store, cp, report)
+
+    run_twice(start, folder, later)
+    same(boards.read_current_report(spark, store), report(log, latest))
     assert to_micros(latest) == latest
 
 
