@@ -72,6 +72,15 @@ def fresh_locations(lookups: DataFrame, as_of, ttl=DEFAULT_TTL) -> DataFrame:
     )
 
 
+def attach_locations(df: DataFrame, lookups: DataFrame, as_of, ttl=DEFAULT_TTL, ip_col: str = "ip") -> DataFrame:
+    """Add each row's latest fresh answer (geo_status and location columns) by ``ip_col``.
+
+    Rows whose IP has no fresh answer keep NULLs; no row is added or lost.
+    """
+    geo = fresh_locations(lookups, as_of, ttl).withColumnRenamed("ip", ip_col)
+    return df.join(geo, ip_col, "left")
+
+
 def window_anonymous_ips(log: DataFrame, as_of, period) -> DataFrame:
     """Distinct non-empty client IPs of anonymous window rows."""
     rows = anonymous(trailing_window(log, as_of, period))
@@ -81,8 +90,7 @@ def window_anonymous_ips(log: DataFrame, as_of, period) -> DataFrame:
 def geo_enrich(log: DataFrame, lookups: DataFrame, as_of, period="hour", ttl=DEFAULT_TTL) -> DataFrame:
     """Each anonymous IP of the window with its latest fresh answer; IPs without one keep NULLs."""
     ips = window_anonymous_ips(log, as_of, period)
-    geo = fresh_locations(lookups, as_of, ttl)
-    return ips.join(geo, "ip", "left").select("ip", "geo_status", *LOCATION_COLUMNS, "fetched_at")
+    return attach_locations(ips, lookups, as_of, ttl).select("ip", "geo_status", *LOCATION_COLUMNS, "fetched_at")
 
 
 def ips_needing_lookup(log: DataFrame, lookups: DataFrame, as_of, period="hour", ttl=DEFAULT_TTL) -> DataFrame:

@@ -172,6 +172,34 @@ def apply_key_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
     return apply_patches(registry, edit_patches(edits))
 
 
+def rejected_patches(patches: DataFrame) -> DataFrame:
+    """Pre-parsed patches (id, seq, set_name, name, set_max_per_second, max_per_second) that cannot apply."""
+    reason = (F.when(F.coalesce(F.col("id"), F.lit(0)) == 0, "missing_id")
+              .when(~(F.coalesce(F.col("set_name"), F.lit(False))
+                      | F.coalesce(F.col("set_max_per_second"), F.lit(False))), "no_fields"))
+    return patches.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def patch_api_keys(registry: DataFrame, patches: DataFrame) -> DataFrame:
+    """Apply pre-parsed patches: per id and field the highest ``seq`` carrying it wins.
+
+    A set flag with a NULL value writes NULL; a cleared flag leaves the field
+    alone. Patches with a missing or zero id, or no field, change nothing.
+    """
+    valid = patches.where((F.coalesce(F.col("id"), F.lit(0)) != 0)
+                          & (F.coalesce(F.col("set_name"), F.lit(False))
+                             | F.coalesce(F.col("set_max_per_second"), F.lit(False))))
+    name_seq = F.when(F.col("set_name"), F.col("seq"))
+    mps_seq = F.when(F.col("set_max_per_second"), F.col("seq"))
+    reduced = valid.groupBy("id").agg(
+        F.max(name_seq).alias("name_order"),
+        F.max_by(F.col("name"), name_seq).alias("name"),
+        F.max(mps_seq).alias("mps_order"),
+        F.max_by(F.col("max_per_second"), mps_seq).alias("max_per_second"),
+    )
+    return apply_patches(registry, reduced)
+
+
 def write_registry_snapshot(registry: DataFrame, path: str, source_path: str | None = None) -> None:
     """Write a registry snapshot to a new folder; refuses the folder being read."""
     if source_path is not None and path.rstrip("/") == source_path.rstrip("/"):

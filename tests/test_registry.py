@@ -107,3 +107,23 @@ def test_apply_edits_absent_null_order_and_idempotence(spark, keys):
 def test_snapshot_never_overwrites_its_source(spark, keys, scratch_dir):
     with pytest.raises(ValueError):
         registry.write_registry_snapshot(keys, scratch_dir + "/reg", scratch_dir + "/reg/")
+
+
+def test_patch_table_highest_seq_wins_per_field(spark, keys):
+    # Made-up patches: absent (flag off), explicit NULL, repeated and unknown ids.
+    patches = spark.createDataFrame([
+        (1, 5, True, "Five", False, None),
+        (1, 9, False, "ignored", True, 99),
+        (1, 3, True, "Three", True, 33),
+        (2, 1, True, None, False, None),
+        (0, 2, True, "zero id", False, None),
+        (7, 4, False, None, False, None),
+        (404, 6, True, "nobody", False, None),
+    ], "id bigint, seq bigint, set_name boolean, name string, set_max_per_second boolean, max_per_second int")
+    out = {r.id: (r.name, r.max_per_second) for r in registry.patch_api_keys(keys, patches).collect()}
+    assert out[1] == ("Five", 99)
+    assert out[2] == (None, 20)
+    assert out[7] == ("  New  ", 30)
+    assert set(out) == {1, 2, 3, 7}
+    reasons = {(r.id, r.seq): r.reason for r in registry.rejected_patches(patches).collect()}
+    assert reasons == {(0, 2): "missing_id", (7, 4): "no_fields"}
