@@ -108,12 +108,15 @@ def start_board(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoi
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = normalize_requests(batch).select(*CANONICAL_COLUMNS)
-        write_batch(rows, paths["rows"], batch_id, "event_date")
-        cells = spec.sums(rows.withColumn("cell_start", floor_time(F.col("ts"), p.grain_seconds)), "cell_start")
-        write_batch(cells.withColumn("cell_date", utc_date(F.col("cell_start"))), paths["cells"], batch_id,
-                    "cell_date")
-        as_of = _advance(session, rows, paths["progress"], batch_id)
+        rows = normalize_requests(batch).select(*CANONICAL_COLUMNS).persist()
+        try:
+            write_batch(rows, paths["rows"], batch_id, "event_date")
+            cells = spec.sums(rows.withColumn("cell_start", floor_time(F.col("ts"), p.grain_seconds)), "cell_start")
+            write_batch(cells.withColumn("cell_date", utc_date(F.col("cell_start"))), paths["cells"], batch_id,
+                        "cell_date")
+            as_of = _advance(session, rows, paths["progress"], batch_id)
+        finally:
+            rows.unpersist()
         if as_of is None:
             return
         lo = as_of - p.seconds * MICROS_PER_SECOND
@@ -141,9 +144,12 @@ def start_refreshing_report(spark: SparkSession, raw_stream: DataFrame, store: s
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = normalize_requests(batch).select(*CANONICAL_COLUMNS)
-        write_batch(rows, paths["rows"], batch_id, "event_date")
-        as_of = _advance(session, rows, paths["progress"], batch_id)
+        rows = normalize_requests(batch).select(*CANONICAL_COLUMNS).persist()
+        try:
+            write_batch(rows, paths["rows"], batch_id, "event_date")
+            as_of = _advance(session, rows, paths["progress"], batch_id)
+        finally:
+            rows.unpersist()
         if as_of is None:
             return
         log = session.read.parquet(paths["rows"]).drop("batch_id")

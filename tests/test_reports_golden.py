@@ -102,3 +102,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, log):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(r[0].timestamp(),) + r[1:] for r in before] == [(r[0].timestamp(),) + r[1:] for r in after]
+
+
+def test_empty_boards_for_k_zero_and_empty_window(spark, log):
+    assert rows(leaderboards.top_users(log, golden_registry(spark), AS_OF, "hour", 0)) == []
+    assert rows(leaderboards.top_users(log, golden_registry(spark), "2030-01-01 00:00:00", "hour", 10)) == []
+    assert rows(geo.top_ip_per_bucket(log, "2030-01-01 00:00:00", "hour")) == []
+    assert rows(breakdowns.user_status_breakdown(log, "kZ", AS_OF, "hour")) == []

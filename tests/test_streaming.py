@@ -170,3 +170,18 @@ def test_stream_key_edits_order_is_by_arrival_time_not_batch(spark, tables, scra
     same(stream_registry.read_registry_snapshot(spark, store).select(*base.columns),
          registry.apply_key_edits(base, edits))
     same(stream_registry.read_rejected(spark, store), registry.rejected_key_edits(edits))
+
+
+def test_stream_key_timeline_with_watermark_keeps_rows_within_lateness(spark, tables, scratch_dir):
+    folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
+    out, cp = os.path.join(scratch_dir, "timeline"), os.path.join(scratch_dir, "cp")
+
+    def start():
+        return aggregates.start_timeline(spark, stream_raw_requests(spark, folder, 1), out, cp, "1 hour", "key",
+                                         lateness="7 hours")
+
+    run_twice(start, folder, later)
+    rows = request_log.normalize_requests(
+        t.read_raw_requests(spark, t.table_path(tables, "request_log"))).where("api_key <> ''")
+    expected = timelines.timeline_of(rows, 3600, "api_key", "status_code")
+    same(aggregates.read_timeline(spark, out, ["api_key", "status_code"]).select(*expected.columns), expected)
