@@ -347,16 +347,9 @@ def invalid_request_rows(spark, tables_dir):
 def export_top_users(spark, tables_dir):
     d = DEFAULTS
     out = os.path.join(work_dir(spark, "export_top_users"), "top_users")
-    export.export_report(top_users(spark, tables_dir), out, d.period, d.as_of)
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("api_key", T.StringType()), T.StructField("name", T.StringType()),
-        T.StructField("email", T.StringType()), T.StructField("organization", T.StringType()),
-        T.StructField("request_count", T.LongType()), T.StructField("requests_per_second", T.DoubleType()),
-        T.StructField("avg_response_ms", T.DoubleType()), T.StructField("success_rate", T.DoubleType()),
-        T.StructField("period", T.StringType()), T.StructField("generated_at", T.TimestampType()),
-    ])
-    return export.read_export(spark, out, schema)
+    board = top_users(spark, tables_dir)
+    export.export_report(board, out, d.period, d.as_of)
+    return export.read_export(spark, out, export.stamped_schema(board.schema))
 
 
 def backfill_top_users(spark, tables_dir):

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reqlens.functions.measures import (latency_sum, mean_latency, success_rate, success_weight,
                                         weight_sum)
-from reqlens.functions.timecols import MICROS_PER_SECOND, ceil_time, instant, to_micros, utc_date
+from reqlens.functions.timecols import (MICROS_PER_SECOND, ceil_time, date_of_micros, instant, to_micros,
+                                        utc_date)
 from reqlens.operators.window import check_k, keyed
 
 HOUR = 3_600
@@ -34,7 +35,6 @@ def backfill_top_users(log: DataFrame, start, end, k: int = 10) -> DataFrame:
         raise ValueError("end must not be before start")
     rows = keyed(log).where((F.col("ts") > instant(lo - HOUR * MICROS_PER_SECOND)) & (F.col("ts") <= instant(hi)))
     if "event_date" in log.columns:
-        from reqlens.functions.timecols import date_of_micros
         rows = rows.where(F.col("event_date").between(
             F.lit(date_of_micros(lo - HOUR * MICROS_PER_SECOND)), F.lit(date_of_micros(hi))))
     sums = (rows.withColumn("as_of", ceil_time(F.col("ts"), HOUR))

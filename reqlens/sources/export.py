@@ -19,6 +19,14 @@ def stamp_report(report: DataFrame, period: str, generated_at) -> DataFrame:
     })
 
 
+def stamped_schema(report_schema: T.StructType) -> T.StructType:
+    """The schema of an export: the report's columns plus period and generated_at."""
+    return T.StructType(report_schema.fields + [
+        T.StructField("period", T.StringType()),
+        T.StructField("generated_at", T.TimestampType()),
+    ])
+
+
 def export_report(report: DataFrame, path: str, period: str, generated_at) -> None:
     """Write JSON lines to ``path``, replacing any earlier output there."""
     (stamp_report(report, period, generated_at)
