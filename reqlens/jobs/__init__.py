@@ -55,7 +55,7 @@ DEFAULTS = JobDefaults()
 _SQL_DIR = pathlib.Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB SQL stating what each job returns with ``DEFAULTS``, keyed by job name.
 
     The SQL reads views named after the tables (request_log, api_keys_archive,

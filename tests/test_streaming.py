@@ -1,8 +1,8 @@
 """Streams equal their batch rule, across several micro-batches and a restart.
 
-The sample log is split into files that arrive in two rounds; the stream is
-run to completion on the first round, stopped, and restarted from its
-checkpoint once the second round has arrived.
+The sample log is split into files that arrive in two waves; the stream is
+run to completion on the first wave, stopped, and restarted from its
+checkpoint once the second wave has arrived.
 """
 
 from __future__ import annotations
