@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reqlens.functions.labels import joined_present, network_details
 from reqlens.functions.timecols import MICROS_PER_SECOND, instant, to_micros
 from reqlens.operators.dimensions import bucket_top_ip
-from reqlens.operators.leaderboards import anonymous_board, materialize_board, restrict_to
+from reqlens.operators.leaderboards import anonymous_board, bounded_broadcast, materialize_board, restrict_to
 from reqlens.operators.window import anonymous, check_bucket, check_k, sorted_small, trailing_window
 from reqlens.sources.schemas import IP_LOOKUP_COLUMNS
 
@@ -133,7 +133,7 @@ def anonymous_labels(log: DataFrame, lookups: DataFrame, as_of, period="hour", k
     board = materialize_board(top_ip_per_bucket(log, as_of, period, k), k)
     answers = restrict_to(lookups, "ip", board, k, "resolved_ip")
     geo = fresh_locations(answers, as_of, ttl).withColumnRenamed("ip", "resolved_ip")
-    enriched = board.df.join(F.broadcast(geo), "resolved_ip", "left")
+    enriched = board.df.join(bounded_broadcast(geo, k), "resolved_ip", "left")
     location = joined_present(", ", F.col("city"), F.col("country"))
     details = (F.when(F.col("resolved_ip").isNull(), F.lit("Multiple IPs"))
                .otherwise(network_details(_organisation(), location, "IP address")))

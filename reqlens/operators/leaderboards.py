@@ -73,18 +73,24 @@ def materialize_board(board: DataFrame, k: int) -> Board:
     return Board(board.checkpoint(), None)
 
 
+def bounded_broadcast(df: DataFrame, k: int) -> DataFrame:
+    """Broadcast a frame of at most k rows only while k is within the gather limit."""
+    return F.broadcast(df) if k <= COLLECT_BOARD_ROWS else df
+
+
 def restrict_to(df: DataFrame, column: str, board: Board, k: int, board_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` appears in the board's ``board_column``.
 
     Short key lists become an IN filter that Parquet can use to skip row
-    groups; longer ones a semi join against the (bounded, broadcast) board.
+    groups; longer ones a semi join, broadcast only while k is within the
+    gather limit and shuffled beyond it.
     """
     board_column = board_column or column
     values = board.values(board_column)
     if values is not None and len(values) <= IN_LIST_KEYS:
         return df.where(F.col(column).isin(values))
     keys = board.df.where(F.col(board_column).isNotNull()).select(F.col(board_column).alias(column))
-    return df.join(F.broadcast(keys), column, "left_semi")
+    return df.join(bounded_broadcast(keys, k), column, "left_semi")
 
 
 def group_sums(rows: DataFrame, *keys: str) -> DataFrame:
@@ -108,7 +114,7 @@ def with_owners(board: DataFrame, registry: DataFrame, k: int) -> DataFrame:
     """Attach registry details to a top-k board of keys, computing the board once."""
     done = materialize_board(board, k)
     owners = owner_details(restrict_to(registry, "api_key", done, k))
-    out = done.df.join(F.broadcast(owners), "api_key", "left")
+    out = done.df.join(bounded_broadcast(owners, k), "api_key", "left")
     return sorted_small(out.select("api_key", "name", "email", "organization", *MEASURES),
                         F.col("request_count").desc(), F.col("api_key").asc())
 

@@ -48,6 +48,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
     try:
         if path_exists(spark, path):
             current = spark.read.parquet(path)
+            # One row per date the batch touches: bounded by the dates in the batch.
             touched = updates.select(part_col).distinct()
             existing = current.join(F.broadcast(touched), part_col, "left_semi")
             same_key = [existing[k].eqNullSafe(updates[k]) for k in keys]

@@ -109,3 +109,15 @@ def test_empty_boards_for_k_zero_and_empty_window(spark, log):
     assert rows(leaderboards.top_users(log, golden_registry(spark), "2030-01-01 00:00:00", "hour", 10)) == []
     assert rows(geo.top_ip_per_bucket(log, "2030-01-01 00:00:00", "hour")) == []
     assert rows(breakdowns.user_status_breakdown(log, "kZ", AS_OF, "hour")) == []
+
+
+def test_large_boards_take_the_checkpoint_and_shuffle_path(spark, log, monkeypatch):
+    from reqlens.sources import schemas
+
+    lookups = spark.createDataFrame([], schemas.IP_LOOKUPS)
+    expected_users = rows(leaderboards.top_users(log, golden_registry(spark), AS_OF, "hour", 10))
+    expected_labels = rows(geo.anonymous_labels(log, lookups, AS_OF, "hour", 10))
+    monkeypatch.setattr(leaderboards, "COLLECT_BOARD_ROWS", 1)
+    monkeypatch.setattr(leaderboards, "IN_LIST_KEYS", 0)
+    assert rows(leaderboards.top_users(log, golden_registry(spark), AS_OF, "hour", 10)) == expected_users
+    assert rows(geo.anonymous_labels(log, lookups, AS_OF, "hour", 10)) == expected_labels
