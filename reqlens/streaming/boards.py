@@ -2,7 +2,8 @@
 
 Each micro-batch does three idempotent writes under its batch id:
 
-1. its canonical rows into a row store partitioned by (event_date, batch_id);
+1. the rows the board reads, with only the columns it needs, into a row
+   store partitioned by (event_date, batch_id);
 2. its additive sums per time cell (the period's timeline grain) and board
    key into a cell store partitioned by (cell_date, batch_id);
 3. the latest event time seen so far.
@@ -43,12 +44,18 @@ COUNT = ("request_count",)
 
 @dataclass(frozen=True)
 class BoardSpec:
-    """How a board is built from additive sums per key."""
+    """How a board is built from additive sums per key.
+
+    ``columns`` are the canonical columns that ``rows`` and the sums read;
+    the row store keeps only those (plus ts and event_date), and only the
+    rows ``rows`` selects, so it stays far smaller than the log.
+    """
 
     keys: tuple
     measures: tuple
     rows: Callable[[DataFrame], DataFrame]
     board: Callable[[DataFrame], DataFrame]
+    columns: tuple
 
     def sums(self, rows: DataFrame, *extra: str) -> DataFrame:
         selected = self.rows(rows)
@@ -64,7 +71,8 @@ def users_board(registry: DataFrame, period, k: int) -> BoardSpec:
     p, k = resolve_period(period), check_k(k)
     return BoardSpec(("api_key",), SUMS, keyed,
                      lambda s: leaderboards.with_owners(leaderboards.keyed_board_from_sums(s, p.seconds, k),
-                                                        registry, k))
+                                                        registry, k),
+                     ("api_key", "response_ms", "status_code", "weight"))
 
 
 def anonymous_board(period, k: int) -> BoardSpec:
@@ -75,13 +83,14 @@ def anonymous_board(period, k: int) -> BoardSpec:
 
     return BoardSpec(leaderboards.ANONYMOUS_GROUP, SUMS, rows,
                      lambda s: leaderboards.anonymous_board_from_groups(s, p.seconds, k)
-                     .select("bucket", "ip_sample", *leaderboards.MEASURES))
+                     .select("bucket", "ip_sample", *leaderboards.MEASURES),
+                     ("api_key", *leaderboards.ANONYMOUS_GROUP, "response_ms", "weight"))
 
 
 def values_board(dim: str, k: int) -> BoardSpec:
     k = check_k(k)
     return BoardSpec((dim,), COUNT, lambda r: r.where(F.col(dim) != ""),
-                     lambda s: dimensions.top_from_sums(s, dim, k))
+                     lambda s: dimensions.top_from_sums(s, dim, k), (dim, "weight"))
 
 
 def _paths(store: str) -> dict:
@@ -108,15 +117,17 @@ def start_board(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoi
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = normalize_requests(batch).select(*CANONICAL_COLUMNS).persist()
+        needed = ["ts", *dict.fromkeys(spec.columns), "event_date"]
+        every = normalize_requests(batch).select(*needed).persist()
         try:
+            rows = spec.rows(every)
             write_batch(rows, paths["rows"], batch_id, "event_date")
             cells = spec.sums(rows.withColumn("cell_start", floor_time(F.col("ts"), p.grain_seconds)), "cell_start")
             write_batch(cells.withColumn("cell_date", utc_date(F.col("cell_start"))), paths["cells"], batch_id,
                         "cell_date")
-            as_of = _advance(session, rows, paths["progress"], batch_id)
+            as_of = _advance(session, every, paths["progress"], batch_id)
         finally:
-            rows.unpersist()
+            every.unpersist()
         if as_of is None:
             return
         lo = as_of - p.seconds * MICROS_PER_SECOND
