@@ -79,6 +79,10 @@ def invalid_request_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+# Upper bound on rows per written file, so one task's output stays splittable.
+MAX_ROWS_PER_FILE = 2_000_000
+
+
 def write_requests(requests: DataFrame, path: str) -> None:
     """Write canonical rows partitioned by event_date.
 
@@ -91,6 +95,7 @@ def write_requests(requests: DataFrame, path: str) -> None:
      .sortWithinPartitions("event_date", "api_key", "ts")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .partitionBy("event_date")
      .parquet(path))
 
