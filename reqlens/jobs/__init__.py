@@ -296,7 +296,10 @@ def ips_needing_lookup(spark, tables_dir):
 
 
 def current_ip_locations(spark, tables_dir):
-    return geo.current_ip_locations(lookups(spark, tables_dir))
+    """Upsert every lookup answer into a current-location table; return the table read back."""
+    out = os.path.join(work_dir(spark, "current_ip_locations"), "ip_locations")
+    geo.upsert_ip_locations_table(lookups(spark, tables_dir), out)
+    return spark.read.schema(schemas.IP_LOOKUPS).parquet(out)
 
 
 # ---------------------------------------------------------------- registry

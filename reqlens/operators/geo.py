@@ -19,6 +19,7 @@ from reqlens.operators.dimensions import bucket_top_ip
 from reqlens.operators.leaderboards import anonymous_board, bounded_broadcast, materialize_board, restrict_to
 from reqlens.operators.window import anonymous, check_bucket, check_k, sorted_small, trailing_window
 from reqlens.sources.schemas import IP_LOOKUP_COLUMNS
+from reqlens.sources.upserts import path_exists
 
 DEFAULT_TTL = dt.timedelta(hours=1)
 LOCATION_COLUMNS = ["country", "region_name", "city", "isp", "org"]
@@ -61,6 +62,23 @@ def upsert_ip_locations(current: DataFrame, answers: DataFrame) -> DataFrame:
     return current_ip_locations(current.select(*IP_LOOKUP_COLUMNS).unionByName(answers.select(*IP_LOOKUP_COLUMNS)))
 
 
+def upsert_ip_locations_table(answers: DataFrame, path: str) -> None:
+    """Merge lookup answers into the current-location table at ``path``.
+
+    Per ip the latest answer wins; older or repeated answers change nothing,
+    so merging batches one by one gives the table computed from all of them.
+    The merged table is checkpointed before it replaces the old one, so the
+    write never reads the files it replaces.
+    """
+    spark = answers.sparkSession
+    if path_exists(spark, path):
+        current = spark.read.schema(answers.select(*IP_LOOKUP_COLUMNS).schema).parquet(path)
+        merged = upsert_ip_locations(current, answers).checkpoint()
+    else:
+        merged = current_ip_locations(answers)
+    merged.write.mode("overwrite").parquet(path)
+
+
 def fresh_locations(lookups: DataFrame, as_of, ttl=DEFAULT_TTL) -> DataFrame:
     """Latest fresh answer per ip; location columns are NULL for a 'fail' answer."""
     a = latest_answers(lookups, as_of, ttl)
