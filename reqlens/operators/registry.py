@@ -77,9 +77,12 @@ def parse_key_edits(edits: DataFrame) -> DataFrame:
         return F.expr(f"schema_of_variant(variant_get(v, '$.{name}'))")
 
     keys = F.expr("json_object_keys(body)")
+    # The parser stops after the first value; wrapping the body in [ ] and
+    # counting elements rejects any text after it.
+    single_value = F.expr("json_array_length(concat('[', body, ']'))") == 1
     is_object = (F.col("v").isNotNull()
                  & F.expr("schema_of_variant(v)").startswith("OBJECT")
-                 & F.rtrim(F.col("body")).endswith("}"))
+                 & F.coalesce(single_value, F.lit(False)))
     id_kind = kind("id")
     id_value = F.expr("variant_get(v, '$.id', 'bigint')")
     id_ok = id_kind.isin(*_INT_TYPES) & (F.coalesce(id_value, F.lit(0)) != 0)

@@ -73,12 +73,16 @@ def test_rejected_reasons(spark):
         (1, '{"id": 3, "max_per_second": 2.5}'),
         (1, '{"id": 3, "name": null}'),
         (1, '{"id": 999, "max_per_second": 5}'),
+        (1, '{"id": 3, "name": "x"} trailing text'),
+        (1, '{"id": 3, "name": "x"}{"id": 4}'),
+        (1, ' {"id": 3, "name": "x"}\n'),
     ]
     out = {r.edit_id: r.reason for r in registry.rejected_key_edits(edits_frame(spark, bodies)).collect()}
     assert out == {
         1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "missing_id", 5: "missing_id",
         6: "missing_id", 7: "missing_id", 8: "missing_id", 9: "no_fields", 10: "no_fields",
         11: "bad_value", 12: "bad_value", 13: "bad_value", 14: "bad_value",
+        17: "invalid_json", 18: "invalid_json",
     }
 
 
