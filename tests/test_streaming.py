@@ -52,9 +52,14 @@ def same(a, b) -> None:
     assert Counter(spark_rows(a)[1]) == Counter(spark_rows(b)[1])
 
 
-@pytest.fixture()
-def tables(spark):
-    return os.path.join(data_dir(), "sf0.001")
+@pytest.fixture(params=["sf0.001"])
+def tables(request, spark):
+    return os.path.join(data_dir(), request.param)
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def dirty_tables(request, spark):
+    return os.path.join(data_dir(), request.param)
 
 
 def run_twice(start, folder, later) -> None:
@@ -64,7 +69,8 @@ def run_twice(start, folder, later) -> None:
     start().awaitTermination()
 
 
-def test_stream_ingest_equals_batch_after_restart(spark, tables, scratch_dir):
+def test_stream_ingest_equals_batch_after_restart(spark, dirty_tables, scratch_dir):
+    tables = dirty_tables
     folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
     out, cp = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "cp")
 
@@ -96,7 +102,8 @@ def test_stream_timeline_equals_batch_after_restart(spark, tables, scratch_dir,
     same(aggregates.read_timeline(spark, out, keys).select(*expected.columns), expected)
 
 
-def test_stream_rollup_equals_batch_and_replay_is_harmless(spark, tables, scratch_dir):
+def test_stream_rollup_equals_batch_and_replay_is_harmless(spark, dirty_tables, scratch_dir):
+    tables = dirty_tables
     folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
     out, cp = os.path.join(scratch_dir, "rollup"), os.path.join(scratch_dir, "cp")
 
