@@ -64,15 +64,22 @@ def materialize_board(board: DataFrame, k: int) -> Board:
     """Compute a top-k board once so later steps reuse it instead of recomputing it.
 
     The row count is bounded by k: up to ``COLLECT_BOARD_ROWS`` rows are
-    gathered to the driver and become a local DataFrame; larger boards are
-    written with a reliable ``checkpoint()``.
+    gathered to the driver and become a one-partition DataFrame; larger boards
+    are written with a reliable ``checkpoint()``.
     """
     if k <= COLLECT_BOARD_ROWS:
         rows = board.collect()
-        return Board(board.sparkSession.createDataFrame(rows, board.schema), rows)
+        return Board(_local_frame(board.sparkSession, rows, board.schema), rows)
     return Board(board.checkpoint(), None)
 
 
+def _local_frame(spark, rows: list, schema) -> DataFrame:
+    """Gathered rows as one partition (a default parallelize splits them into many tiny tasks)."""
+    if type(spark).__module__.startswith("pyspark.sql.connect"):
+        return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
+
+
 def bounded_broadcast(df: DataFrame, k: int) -> DataFrame:
     """Broadcast a frame of at most k rows only while k is within the gather limit."""
     return F.broadcast(df) if k <= COLLECT_BOARD_ROWS else df
