@@ -169,7 +169,7 @@ def bucket_profile(log: DataFrame, lookups: DataFrame, bucket: str, as_of, perio
     """Exactly one row naming a bucket for its drill-down header (top IP only, no sample fallback)."""
     b = check_bucket(bucket)
     spark = log.sparkSession
-    probe = spark.range(1).select(F.lit(b).alias("bucket"))
+    probe = spark.range(0, 1, 1, 1).select(F.lit(b).alias("bucket"))
     top = bucket_top_ip(log, b, as_of, period).select(F.lit(b).alias("bucket"), "ip")
     geo = fresh_locations(lookups, as_of, ttl)
     row = probe.join(top, "bucket", "left").join(geo, "ip", "left")

@@ -51,7 +51,7 @@ def user_profile(registry: DataFrame, api_key: str) -> DataFrame:
     """Exactly one row naming a key for its drill-down header."""
     key = check_api_key(api_key)
     spark = registry.sparkSession
-    probe = spark.range(1).select(F.lit(key).alias("api_key"))
+    probe = spark.range(0, 1, 1, 1).select(F.lit(key).alias("api_key"))
     found = (registry_by_key(registry.where(F.col("api_key") == F.lit(key)))
              .select("api_key", "name", "email", F.lit(True).alias("found")))
     row = probe.join(found, "api_key", "left")

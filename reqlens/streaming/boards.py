@@ -104,7 +104,7 @@ def _advance(session: SparkSession, rows: DataFrame, path: str, batch_id: int) -
         earlier = session.read.parquet(path).where(F.col("batch_id") < batch_id).select("max_us")
         newest = newest.unionByName(earlier).agg(F.max("max_us").alias("max_us"))
     value = newest.first()["max_us"]
-    write_batch(session.createDataFrame([(value,)], "max_us long"), path, batch_id)
+    write_batch(session.range(0, 1, 1, 1).select(F.lit(value).cast("long").alias("max_us")), path, batch_id)
     return value
 
 
