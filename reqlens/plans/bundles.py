@@ -1,11 +1,11 @@
 """Dashboard bundles: the overview, drill-downs and the two boards.
 
-All sections share one ``as_of``, fixed once by the caller. Each section is
-the same lazy plan as its report run alone; the union lets Spark run them
-as one job. The sections scan the window separately, but each scan reads
-only its own columns from the columnar source with the time filter pushed
-down, which costs about as much as one wide scan and avoids caching a window
-that can be far larger than memory.
+All sections share one ``as_of``, fixed once by the caller, and each is the
+same plan as its report run alone (a keyed board is computed once when the
+bundle is built, then enriched). The sections scan the window separately, but
+each scan reads only its own columns from the columnar source with the time
+filter pushed down, which costs about as much as one wide scan and avoids
+caching a window that can be far larger than memory.
 """
 
 from __future__ import annotations

@@ -9,15 +9,16 @@ own event_date; nothing is dropped (there is no watermark).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reqlens.sources.request_log import CANONICAL_COLUMNS, invalid_request_rows, normalize_requests
 from reqlens.functions.timecols import utc_date
-from pyspark.sql import functions as F
+from reqlens.sources.request_log import CANONICAL_COLUMNS, invalid_request_rows, normalize_requests
 
 
 def start_ingest(raw_stream: DataFrame, log_path: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
+    """Append the canonical rows of each micro-batch to the log at ``log_path``."""
     rows = normalize_requests(raw_stream).select(*CANONICAL_COLUMNS)
     writer = (rows.writeStream.format("parquet")
               .outputMode("append")
