@@ -88,9 +88,16 @@ def for_key(rows: DataFrame, api_key: str) -> DataFrame:
 
 
 def for_bucket(rows: DataFrame, bucket: str) -> DataFrame:
-    """One anonymous bucket, matched exactly: 'anon_1' never includes 'anon_12' or 'anon_01'."""
+    """One anonymous bucket, matched exactly: 'anon_1' never includes 'anon_12' or 'anon_01'.
+
+    The bucket is the index's 'anon_<digits>' prefix, so its rows' index also
+    starts with '<bucket>_'. That redundant prefix test is a plain column
+    predicate Parquet can use, where the derived bucket column cannot be
+    pushed into a scan of the raw log.
+    """
     b = check_bucket(bucket)
-    return rows.where((F.col("api_key") == "") & (F.col("bucket") == F.lit(b)))
+    return rows.where((F.col("api_key") == "") & F.col("index_key").startswith(b + "_")
+                      & (F.col("bucket") == F.lit(b)))
 
 
 def scoped(log: DataFrame, as_of, period, api_key: str | None = None,

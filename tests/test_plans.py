@@ -27,7 +27,8 @@ def tables():
 def test_window_filter_is_pushed_and_no_python(spark, tables, name):
     df = getattr(jobs, name)(spark, tables)
     text = plan(df)
-    assert "PushedFilters: [IsNotNull(timestamp), GreaterThan(timestamp" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    assert pushed and all("GreaterThan(timestamp," in p and "LessThanOrEqual(timestamp," in p for p in pushed)
     assert not any(node in text for node in PYTHON_NODES)
 
 
@@ -48,3 +49,8 @@ def test_top_users_scans_the_log_once(spark, tables):
     text = plan(jobs.top_users(spark, tables))
     assert "request_log" not in text
     assert "In(api_key," in text
+
+
+def test_bucket_scope_pushes_an_index_prefix(spark, tables):
+    text = plan(jobs.bucket_timeline(spark, tables))
+    assert "StringStartsWith(index1,anon_37_)" in text
