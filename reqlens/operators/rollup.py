@@ -1,8 +1,10 @@
 """Hourly additive rollup per caller and status.
 
-Every report's measures are sums, so hourly sums per (scope, status) can serve
-any whole-hour window without rescanning raw rows. The table is partitioned
-by the UTC date of ``hour_start``; re-running replaces the dates written.
+Every report's measures are sums, so hourly sums per (scope, status) serve
+window reports without rescanning the window's rows: ``window_sums`` takes
+the whole hours from the rollup and only the partial edge hours from raw
+rows (see ``top_users_from_rollup``). The table is partitioned by the UTC
+date of ``hour_start`` and written by upsert, so re-running changes nothing.
 """
 
 from __future__ import annotations
@@ -11,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.functions.measures import latency_sum, weight_sum
-from reqlens.functions.timecols import floor_time, utc_date
+from reqlens.functions.timecols import (MICROS_PER_SECOND, date_of_micros, floor_time, instant, to_micros,
+                                        utc_date)
+from reqlens.operators.leaderboards import keyed_board_from_sums, with_owners
+from reqlens.operators.window import check_k, resolve_period
 from reqlens.sources.upserts import upsert_by_key
 
+HOUR_MICROS = 3_600 * MICROS_PER_SECOND
+
 ROLLUP_KEYS = ["hour_start", "scope_kind", "scope", "status_code"]
 ROLLUP_COLUMNS = ROLLUP_KEYS + ["request_count", "latency_sum", "row_count"]
 
@@ -57,3 +64,40 @@ def write_rollup(rollup: DataFrame, path: str) -> None:
     """
     rows = rollup.select(*ROLLUP_COLUMNS).withColumn("hour_date", utc_date(F.col("hour_start")))
     upsert_by_key(rollup.sparkSession, rows, path, ROLLUP_KEYS, "hour_date")
+
+
+def window_sums(rollup: DataFrame, requests: DataFrame, as_of, period="hour") -> DataFrame:
+    """Sums per (scope_kind, scope, status_code) over the window ``(as_of - P, as_of]``.
+
+    Whole hours inside the window come from the rollup; the partial hours at
+    either edge come from the raw rows, so the result equals the sums over
+    the window's rows while reading at most two hours of them.
+    """
+    p = resolve_period(period)
+    hi = to_micros(as_of)
+    lo = hi - p.seconds * MICROS_PER_SECOND
+    first = (lo // HOUR_MICROS + 1) * HOUR_MICROS
+    last = (hi // HOUR_MICROS) * HOUR_MICROS
+    inside = rollup.where((F.col("hour_start") >= instant(first)) & (F.col("hour_start") < instant(last)))
+    ts = F.col("ts")
+    edges = requests.where(((ts > instant(lo)) & (ts < instant(first))) | ((ts >= instant(last)) & (ts <= instant(hi))))
+    if "event_date" in requests.columns:
+        edges = edges.where(F.col("event_date").between(F.lit(date_of_micros(lo)), F.lit(date_of_micros(hi))))
+    both = merge_rollups(inside, hourly_usage_rollup(edges))
+    return both.groupBy("scope_kind", "scope", "status_code").agg(
+        F.sum("request_count").alias("request_count"),
+        F.sum("latency_sum").alias("latency_sum"),
+        F.sum("row_count").alias("row_count"),
+    )
+
+
+def top_users_from_rollup(rollup: DataFrame, requests: DataFrame, registry: DataFrame, as_of, period="hour",
+                          k: int = 10) -> DataFrame:
+    """``top_users`` served from the hourly rollup plus the raw rows of the edge hours."""
+    p = resolve_period(period)
+    k = check_k(k)
+    sums = window_sums(rollup, requests, as_of, p).where(F.col("scope_kind") == "key")
+    ok = F.when(F.col("status_code").between(200, 299), F.col("request_count")).otherwise(F.lit(0))
+    per_key = sums.groupBy(F.col("scope").alias("api_key")).agg(
+        F.sum("request_count").alias("n"), F.sum("latency_sum").alias("latency"), F.sum(ok).alias("ok"))
+    return with_owners(keyed_board_from_sums(per_key, p.seconds, k), registry, k)

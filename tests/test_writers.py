@@ -79,3 +79,15 @@ def test_rollup_table_upsert_is_idempotent_and_merges(spark, scratch_dir):
     stored = spark.read.parquet(out).select(*rollup.ROLLUP_COLUMNS)
     assert stored.count() == whole.count()
     assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+
+
+def test_top_users_served_from_the_rollup_equals_the_direct_board(spark):
+    tables = os.path.join(data_dir(), "sf0.01")
+    log = jobs.requests(spark, tables)
+    keys = jobs.api_keys(spark, tables)
+    table = rollup.hourly_usage_rollup(log)
+    for as_of in ("2025-06-08 12:00:00", "2025-06-08 12:17:31.250001", "2025-06-05 00:00:00.000001"):
+        for period in ("hour", "day"):
+            direct = [tuple(r) for r in leaderboards.top_users(log, keys, as_of, period, 15).collect()]
+            served = [tuple(r) for r in rollup.top_users_from_rollup(table, log, keys, as_of, period, 15).collect()]
+            assert served == direct, (as_of, period)
