@@ -16,7 +16,11 @@ def breakdown_of(rows: DataFrame) -> DataFrame:
     The share uses an unpartitioned window, which is safe here: it runs after
     the aggregation, over one row per distinct status.
     """
-    counts = rows.groupBy("status_code").agg(weight_sum().alias("request_count"))
+    return shares(rows.groupBy("status_code").agg(weight_sum().alias("request_count")))
+
+
+def shares(counts: DataFrame) -> DataFrame:
+    """Add each status's percentage of the total to per-status counts, largest first."""
     total = F.sum("request_count").over(Window.partitionBy())
     out = counts.select("status_code", "request_count", pct(ratio(F.col("request_count"), total)).alias("percentage"))
     return sorted_small(out, F.col("request_count").desc(), F.col("status_code").asc())

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.functions.measures import latency_sum, weight_sum
+from reqlens.functions.measures import latency_sum, mean_latency, weight_sum
 from reqlens.functions.timecols import (MICROS_PER_SECOND, date_of_micros, floor_time, instant, to_micros,
                                         utc_date)
+from reqlens.operators.breakdowns import shares
 from reqlens.operators.leaderboards import keyed_board_from_sums, with_owners
-from reqlens.operators.window import check_k, resolve_period
+from reqlens.operators.window import check_k, resolve_period, sorted_small
 from reqlens.sources.upserts import upsert_by_key
 
 HOUR_MICROS = 3_600 * MICROS_PER_SECOND
@@ -73,17 +74,7 @@ def window_sums(rollup: DataFrame, requests: DataFrame, as_of, period="hour") ->
     either edge come from the raw rows, so the result equals the sums over
     the window's rows while reading at most two hours of them.
     """
-    p = resolve_period(period)
-    hi = to_micros(as_of)
-    lo = hi - p.seconds * MICROS_PER_SECOND
-    first = (lo // HOUR_MICROS + 1) * HOUR_MICROS
-    last = (hi // HOUR_MICROS) * HOUR_MICROS
-    inside = rollup.where((F.col("hour_start") >= instant(first)) & (F.col("hour_start") < instant(last)))
-    ts = F.col("ts")
-    edges = requests.where(((ts > instant(lo)) & (ts < instant(first))) | ((ts >= instant(last)) & (ts <= instant(hi))))
-    if "event_date" in requests.columns:
-        edges = edges.where(F.col("event_date").between(F.lit(date_of_micros(lo)), F.lit(date_of_micros(hi))))
-    both = merge_rollups(inside, hourly_usage_rollup(edges))
+    both = _window_cells(rollup, requests, as_of, period)
     return both.groupBy("scope_kind", "scope", "status_code").agg(
         F.sum("request_count").alias("request_count"),
         F.sum("latency_sum").alias("latency_sum"),
@@ -101,3 +92,46 @@ def top_users_from_rollup(rollup: DataFrame, requests: DataFrame, registry: Data
     per_key = sums.groupBy(F.col("scope").alias("api_key")).agg(
         F.sum("request_count").alias("n"), F.sum("latency_sum").alias("latency"), F.sum(ok).alias("ok"))
     return with_owners(keyed_board_from_sums(per_key, p.seconds, k), registry, k)
+
+
+def _window_cells(rollup: DataFrame, requests: DataFrame, as_of, period) -> DataFrame:
+    """Hourly cells of the window: whole hours from the rollup, edge hours rolled up from rows."""
+    p = resolve_period(period)
+    hi = to_micros(as_of)
+    lo = hi - p.seconds * MICROS_PER_SECOND
+    first = (lo // HOUR_MICROS + 1) * HOUR_MICROS
+    last = (hi // HOUR_MICROS) * HOUR_MICROS
+    inside = rollup.where((F.col("hour_start") >= instant(first)) & (F.col("hour_start") < instant(last)))
+    ts = F.col("ts")
+    edges = requests.where(((ts > instant(lo)) & (ts < instant(first))) | ((ts >= instant(last)) & (ts <= instant(hi))))
+    if "event_date" in requests.columns:
+        edges = edges.where(F.col("event_date").between(F.lit(date_of_micros(lo)), F.lit(date_of_micros(hi))))
+    return merge_rollups(inside, hourly_usage_rollup(edges))
+
+
+def usage_timeline_from_rollup(rollup: DataFrame, requests: DataFrame, as_of, scope_kind: str | None = None,
+                               scope: str | None = None) -> DataFrame:
+    """The 'day' timeline (1 hour grain, the rollup's own) served from the rollup.
+
+    With ``scope_kind``/``scope`` it is one key's or one bucket's timeline by
+    status, as ``user_timeline`` and ``bucket_timeline`` give it.
+    """
+    cells = _window_cells(rollup, requests, as_of, "day")
+    keys = []
+    if scope_kind is not None:
+        cells = cells.where((F.col("scope_kind") == scope_kind) & (F.col("scope") == F.lit(scope)))
+        keys = ["status_code"]
+    sums = cells.groupBy(F.col("hour_start").alias("bucket_ts"), *keys).agg(
+        F.sum("request_count").alias("request_count"), F.sum("latency_sum").alias("latency"))
+    out = sums.select("bucket_ts", *keys, "request_count",
+                      mean_latency(F.col("latency"), F.col("request_count")).alias("avg_response_ms"))
+    return sorted_small(out, "bucket_ts", *keys)
+
+
+def status_breakdown_from_rollup(rollup: DataFrame, requests: DataFrame, scope_kind: str, scope: str, as_of,
+                                 period="hour") -> DataFrame:
+    """One key's or bucket's requests per status in the window, served from the rollup."""
+    sums = window_sums(rollup, requests, as_of, period)
+    counts = (sums.where((F.col("scope_kind") == scope_kind) & (F.col("scope") == F.lit(scope)))
+              .groupBy("status_code").agg(F.sum("request_count").alias("request_count")))
+    return shares(counts)

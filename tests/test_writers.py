@@ -91,3 +91,25 @@ def test_top_users_served_from_the_rollup_equals_the_direct_board(spark):
             direct = [tuple(r) for r in leaderboards.top_users(log, keys, as_of, period, 15).collect()]
             served = [tuple(r) for r in rollup.top_users_from_rollup(table, log, keys, as_of, period, 15).collect()]
             assert served == direct, (as_of, period)
+
+
+def test_timelines_and_breakdowns_served_from_the_rollup(spark):
+    from reqlens.operators import breakdowns, timelines
+
+    log = jobs.requests(spark, os.path.join(data_dir(), "sf0.01"))
+    table = rollup.hourly_usage_rollup(log)
+    key, bucket = jobs.DEFAULTS.api_key, jobs.DEFAULTS.bucket
+    for as_of in ("2025-06-08 12:00:00", "2025-06-08 12:17:31.250001"):
+        assert rows_of(rollup.usage_timeline_from_rollup(table, log, as_of)) == \
+            rows_of(timelines.usage_timeline(log, as_of, "day"))
+        assert rows_of(rollup.usage_timeline_from_rollup(table, log, as_of, "key", key)) == \
+            rows_of(timelines.user_timeline(log, key, as_of, "day"))
+        assert rows_of(rollup.usage_timeline_from_rollup(table, log, as_of, "bucket", bucket)) == \
+            rows_of(timelines.bucket_timeline(log, bucket, as_of, "day"))
+        for period in ("hour", "day"):
+            assert rows_of(rollup.status_breakdown_from_rollup(table, log, "key", key, as_of, period)) == \
+                rows_of(breakdowns.user_status_breakdown(log, key, as_of, period))
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
