@@ -36,5 +36,10 @@ def read_ip_lookups(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """The canonical log as written by ``ingest_request_log`` (date-partitioned)."""
-    return spark.read.schema(schemas.REQUESTS).parquet(path)
+    """The canonical log (date-partitioned), whichever ingest wrote it.
+
+    Only the canonical columns are kept, so a log also partitioned by the
+    stream's batch id reads the same.
+    """
+    columns = [f.name for f in schemas.REQUESTS.fields]
+    return spark.read.schema(schemas.REQUESTS).parquet(path).select(*columns)

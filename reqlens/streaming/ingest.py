@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reqlens.functions.timecols import utc_date
 from reqlens.sources.request_log import CANONICAL_COLUMNS, invalid_request_rows, normalize_requests
+from reqlens.sources.upserts import write_batch
 
 
 def start_ingest(raw_stream: DataFrame, log_path: str, checkpoint: str,
@@ -36,3 +37,27 @@ def start_quarantine(raw_stream: DataFrame, quarantine_path: str, checkpoint: st
               .partitionBy("event_date")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start(quarantine_path)
+
+
+def start_ingest_with_quarantine(raw_stream: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """Write the canonical rows and the quarantine report from one read of each micro-batch.
+
+    A micro-batch is bounded by its trigger, so it is persisted and read once
+    for both writes. Both land under (event_date, batch_id); a batch replayed
+    after a failure rewrites its own partitions, so nothing is duplicated.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(normalize_requests(batch).select(*CANONICAL_COLUMNS), log_path, batch_id, "event_date")
+            invalid = invalid_request_rows(batch).withColumn("event_date", utc_date(F.col("timestamp")))
+            write_batch(invalid, quarantine_path, batch_id, "event_date")
+        finally:
+            batch.unpersist()
+
+    writer = (raw_stream.writeStream
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -192,3 +192,19 @@ def test_stream_key_timeline_with_watermark_keeps_rows_within_lateness(spark, ta
         t.read_raw_requests(spark, t.table_path(tables, "request_log"))).where("api_key <> ''")
     expected = timelines.timeline_of(rows, 3600, "api_key", "status_code")
     same(aggregates.read_timeline(spark, out, ["api_key", "status_code"]).select(*expected.columns), expected)
+
+
+def test_single_pass_ingest_with_quarantine_equals_batch(spark, dirty_tables, scratch_dir):
+    tables = dirty_tables
+    folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
+    out, bad, cp = (os.path.join(scratch_dir, n) for n in ("log", "bad", "cp"))
+
+    def start():
+        return ingest.start_ingest_with_quarantine(stream_raw_requests(spark, folder, 1), out, bad, cp)
+
+    run_twice(start, folder, later)
+    start().awaitTermination()
+    raw = t.read_raw_requests(spark, t.table_path(tables, "request_log"))
+    same(t.read_requests(spark, out), request_log.normalize_requests(raw))
+    quarantined = spark.read.parquet(bad).drop("batch_id", "event_date")
+    same(quarantined, request_log.invalid_request_rows(raw))
