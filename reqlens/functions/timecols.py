@@ -73,7 +73,7 @@ def utc_date(ts: Column) -> Column:
 
 def utc_text(ts: Column) -> Column:
     """``ts`` written as 'yyyy-MM-dd HH:mm:ss' in UTC."""
-    wall = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))
     return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
 
 

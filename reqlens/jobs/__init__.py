@@ -21,6 +21,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reqlens.operators import (backfill, boards, breakdowns, dimensions, geo, heavy_hitters,
                                leaderboards, registry, rollup, timelines)
@@ -66,13 +67,17 @@ def expected_sql() -> dict[str, str]:
 
 # ---------------------------------------------------------------- inputs
 
-def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The canonical log, projected from the raw table.
+def requests(spark: SparkSession, tables_dir: str, api_key: str | None = None) -> DataFrame:
+    """The canonical log, projected from the raw table; with ``api_key``, the rows of that key only.
+
+    The key is compared in the raw table, where Parquet can skip what doesn't match.
 
     ``event_date`` is dropped: on the raw table it is not a partition column,
     so a date predicate on it would only add per-row work.
     """
     raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
+    if api_key is not None:
+        raw = raw.where(F.col("blob1") == api_key)
     return request_log.normalize_requests(raw).drop("event_date")
 
 
@@ -120,7 +125,7 @@ def usage_timeline(spark, tables_dir):
 
 def user_status_breakdown(spark, tables_dir):
     d = DEFAULTS
-    return breakdowns.user_status_breakdown(requests(spark, tables_dir), d.api_key, d.as_of, d.period)
+    return breakdowns.user_status_breakdown(requests(spark, tables_dir, d.api_key), d.api_key, d.as_of, d.period)
 
 
 def bucket_status_breakdown(spark, tables_dir):
@@ -130,7 +135,7 @@ def bucket_status_breakdown(spark, tables_dir):
 
 def user_timeline(spark, tables_dir):
     d = DEFAULTS
-    return timelines.user_timeline(requests(spark, tables_dir), d.api_key, d.as_of, d.period)
+    return timelines.user_timeline(requests(spark, tables_dir, d.api_key), d.api_key, d.as_of, d.period)
 
 
 def bucket_timeline(spark, tables_dir):
@@ -145,7 +150,7 @@ def bucket_top_ip(spark, tables_dir):
 
 def user_recent_urls(spark, tables_dir):
     d = DEFAULTS
-    return dimensions.user_recent_urls(requests(spark, tables_dir), d.api_key, d.as_of, d.period, d.k)
+    return dimensions.user_recent_urls(requests(spark, tables_dir, d.api_key), d.api_key, d.as_of, d.period, d.k)
 
 
 def bucket_recent_urls(spark, tables_dir):
@@ -155,12 +160,12 @@ def bucket_recent_urls(spark, tables_dir):
 
 def user_top_agents(spark, tables_dir):
     d = DEFAULTS
-    return dimensions.user_top_agents(requests(spark, tables_dir), d.api_key, d.as_of, d.period, d.k)
+    return dimensions.user_top_agents(requests(spark, tables_dir, d.api_key), d.api_key, d.as_of, d.period, d.k)
 
 
 def user_top_referrers(spark, tables_dir):
     d = DEFAULTS
-    return dimensions.user_top_referrers(requests(spark, tables_dir), d.api_key, d.as_of, d.period, d.k)
+    return dimensions.user_top_referrers(requests(spark, tables_dir, d.api_key), d.api_key, d.as_of, d.period, d.k)
 
 
 def bucket_top_agents(spark, tables_dir):
@@ -197,7 +202,7 @@ def approx_top_referrers(spark, tables_dir):
 
 def user_status_pivot(spark, tables_dir):
     d = DEFAULTS
-    return timelines.user_status_pivot(requests(spark, tables_dir), d.api_key, d.as_of, d.period)
+    return timelines.user_status_pivot(requests(spark, tables_dir, d.api_key), d.api_key, d.as_of, d.period)
 
 
 def bucket_status_pivot(spark, tables_dir):
@@ -275,7 +280,7 @@ def overview_report(spark, tables_dir):
 
 def key_drilldown_report(spark, tables_dir):
     d = DEFAULTS
-    return bundles.key_drilldown_report(requests(spark, tables_dir), d.api_key, d.as_of, d.period)
+    return bundles.key_drilldown_report(requests(spark, tables_dir, d.api_key), d.api_key, d.as_of, d.period)
 
 
 def bucket_drilldown_report(spark, tables_dir):
@@ -298,8 +303,8 @@ def ips_needing_lookup(spark, tables_dir):
 def current_ip_locations(spark, tables_dir):
     """Upsert every lookup answer into a current-location table; return the table read back."""
     out = os.path.join(work_dir(spark, "current_ip_locations"), "ip_locations")
-    geo.upsert_ip_locations_table(lookups(spark, tables_dir), out)
-    return spark.read.schema(schemas.IP_LOOKUPS).parquet(out)
+    geo.write_ip_locations(lookups(spark, tables_dir), out, "all")
+    return geo.read_ip_locations(spark, out)
 
 
 # ---------------------------------------------------------------- registry
@@ -338,7 +343,7 @@ def ingest_request_log(spark, tables_dir):
     out = work_dir(spark, "ingest")
     raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
     log_path = os.path.join(out, "requests")
-    request_log.ingest_request_log(raw, log_path, os.path.join(out, "invalid_requests"))
+    request_log.ingest_request_log(raw, log_path, os.path.join(out, "invalid_requests"), "all")
     return t.read_requests(spark, log_path)
 
 
@@ -360,14 +365,13 @@ def backfill_top_users(spark, tables_dir):
     out = os.path.join(work_dir(spark, "backfill_top_users"), "history")
     history = backfill.backfill_top_users(requests(spark, tables_dir), d.backfill_start, d.backfill_end, d.k)
     backfill.write_backfill(history, out)
-    return spark.read.parquet(out).select("as_of", "rank", "api_key", "request_count", "avg_response_ms",
-                                          "success_rate")
+    return backfill.read_backfill(spark, out)
 
 
 def hourly_usage_rollup(spark, tables_dir):
     out = os.path.join(work_dir(spark, "hourly_usage_rollup"), "rollup")
-    rollup.write_rollup(rollup.hourly_usage_rollup(requests(spark, tables_dir)), out)
-    return spark.read.parquet(out).select(*rollup.ROLLUP_COLUMNS)
+    rollup.write_rollup(rollup.hourly_usage_rollup(requests(spark, tables_dir)), out, "all")
+    return rollup.read_rollup(spark, out)
 
 
 # ---------------------------------------------------------------- streams
@@ -384,41 +388,40 @@ def stream_ingest_request_log(spark, tables_dir):
     return t.read_requests(spark, log_path)
 
 
-def _stream_timeline(spark, tables_dir, scope, keys):
+def _stream_timeline(spark, tables_dir, scope):
     out = work_dir(spark, f"stream_{scope}_timeline")
     table = os.path.join(out, "timeline")
-    q = stream_aggregates.start_timeline(spark, _raw_stream(spark, tables_dir), table,
+    q = stream_aggregates.start_timeline(_raw_stream(spark, tables_dir), table,
                                          os.path.join(out, "checkpoint"), DEFAULTS.stream_grain, scope)
     q.awaitTermination()
-    return stream_aggregates.read_timeline(spark, table, keys)
+    return stream_aggregates.read_timeline(spark, table, scope)
 
 
 def stream_usage_timeline(spark, tables_dir):
-    return _stream_timeline(spark, tables_dir, "all", [])
+    return _stream_timeline(spark, tables_dir, "all")
 
 
 def stream_key_timeline(spark, tables_dir):
-    return _stream_timeline(spark, tables_dir, "key", ["api_key", "status_code"])
+    return _stream_timeline(spark, tables_dir, "key")
 
 
 def stream_bucket_timeline(spark, tables_dir):
-    return _stream_timeline(spark, tables_dir, "bucket", ["bucket", "status_code"])
+    return _stream_timeline(spark, tables_dir, "bucket")
 
 
 def stream_hourly_rollup(spark, tables_dir):
     out = work_dir(spark, "stream_hourly_rollup")
     table = os.path.join(out, "rollup")
-    q = stream_aggregates.start_hourly_rollup(spark, _raw_stream(spark, tables_dir), table,
-                                              os.path.join(out, "checkpoint"))
+    q = stream_aggregates.start_hourly_rollup(_raw_stream(spark, tables_dir), table, os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    return stream_aggregates.read_rollup(spark, table)
+    return rollup.read_rollup(spark, table)
 
 
 def _stream_board(spark, tables_dir, name, spec):
     out = work_dir(spark, name)
     store = os.path.join(out, "store")
-    q = stream_boards.start_board(spark, _raw_stream(spark, tables_dir), store, os.path.join(out, "checkpoint"),
-                                  spec, DEFAULTS.period)
+    q = stream_boards.start_board(_raw_stream(spark, tables_dir), store, os.path.join(out, "checkpoint"), spec,
+                                  DEFAULTS.period)
     q.awaitTermination()
     return stream_boards.read_current_report(spark, store)
 
@@ -448,7 +451,6 @@ def stream_apply_key_edits(spark, tables_dir):
     out = work_dir(spark, "stream_apply_key_edits")
     store = os.path.join(out, "store")
     edit_stream = stream_key_edits(spark, t.table_path(tables_dir, t.KEY_EDITS_TABLE))
-    q = stream_registry.start_key_edits(spark, edit_stream, api_keys(spark, tables_dir), store,
-                                        os.path.join(out, "checkpoint"))
+    q = stream_registry.start_key_edits(edit_stream, store, os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    return stream_registry.read_registry_snapshot(spark, store).select(*schemas.REGISTRY_COLUMNS)
+    return stream_registry.read_registry_snapshot(api_keys(spark, tables_dir), store)

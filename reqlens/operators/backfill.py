@@ -8,7 +8,7 @@ query per hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqlens.functions.measures import (latency_sum, mean_latency, success_rate, success_weight,
@@ -16,6 +16,7 @@ from reqlens.functions.measures import (latency_sum, mean_latency, success_rate,
 from reqlens.functions.timecols import (MICROS_PER_SECOND, ceil_time, date_of_micros, instant, to_micros,
                                         utc_date)
 from reqlens.operators.window import check_k, keyed
+from reqlens.sources import schemas
 
 HOUR = 3_600
 
@@ -51,9 +52,15 @@ def backfill_top_users(log: DataFrame, start, end, k: int = 10) -> DataFrame:
 
 
 def write_backfill(history: DataFrame, path: str) -> None:
-    """Write the history partitioned by the UTC date of as_of, replacing those dates."""
-    (history.withColumn("as_of_date", utc_date(F.col("as_of")))
+    """Write the history partitioned by the UTC date and hour of as_of, replacing the replayed hours only."""
+    hour = F.pmod(F.floor(F.unix_micros("as_of") / (HOUR * MICROS_PER_SECOND)), F.lit(24)).cast("int")
+    (history.withColumns({"as_of_date": utc_date(F.col("as_of")), "as_of_hour": hour})
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of_date")
+     .partitionBy("as_of_date", "as_of_hour")
      .parquet(path))
+
+
+def read_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history; no rows if no replayed hour had keyed traffic."""
+    return spark.read.schema(schemas.BOARD_HISTORY).parquet(path).select(*schemas.BOARD_HISTORY.names)

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.functions.labels import joined_present, network_details
 from reqlens.functions.timecols import MICROS_PER_SECOND, instant, to_micros
 from reqlens.operators.dimensions import bucket_top_ip
-from reqlens.operators.leaderboards import anonymous_board, bounded_broadcast, materialize_board, restrict_to
+from reqlens.operators.leaderboards import anonymous_board
 from reqlens.operators.window import anonymous, check_bucket, check_k, sorted_small, trailing_window
+from reqlens.sources import schemas
+from reqlens.sources.parts import read_parts, write_part
 from reqlens.sources.schemas import IP_LOOKUP_COLUMNS
-from reqlens.sources.upserts import path_exists
 
 DEFAULT_TTL = dt.timedelta(hours=1)
 LOCATION_COLUMNS = ["country", "region_name", "city", "isp", "org"]
@@ -57,26 +58,14 @@ def current_ip_locations(lookups: DataFrame, as_of=None) -> DataFrame:
     return latest_answers(lookups, as_of).select(*IP_LOOKUP_COLUMNS)
 
 
-def upsert_ip_locations(current: DataFrame, answers: DataFrame) -> DataFrame:
-    """Merge newer answers into a current-location table; older or repeated ones change nothing."""
-    return current_ip_locations(current.select(*IP_LOOKUP_COLUMNS).unionByName(answers.select(*IP_LOOKUP_COLUMNS)))
+def write_ip_locations(answers: DataFrame, path: str, load: str) -> None:
+    """Add the newest answers of one load to the location table at ``path``; no stored answer is rewritten."""
+    write_part(current_ip_locations(answers), path, load)
 
 
-def upsert_ip_locations_table(answers: DataFrame, path: str) -> None:
-    """Merge lookup answers into the current-location table at ``path``.
-
-    Per ip the latest answer wins; older or repeated answers change nothing,
-    so merging batches one by one gives the table computed from all of them.
-    The merged table is checkpointed before it replaces the old one, so the
-    write never reads the files it replaces.
-    """
-    spark = answers.sparkSession
-    if path_exists(spark, path):
-        current = spark.read.schema(answers.select(*IP_LOOKUP_COLUMNS).schema).parquet(path)
-        merged = upsert_ip_locations(current, answers).checkpoint()
-    else:
-        merged = current_ip_locations(answers)
-    merged.write.mode("overwrite").parquet(path)
+def read_ip_locations(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table: per ip the latest answer of all loads, however old the answers of the last one are."""
+    return current_ip_locations(read_parts(spark, path, schemas.IP_LOOKUPS))
 
 
 def fresh_locations(lookups: DataFrame, as_of, ttl=DEFAULT_TTL) -> DataFrame:
@@ -144,14 +133,9 @@ def anonymous_labels(log: DataFrame, lookups: DataFrame, as_of, period="hour", k
     """Name each board bucket by its IP, network and location.
 
     No resolved IP gives 'Multiple IPs'; an IP without a usable fresh answer
-    gives 'IP address'. The board is computed once; only the answers of its
-    resolved IPs are read from the lookup table.
+    gives 'IP address'.
     """
-    k = check_k(k)
-    board = materialize_board(top_ip_per_bucket(log, as_of, period, k), k)
-    answers = restrict_to(lookups, "ip", board, k, "resolved_ip")
-    geo = fresh_locations(answers, as_of, ttl).withColumnRenamed("ip", "resolved_ip")
-    enriched = board.df.join(bounded_broadcast(geo, k), "resolved_ip", "left")
+    enriched = attach_locations(top_ip_per_bucket(log, as_of, period, k), lookups, as_of, ttl, "resolved_ip")
     location = joined_present(", ", F.col("city"), F.col("country"))
     details = (F.when(F.col("resolved_ip").isNull(), F.lit("Multiple IPs"))
                .otherwise(network_details(_organisation(), location, "IP address")))

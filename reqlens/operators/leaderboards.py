@@ -2,12 +2,8 @@
 
 Plan shape: partial aggregation before each shuffle absorbs hot keys (one key
 may hold a large share of rows), the top-k is a ``TakeOrderedAndProject``,
-and details are attached only to the k rows that survive the limit.
-
-A top-k board is at most k rows, so once computed it is materialised
-(``materialize_board``) and reused: the registry and geolocation lookups are
-then filtered to the board's own keys instead of re-running the window
-aggregation for a semi join.
+and details are attached only to the k rows that survive the limit. How they
+are joined is left to the planner and adaptive execution.
 """
 
 from __future__ import annotations
@@ -21,11 +17,6 @@ from reqlens.operators.registry import owner_details
 from reqlens.operators.window import (anonymous, check_k, keyed, resolve_period, sorted_small,
                                       trailing_window)
 
-# Largest board gathered to the driver; bigger boards are checkpointed instead.
-COLLECT_BOARD_ROWS = 100_000
-# Largest key list pushed into a scan as an IN filter; longer lists use a semi join.
-IN_LIST_KEYS = 1_000
-
 MEASURES = ["request_count", "requests_per_second", "avg_response_ms", "success_rate"]
 
 
@@ -47,59 +38,6 @@ def _finish(seconds: int) -> list:
     ]
 
 
-class Board:
-    """A computed top-k board: its DataFrame and, when it was gathered, its rows."""
-
-    def __init__(self, df: DataFrame, rows: list | None):
-        self.df = df
-        self.rows = rows
-
-    def values(self, column: str) -> list | None:
-        if self.rows is None:
-            return None
-        return [r[column] for r in self.rows if r[column] is not None]
-
-
-def materialize_board(board: DataFrame, k: int) -> Board:
-    """Compute a top-k board once so later steps reuse it instead of recomputing it.
-
-    The row count is bounded by k: up to ``COLLECT_BOARD_ROWS`` rows are
-    gathered to the driver and become a one-partition DataFrame; larger boards
-    are written with a reliable ``checkpoint()``.
-    """
-    if k <= COLLECT_BOARD_ROWS:
-        rows = board.collect()
-        return Board(_local_frame(board.sparkSession, rows, board.schema), rows)
-    return Board(board.checkpoint(), None)
-
-
-def _local_frame(spark, rows: list, schema) -> DataFrame:
-    """Gathered rows as one partition (a default parallelize splits them into many tiny tasks)."""
-    if type(spark).__module__.startswith("pyspark.sql.connect"):
-        return spark.createDataFrame(rows, schema)
-    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
-
-
-def bounded_broadcast(df: DataFrame, k: int) -> DataFrame:
-    """Broadcast a frame of at most k rows only while k is within the gather limit."""
-    return F.broadcast(df) if k <= COLLECT_BOARD_ROWS else df
-
-
-def restrict_to(df: DataFrame, column: str, board: Board, k: int, board_column: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` appears in the board's ``board_column``.
-
-    Short key lists become an IN filter that Parquet can use to skip row
-    groups; longer ones a semi join, broadcast only while k is within the
-    gather limit and shuffled beyond it.
-    """
-    board_column = board_column or column
-    values = board.values(board_column)
-    if values is not None and len(values) <= IN_LIST_KEYS:
-        return df.where(F.col(column).isin(values))
-    keys = board.df.where(F.col(board_column).isNotNull()).select(F.col(board_column).alias(column))
-    return df.join(bounded_broadcast(keys, k), column, "left_semi")
-
-
 def group_sums(rows: DataFrame, *keys: str) -> DataFrame:
     """Additive sums per group: n (weight), latency (weighted total) and ok (2xx weight)."""
     return _sums(rows, *keys)
@@ -117,11 +55,9 @@ def keyed_board_from_sums(sums: DataFrame, seconds: int, k: int) -> DataFrame:
     return top.select("api_key", *_finish(seconds))
 
 
-def with_owners(board: DataFrame, registry: DataFrame, k: int) -> DataFrame:
-    """Attach registry details to a top-k board of keys, computing the board once."""
-    done = materialize_board(board, k)
-    owners = owner_details(restrict_to(registry, "api_key", done, k))
-    out = done.df.join(bounded_broadcast(owners, k), "api_key", "left")
+def with_owners(board: DataFrame, registry: DataFrame) -> DataFrame:
+    """Attach registry details to a board of keys; keys without a registry row keep NULLs."""
+    out = board.join(owner_details(registry), "api_key", "left")
     return sorted_small(out.select("api_key", "name", "email", "organization", *MEASURES),
                         F.col("request_count").desc(), F.col("api_key").asc())
 
@@ -138,8 +74,7 @@ def top_users(log: DataFrame, registry: DataFrame, as_of, period="hour", k: int
 
     Keys are compared exactly; unregistered keys stay with NULL details.
     """
-    k = check_k(k)
-    return with_owners(keyed_board(log, as_of, period, k), registry, k)
+    return with_owners(keyed_board(log, as_of, period, k), registry)
 
 
 ANONYMOUS_GROUP = ("bucket", "index_key", "ip", "status_code")

@@ -8,7 +8,7 @@ The registry is never updated in place: applying edits yields a new snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.functions.labels import blank_to_null
@@ -61,13 +61,22 @@ def user_profile(registry: DataFrame, api_key: str) -> DataFrame:
     return row.select("api_key", display.alias("display_name"), contact.alias("contact"))
 
 
+def _last_members(body: Column) -> Column:
+    """A JSON object with repeated members as a variant that has the last value of each."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    members = F.map_entries(F.from_json(body, "map<string,variant>", strict))
+    last = F.filter(members, lambda m, i: ~F.exists(
+        F.slice(members, i + 2, F.size(members)), lambda later: later["key"] == m["key"]))
+    return F.to_variant_object(F.map_from_entries(last))
+
+
 def parse_key_edits(edits: DataFrame) -> DataFrame:
     """Validate each edit body and extract its members.
 
     Output: edit_id, received_at, body, reason (NULL when valid), id,
     set_name, name, set_max_per_second, max_per_second.
     """
-    v = F.expr("try_parse_json(body)")
+    v = F.coalesce(F.try_parse_json("body"), _last_members(F.col("body")))
     parsed = edits.select("edit_id", "received_at", "body", v.alias("v"))
 
     def member(name: str):
@@ -133,13 +142,9 @@ def edit_patches(edits: DataFrame) -> DataFrame:
     )
 
 
-def merge_patches(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Combine two patch tables; per id and field the later order key wins.
-
-    Idempotent: merging the same patches again changes nothing.
-    """
-    both = older.unionByName(newer)
-    return both.groupBy("id").agg(
+def merge_patches(patches: DataFrame) -> DataFrame:
+    """One patch per id out of several; per field the latest order wins, whichever comes first or repeats."""
+    return patches.groupBy("id").agg(
         F.max("name_order").alias("name_order"),
         F.max_by("name", "name_order").alias("name"),
         F.max("mps_order").alias("mps_order"),

@@ -4,12 +4,13 @@ Every report's measures are sums, so hourly sums per (scope, status) serve
 window reports without rescanning the window's rows: ``window_sums`` takes
 the whole hours from the rollup and only the partial edge hours from raw
 rows (see ``top_users_from_rollup``). The table is partitioned by the UTC
-date of ``hour_start`` and written by upsert, so re-running changes nothing.
+date of ``hour_start``. Each load keeps its own sums, and reading adds them, so
+late rows merge into their group and repeating a load changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.functions.measures import latency_sum, mean_latency, weight_sum
@@ -18,7 +19,8 @@ from reqlens.functions.timecols import (MICROS_PER_SECOND, date_of_micros, floor
 from reqlens.operators.breakdowns import shares
 from reqlens.operators.leaderboards import keyed_board_from_sums, with_owners
 from reqlens.operators.window import check_k, resolve_period, sorted_small
-from reqlens.sources.upserts import upsert_by_key
+from reqlens.sources import schemas
+from reqlens.sources.parts import read_parts, write_part
 
 HOUR_MICROS = 3_600 * MICROS_PER_SECOND
 
@@ -56,15 +58,15 @@ def merge_rollups(*rollups: DataFrame) -> DataFrame:
     )
 
 
-def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Upsert a rollup into the table at ``path``, partitioned by the UTC date of hour_start.
-
-    Each group's row is replaced by the new one (groups carry full sums), new
-    groups are added and untouched groups stay, so re-running over the same
-    input changes nothing and a rollup over newly arrived rows merges in.
-    """
+def write_rollup(rollup: DataFrame, path: str, load: str) -> None:
+    """Add the sums of one load to the table at ``path``; the same load replaces its earlier sums."""
     rows = rollup.select(*ROLLUP_COLUMNS).withColumn("hour_date", utc_date(F.col("hour_start")))
-    upsert_by_key(rollup.sparkSession, rows, path, ROLLUP_KEYS, "hour_date")
+    write_part(rows, path, load, "hour_date")
+
+
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rollup over all loads; each group appears once."""
+    return merge_rollups(read_parts(spark, path, schemas.ROLLUP))
 
 
 def window_sums(rollup: DataFrame, requests: DataFrame, as_of, period="hour") -> DataFrame:
@@ -91,7 +93,7 @@ def top_users_from_rollup(rollup: DataFrame, requests: DataFrame, registry: Data
     ok = F.when(F.col("status_code").between(200, 299), F.col("request_count")).otherwise(F.lit(0))
     per_key = sums.groupBy(F.col("scope").alias("api_key")).agg(
         F.sum("request_count").alias("n"), F.sum("latency_sum").alias("latency"), F.sum(ok).alias("ok"))
-    return with_owners(keyed_board_from_sums(per_key, p.seconds, k), registry, k)
+    return with_owners(keyed_board_from_sums(per_key, p.seconds, k), registry)
 
 
 def _window_cells(rollup: DataFrame, requests: DataFrame, as_of, period) -> DataFrame:

@@ -116,8 +116,9 @@ def scoped(log: DataFrame, as_of, period, api_key: str | None = None,
 def sorted_small(df: DataFrame, *order) -> DataFrame:
     """Sort a result whose size is bounded by its parameters (a board, a timeline).
 
-    One partition sorted in place gives a total order without the sampling
-    job a global ``orderBy`` runs to find range bounds. Use it only where the
-    row count is bounded by k, the window and the grain, never by the data.
+    The finished rows move to one partition and are sorted there, without the
+    sampling job a global ``orderBy`` runs to find range bounds; what computes
+    them still runs in parallel. Use it only where the row count is bounded by
+    k, the window and the grain, never by the data.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)

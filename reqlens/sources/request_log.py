@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reqlens.functions.timecols import utc_date
 from reqlens.sources import schemas
+from reqlens.sources.parts import write_part
 
 # An anonymous index is 'anon_<digits>_<digits>'; the bucket is its 'anon_<digits>' prefix.
 BUCKET_PATTERN = r"^(anon_[0-9]+)_"
@@ -79,33 +80,17 @@ def invalid_request_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-# Upper bound on rows per written file, so one task's output stays splittable.
-MAX_ROWS_PER_FILE = 2_000_000
+def write_requests(requests: DataFrame, path: str, load: str) -> None:
+    """Add the canonical rows of one load to the log at ``path``, partitioned by event_date and load.
 
+    Loading the same input again under the same name replaces its own rows only. Rows are sorted by key and
+    time inside each file, so Parquet row-group statistics let a one-key drill-down skip most of a date's data.
+    """
+    write_part(requests.select(*CANONICAL_COLUMNS), path, load, "event_date", sort=("api_key", "ts"))
 
-def write_requests(requests: DataFrame, path: str) -> None:
-    """Write canonical rows partitioned by event_date.
 
-    Dynamic partition overwrite replaces exactly the dates being written, so a
-    re-run over the same input replaces its partitions instead of duplicating them.
-    Rows are sorted by key and time inside each file, so Parquet row-group
-    statistics let a one-key drill-down skip most of a date's data.
-    """
-    (requests.select(*CANONICAL_COLUMNS)
-     .sortWithinPartitions("event_date", "api_key", "ts")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-     .partitionBy("event_date")
-     .parquet(path))
-
-
-def ingest_request_log(raw: DataFrame, log_path: str, quarantine_path: str) -> None:
-    """Write the canonical date-partitioned log and the quarantine report beside it."""
-    write_requests(normalize_requests(raw), log_path)
-    (invalid_request_rows(raw)
-     .withColumn("event_date", utc_date(F.col("timestamp")))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date")
-     .parquet(quarantine_path))
+def ingest_request_log(raw: DataFrame, log_path: str, quarantine_path: str, load: str) -> None:
+    """Add one load of raw rows to the canonical log, and its untrusted rows to the quarantine report."""
+    write_requests(normalize_requests(raw), log_path, load)
+    invalid = invalid_request_rows(raw).withColumn("event_date", utc_date(F.col("timestamp")))
+    write_part(invalid, quarantine_path, load, "event_date")

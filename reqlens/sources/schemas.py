@@ -76,5 +76,40 @@ IP_LOOKUPS = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+# Hourly sums per caller and status.
+ROLLUP = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("scope_kind", T.StringType()),
+    T.StructField("scope", T.StringType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("request_count", T.LongType()),
+    T.StructField("latency_sum", T.DoubleType()),
+    T.StructField("row_count", T.LongType()),
+])
+
+# Replayed hourly leaderboards.
+BOARD_HISTORY = T.StructType([
+    T.StructField("as_of", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("api_key", T.StringType()),
+    T.StructField("request_count", T.LongType()),
+    T.StructField("avg_response_ms", T.DoubleType()),
+    T.StructField("success_rate", T.DoubleType()),
+])
+
+# Edits reduced to one row per registry id; an order says which edit set the field.
+EDIT_ORDER = T.StructType([
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("edit_id", T.LongType()),
+])
+EDIT_PATCHES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("name_order", EDIT_ORDER),
+    T.StructField("name", T.StringType()),
+    T.StructField("mps_order", EDIT_ORDER),
+    T.StructField("max_per_second", T.IntegerType()),
+])
+REJECTED_EDITS = T.StructType([*KEY_EDITS.fields, T.StructField("reason", T.StringType())])
+
 REGISTRY_COLUMNS = [f.name for f in REGISTRY.fields]
 IP_LOOKUP_COLUMNS = [f.name for f in IP_LOOKUPS.fields]

@@ -1,102 +1,74 @@
 """Incrementally maintained additive aggregates: timelines and the hourly rollup.
 
-Plan: a stateful streaming aggregation in update mode keeps the running sums
-per group in Spark's checkpointed state store, and each micro-batch upserts
-the groups it touched (with their full sums) into a date-partitioned table.
-Late rows simply update their group. With ``lateness`` unset no row is ever
-dropped; setting it groups by ``window()`` under a watermark so the state of
-closed windows is evicted, which bounds state for high-cardinality keys.
+Each micro-batch stores its own sums per time bucket and group under its batch
+id, and reading adds them. There is no streaming state to outgrow memory and no
+watermark to drop late rows: a late row adds to its bucket, nothing stored is
+rewritten, and a repeated batch replaces its own sums.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reqlens.functions.measures import latency_sum, mean_latency, weight_sum
 from reqlens.functions.timecols import floor_time, utc_date
-from reqlens.operators.rollup import ROLLUP_COLUMNS, ROLLUP_KEYS, scope_columns
+from reqlens.operators.rollup import hourly_usage_rollup, write_rollup
+from reqlens.operators.window import anonymous, keyed
+from reqlens.sources import schemas
+from reqlens.sources.parts import read_parts, write_part
 from reqlens.sources.request_log import normalize_requests
-from reqlens.streaming.tables import upsert_by_key
 
 GRAINS = {"5 minutes": 300, "1 hour": 3600}
+# Rows of a timeline, and the columns that its sums are grouped by besides the time.
+SCOPES = {
+    "all": (lambda rows: rows, []),
+    "key": (keyed, ["api_key", "status_code"]),
+    "bucket": (lambda rows: anonymous(rows).where(F.col("bucket").isNotNull()), ["bucket", "status_code"]),
+}
 
 
-def _grain_seconds(grain) -> int:
-    if isinstance(grain, int):
-        return grain
+def _start(raw_stream: DataFrame, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = (raw_stream.writeStream
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: write(normalize_requests(batch), batch_id)))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_timeline(raw_stream: DataFrame, table_path: str, checkpoint: str, grain="5 minutes", scope: str = "all",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep a timeline table current: scope 'all', 'key' (per api_key and status) or 'bucket'."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {sorted(GRAINS)}")
-    return GRAINS[grain]
+    if scope not in SCOPES:
+        raise ValueError(f"scope must be one of {sorted(SCOPES)}")
+    select, keys = SCOPES[scope]
 
+    def write(requests: DataFrame, batch_id: int) -> None:
+        sums = (select(requests).groupBy(floor_time(F.col("ts"), GRAINS[grain]).alias("bucket_ts"), *keys)
+                .agg(weight_sum().alias("request_count"), latency_sum().alias("latency_sum")))
+        write_part(sums.withColumn("bucket_date", utc_date(F.col("bucket_ts"))), table_path, batch_id, "bucket_date")
 
-def _start(spark: SparkSession, sums: DataFrame, keys: list[str], table_path: str, date_col: str,
-           time_col: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(date_col, utc_date(F.col(time_col)))
-        upsert_by_key(batch.sparkSession, rows, table_path, keys, date_col)
+    return _start(raw_stream, write, checkpoint, trigger)
 
-    writer = (sums.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
-
-
-def timeline_sums(requests: DataFrame, grain_seconds: int, keys: list[str], lateness: str | None) -> DataFrame:
-    """Streaming sums per (bucket_ts, *keys)."""
-    if lateness:
-        rows = requests.withWatermark("ts", lateness)
-        window = F.window("ts", f"{grain_seconds} seconds")
-        grouped = rows.groupBy(window.alias("w"), *keys)
-        time_col = F.col("w.start").alias("bucket_ts")
-    else:
-        grouped = requests.withColumn("bucket_ts", floor_time(F.col("ts"), grain_seconds)).groupBy("bucket_ts", *keys)
-        time_col = F.col("bucket_ts")
-    sums = grouped.agg(weight_sum().alias("request_count"), latency_sum().alias("latency_sum"))
-    return sums.select(time_col, *keys, "request_count", "latency_sum")
-
-
-def start_timeline(spark: SparkSession, raw_stream: DataFrame, table_path: str, checkpoint: str,
-                   grain="5 minutes", scope: str = "all", lateness: str | None = None,
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Keep a timeline table current: scope 'all', 'key' (per api_key and status) or 'bucket'."""
-    g = _grain_seconds(grain)
-    requests = normalize_requests(raw_stream)
-    if scope == "all":
-        keys = []
-    elif scope == "key":
-        requests = requests.where(F.col("api_key") != "")
-        keys = ["api_key", "status_code"]
-    elif scope == "bucket":
-        requests = requests.where((F.col("api_key") == "") & F.col("bucket").isNotNull())
-        keys = ["bucket", "status_code"]
-    else:
-        raise ValueError("scope must be 'all', 'key' or 'bucket'")
-    sums = timeline_sums(requests, g, keys, lateness)
-    return _start(spark, sums, ["bucket_ts", *keys], table_path, "bucket_date", "bucket_ts", checkpoint, trigger)
-
-
-def read_timeline(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """The maintained timeline with the rounded mean latency."""
-    t = spark.read.parquet(table_path)
-    return t.select("bucket_ts", *keys, "request_count",
-                    mean_latency(F.col("latency_sum"), F.col("request_count")).alias("avg_response_ms"))
-
-
-def start_hourly_rollup(spark: SparkSession, raw_stream: DataFrame, table_path: str, checkpoint: str,
+
+def read_timeline(spark: SparkSession, table_path: str, scope: str = "all") -> DataFrame:
+    """The maintained timeline with the rounded mean latency; each bucket and group appears once."""
+    keys = SCOPES[scope][1]
+    schema = T.StructType([T.StructField("bucket_ts", T.TimestampType()), *[schemas.REQUESTS[k] for k in keys],
+                           T.StructField("request_count", T.LongType()), T.StructField("latency_sum", T.DoubleType())])
+    sums = read_parts(spark, table_path, schema).groupBy("bucket_ts", *keys).agg(
+        F.sum("request_count").alias("request_count"), F.sum("latency_sum").alias("latency_sum"))
+    return sums.select("bucket_ts", *keys, "request_count",
+                       mean_latency(F.col("latency_sum"), F.col("request_count")).alias("avg_response_ms"))
+
+
+def start_hourly_rollup(raw_stream: DataFrame, table_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the hourly rollup; each group once, however late its rows arrive."""
-    rows = normalize_requests(raw_stream).withColumns(
-        {"hour_start": floor_time(F.col("ts"), 3600), **scope_columns()})
-    sums = rows.groupBy(*ROLLUP_KEYS).agg(
-        weight_sum().alias("request_count"),
-        latency_sum().alias("latency_sum"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
-    return _start(spark, sums, ROLLUP_KEYS, table_path, "hour_date", "hour_start", checkpoint, trigger)
-
-
-def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*ROLLUP_COLUMNS)
+    """Maintain the hourly rollup (see ``reqlens.operators.rollup.read_rollup``), however late rows arrive."""
+    def write(requests: DataFrame, batch_id: int) -> None:
+        write_rollup(hourly_usage_rollup(requests), table_path, batch_id)
+
+    return _start(raw_stream, write, checkpoint, trigger)

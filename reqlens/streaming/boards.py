@@ -6,7 +6,8 @@ Each micro-batch does three idempotent writes under its batch id:
    store partitioned by (event_date, batch_id);
 2. its additive sums per time cell (the period's timeline grain) and board
    key into a cell store partitioned by (cell_date, batch_id);
-3. the latest event time seen so far.
+3. the new board and, once that is stored, the latest event time seen so far.
+   Readers take the board of the last batch that got this far.
 
 The board at that instant T covers ``(T - P, T]``. Every cell that starts
 after ``T - P`` lies wholly inside it (no row is later than T), so the board
@@ -28,6 +29,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reqlens.functions.timecols import (MICROS_PER_SECOND, date_of_micros, floor_time, instant,
@@ -35,11 +37,13 @@ from reqlens.functions.timecols import (MICROS_PER_SECOND, date_of_micros, floor
 from reqlens.operators import dimensions, leaderboards
 from reqlens.operators.window import check_k, keyed, resolve_period
 from reqlens.sources.request_log import CANONICAL_COLUMNS, normalize_requests
-from reqlens.streaming.tables import latest_batch, path_exists, write_batch
+from reqlens.sources.parts import read_parts, write_part
 
 Report = Callable[[DataFrame, object], DataFrame]
 SUMS = ("n", "latency", "ok")
 COUNT = ("request_count",)
+# One row per finished micro-batch: its id and the latest event time up to it, in epoch micros.
+PROGRESS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_us", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ def users_board(registry: DataFrame, period, k: int) -> BoardSpec:
     p, k = resolve_period(period), check_k(k)
     return BoardSpec(("api_key",), SUMS, keyed,
                      lambda s: leaderboards.with_owners(leaderboards.keyed_board_from_sums(s, p.seconds, k),
-                                                        registry, k),
+                                                        registry),
                      ("api_key", "response_ms", "status_code", "weight"))
 
 
@@ -97,19 +101,23 @@ def _paths(store: str) -> dict:
     return {name: os.path.join(store, name) for name in ("rows", "cells", "progress", "report")}
 
 
-def _advance(session: SparkSession, rows: DataFrame, path: str, batch_id: int) -> int | None:
-    """Record and return the latest event time (epoch micros) seen up to this batch."""
-    newest = rows.agg(F.max(F.unix_micros("ts")).alias("max_us"))
-    if path_exists(session, path):
-        earlier = session.read.parquet(path).where(F.col("batch_id") < batch_id).select("max_us")
-        newest = newest.unionByName(earlier).agg(F.max("max_us").alias("max_us"))
-    value = newest.first()["max_us"]
-    write_batch(session.range(0, 1, 1, 1).select(F.lit(value).cast("long").alias("max_us")), path, batch_id)
-    return value
+def _latest_time(rows: DataFrame, progress: str, batch_id: int) -> int:
+    """The latest event time (epoch micros) up to this batch; 0 if no row has arrived yet."""
+    earlier = read_parts(rows.sparkSession, progress, PROGRESS).where(F.col("batch_id") < batch_id).select("max_us")
+    times = rows.select(F.unix_micros("ts").alias("max_us")).unionByName(earlier)
+    return times.agg(F.max("max_us")).first()[0] or 0
 
 
-def start_board(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoint: str, spec: BoardSpec,
-                period, trigger: dict | None = None) -> StreamingQuery:
+def _publish(report: DataFrame, paths: dict, batch_id: int, as_of: int) -> None:
+    """Store the report of a batch, which may be empty, and then mark the batch as finished."""
+    report.write.mode("overwrite").parquet(os.path.join(paths["report"], f"part={batch_id}"))
+    mark = report.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(batch_id).cast("long").alias("batch_id"), F.lit(as_of).cast("long").alias("max_us"))
+    write_part(mark, paths["progress"], batch_id)
+
+
+def start_board(raw_stream: DataFrame, store: str, checkpoint: str, spec: BoardSpec, period,
+                trigger: dict | None = None) -> StreamingQuery:
     """Keep ``spec``'s board current for the trailing ``period`` ending at the latest event time."""
     p = resolve_period(period)
     grain = p.grain_seconds * MICROS_PER_SECOND
@@ -121,26 +129,24 @@ def start_board(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoi
         every = normalize_requests(batch).select(*needed).persist()
         try:
             rows = spec.rows(every)
-            write_batch(rows, paths["rows"], batch_id, "event_date")
+            write_part(rows, paths["rows"], batch_id, "event_date")
             cells = spec.sums(rows.withColumn("cell_start", floor_time(F.col("ts"), p.grain_seconds)), "cell_start")
-            write_batch(cells.withColumn("cell_date", utc_date(F.col("cell_start"))), paths["cells"], batch_id,
-                        "cell_date")
-            as_of = _advance(session, every, paths["progress"], batch_id)
+            cells = cells.withColumn("cell_date", utc_date(F.col("cell_start")))
+            write_part(cells, paths["cells"], batch_id, "cell_date")
+            as_of = _latest_time(every, paths["progress"], batch_id)
         finally:
             every.unpersist()
-        if as_of is None:
-            return
         lo = as_of - p.seconds * MICROS_PER_SECOND
         first_cell = (lo // grain + 1) * grain
-        inside = (session.read.parquet(paths["cells"])
+        inside = (read_parts(session, paths["cells"], cells.schema)
                   .where((F.col("cell_date") >= F.lit(date_of_micros(first_cell)))
                          & (F.col("cell_start") >= instant(first_cell)))
                   .select(*spec.keys, *spec.measures))
-        edge_rows = (session.read.parquet(paths["rows"])
+        edge_rows = (read_parts(session, paths["rows"], rows.schema)
                      .where(F.col("event_date").between(F.lit(date_of_micros(lo)), F.lit(date_of_micros(first_cell))))
                      .where((F.col("ts") > instant(lo)) & (F.col("ts") < instant(first_cell))))
         merged = spec.merge(inside.unionByName(spec.sums(edge_rows)))
-        write_batch(spec.board(merged), paths["report"], batch_id)
+        _publish(spec.board(merged), paths, batch_id, as_of)
 
     writer = (raw_stream.writeStream
               .option("checkpointLocation", checkpoint)
@@ -148,23 +154,19 @@ def start_board(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoi
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_refreshing_report(spark: SparkSession, raw_stream: DataFrame, store: str, checkpoint: str,
-                            report: Report, trigger: dict | None = None) -> StreamingQuery:
+def start_refreshing_report(raw_stream: DataFrame, store: str, checkpoint: str, report: Report,
+                            trigger: dict | None = None) -> StreamingQuery:
     """Run ``report(log, as_of)`` over the row store after every micro-batch, as_of = latest ts."""
     paths = _paths(store)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         rows = normalize_requests(batch).select(*CANONICAL_COLUMNS).persist()
         try:
-            write_batch(rows, paths["rows"], batch_id, "event_date")
-            as_of = _advance(session, rows, paths["progress"], batch_id)
+            write_part(rows, paths["rows"], batch_id, "event_date")
+            as_of = _latest_time(rows, paths["progress"], batch_id)
         finally:
             rows.unpersist()
-        if as_of is None:
-            return
-        log = session.read.parquet(paths["rows"]).drop("batch_id")
-        write_batch(report(log, as_of), paths["report"], batch_id)
+        _publish(report(read_parts(batch.sparkSession, paths["rows"], rows.schema), as_of), paths, batch_id, as_of)
 
     writer = (raw_stream.writeStream
               .option("checkpointLocation", checkpoint)
@@ -173,5 +175,9 @@ def start_refreshing_report(spark: SparkSession, raw_stream: DataFrame, store: s
 
 
 def read_current_report(spark: SparkSession, store: str) -> DataFrame:
-    """The board or report written by the newest micro-batch."""
-    return latest_batch(spark.read.parquet(_paths(store)["report"]))
+    """The board or report of the last finished micro-batch; there must be one."""
+    paths = _paths(store)
+    last = read_parts(spark, paths["progress"], PROGRESS).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        raise ValueError(f"no micro-batch has finished in {store}")
+    return spark.read.parquet(os.path.join(paths["report"], f"part={last}"))

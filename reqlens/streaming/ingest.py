@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reqlens.functions.timecols import utc_date
-from reqlens.sources.request_log import CANONICAL_COLUMNS, invalid_request_rows, normalize_requests
-from reqlens.sources.upserts import write_batch
+from reqlens.sources.request_log import (CANONICAL_COLUMNS, ingest_request_log, invalid_request_rows,
+                                         normalize_requests)
 
 
 def start_ingest(raw_stream: DataFrame, log_path: str, checkpoint: str,
@@ -44,16 +44,14 @@ def start_ingest_with_quarantine(raw_stream: DataFrame, log_path: str, quarantin
     """Write the canonical rows and the quarantine report from one read of each micro-batch.
 
     A micro-batch is bounded by its trigger, so it is persisted and read once
-    for both writes. Both land under (event_date, batch_id); a batch replayed
+    for both writes. Both land under its id within each event_date; a batch replayed
     after a failure rewrites its own partitions, so nothing is duplicated.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(normalize_requests(batch).select(*CANONICAL_COLUMNS), log_path, batch_id, "event_date")
-            invalid = invalid_request_rows(batch).withColumn("event_date", utc_date(F.col("timestamp")))
-            write_batch(invalid, quarantine_path, batch_id, "event_date")
+            ingest_request_log(batch, log_path, quarantine_path, batch_id)
         finally:
             batch.unpersist()
 

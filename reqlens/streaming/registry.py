@@ -1,11 +1,10 @@
 """Apply registry edits continuously, with restart after a stop.
 
 Edits can arrive in any batch order, but they apply in (received_at, edit_id)
-order. So each micro-batch merges its valid edits into a per-id patch table
-that remembers, per field, the order key of the winning edit; merging is
-idempotent and order-free. A new registry snapshot (the starting registry
-with the merged patches) and the batch's rejected edits are written under the
-batch id, so a replayed batch rewrites the same output.
+order. Each micro-batch stores only the fields that it edits, with the order
+key of the winning edit, and its rejected edits. The current registry is the
+starting one with the latest edit of each field, so a repeated batch or one
+that arrives out of order changes nothing.
 """
 
 from __future__ import annotations
@@ -13,33 +12,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reqlens.operators.registry import apply_patches, edit_patches, merge_patches, rejected_key_edits
-from reqlens.streaming.tables import latest_batch, path_exists, write_batch
+from reqlens.sources import schemas
+from reqlens.sources.parts import read_parts, write_part
 
 
-def _paths(store: str) -> dict:
-    return {name: os.path.join(store, name) for name in ("patches", "registry", "rejected")}
-
-
-def start_key_edits(spark: SparkSession, edit_stream: DataFrame, base_registry: DataFrame, store: str,
-                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    paths = _paths(store)
-
+def start_key_edits(edit_stream: DataFrame, store: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch = batch.persist()
         try:
-            write_batch(rejected_key_edits(batch), paths["rejected"], batch_id)
-            patches = edit_patches(batch)
-            if path_exists(session, paths["patches"]):
-                earlier = session.read.parquet(paths["patches"]).where(F.col("batch_id") < batch_id)
-                patches = merge_patches(latest_batch(earlier), patches)
-            patches = patches.checkpoint()
-            write_batch(patches, paths["patches"], batch_id)
-            write_batch(apply_patches(base_registry, patches), paths["registry"], batch_id)
+            write_part(rejected_key_edits(batch), os.path.join(store, "rejected"), batch_id)
+            write_part(edit_patches(batch), os.path.join(store, "patches"), batch_id)
         finally:
             batch.unpersist()
 
@@ -49,9 +35,11 @@ def start_key_edits(spark: SparkSession, edit_stream: DataFrame, base_registry:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_registry_snapshot(spark: SparkSession, store: str) -> DataFrame:
-    return latest_batch(spark.read.parquet(_paths(store)["registry"]))
+def read_registry_snapshot(base_registry: DataFrame, store: str) -> DataFrame:
+    """``base_registry`` with all edits that have arrived."""
+    patches = read_parts(base_registry.sparkSession, os.path.join(store, "patches"), schemas.EDIT_PATCHES)
+    return apply_patches(base_registry, merge_patches(patches))
 
 
 def read_rejected(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(_paths(store)["rejected"]).drop("batch_id")
+    return read_parts(spark, os.path.join(store, "rejected"), schemas.REJECTED_EDITS)

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from reqlens.sources import schemas
 
+# Files in a micro-batch at most, so that one batch stays small however many files are waiting.
+FILES_PER_BATCH = 256
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -23,21 +26,19 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_file(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def stream_raw_requests(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_raw_requests(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The raw request log as a stream."""
     return stream_parquet(spark, path, schemas.RAW_REQUESTS, max_files_per_trigger)
 
 
-def stream_key_edits(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_key_edits(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Registry edit requests as a stream."""
     return stream_parquet(spark, path, schemas.KEY_EDITS, max_files_per_trigger)

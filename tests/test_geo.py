@@ -54,23 +54,13 @@ def test_labels_join_network_and_location(spark):
     assert profile.details == "Net • Town, R, Land"
 
 
-def test_current_locations_upsert_equals_all_at_once(spark):
-    rows = [answer("a", "success", 50, city="One"), answer("a", "fail", 20), answer("b", "success", 30),
-            answer("a", "success", 40, city="Two")]
-    all_at_once = geo.current_ip_locations(spark.createDataFrame(rows, schemas.IP_LOOKUPS))
-    first = geo.current_ip_locations(spark.createDataFrame(rows[:2], schemas.IP_LOOKUPS))
-    merged = geo.upsert_ip_locations(first, spark.createDataFrame(rows[2:], schemas.IP_LOOKUPS))
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, all_at_once.collect()))
-    assert {r.ip: r.status for r in merged.collect()} == {"a": "fail", "b": "success"}
-
-
-def test_location_table_upserts_in_batches(spark, scratch_dir):
+def test_location_table_takes_the_newest_answer_of_all_loads(spark, scratch_dir):
     rows = [answer("a", "success", 50, city="One"), answer("a", "fail", 20), answer("b", "success", 30),
             answer("a", "success", 40, city="Two"), answer("b", "success", 30)]
     path = scratch_dir + "/locations"
-    for i in range(0, len(rows), 2):
-        geo.upsert_ip_locations_table(spark.createDataFrame(rows[i:i + 2], schemas.IP_LOOKUPS), path)
-    geo.upsert_ip_locations_table(spark.createDataFrame(rows[:1], schemas.IP_LOOKUPS), path)
-    stored = spark.read.parquet(path)
+    for i in (0, 2, 4, 0):
+        geo.write_ip_locations(spark.createDataFrame(rows[i:i + 2], schemas.IP_LOOKUPS), path, str(i))
+    stored = geo.read_ip_locations(spark, path)
     expected = geo.current_ip_locations(spark.createDataFrame(rows, schemas.IP_LOOKUPS))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+    assert {r.ip: r.status for r in stored.collect()} == {"a": "fail", "b": "success"}

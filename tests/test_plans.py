@@ -45,10 +45,18 @@ def test_scan_reads_only_needed_columns(spark, tables):
     assert "ReadSchema: struct<timestamp:timestamp,blob6:string,_sample_interval:bigint>" in text
 
 
-def test_top_users_scans_the_log_once(spark, tables):
-    text = plan(jobs.top_users(spark, tables))
-    assert "request_log" not in text
-    assert "In(api_key," in text
+@pytest.mark.parametrize("name", ["top_users", "anonymous_labels"])
+def test_boards_are_lazy_and_scan_the_log_once(spark, tables, name):
+    spark.sparkContext.setJobGroup(name, name)
+    text = plan(getattr(jobs, name)(spark, tables), "simple")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+    assert text.count("FileScan parquet [timestamp") == 1
+
+
+@pytest.mark.parametrize("name", ["user_timeline", "user_top_agents", "user_recent_urls", "key_drilldown_report"])
+def test_key_reports_read_one_key_from_the_raw_log(spark, tables, name):
+    pushed = [line for line in plan(getattr(jobs, name)(spark, tables)).splitlines() if line.startswith("PushedFilters:")]
+    assert pushed and all(f"EqualTo(blob1,{jobs.DEFAULTS.api_key})" in p for p in pushed)
 
 
 def test_bucket_scope_pushes_an_index_prefix(spark, tables):

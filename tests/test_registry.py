@@ -131,3 +131,13 @@ def test_patch_table_highest_seq_wins_per_field(spark, keys):
     assert set(out) == {1, 2, 3, 7}
     reasons = {(r.id, r.seq): r.reason for r in registry.rejected_patches(patches).collect()}
     assert reasons == {(0, 2): "missing_id", (7, 4): "no_fields"}
+
+
+def test_the_last_of_repeated_members_counts(spark, keys):
+    # Made-up edit bodies that name a member twice.
+    bodies = [(1, '{"id": 1, "name": "First", "name": "Last"}'), (2, '{"id": 2, "id": 7, "max_per_second": 5}'),
+              (3, '{"id": 2, "name": "x", "name": null}'), (4, '{"id": 3, "name": "x", "name": "y"} z')]
+    edits = edits_frame(spark, bodies)
+    assert [(r.edit_id, r.reason) for r in registry.rejected_key_edits(edits).collect()] == [(4, "invalid_json")]
+    found = {r.id: (r.name, r.max_per_second) for r in registry.apply_key_edits(keys, edits).collect()}
+    assert found == {1: ("Last", 10), 2: (None, 20), 3: ("Old", None), 7: ("  New  ", 5)}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from reqlens.functions.timecols import utc_text
 from reqlens.operators import breakdowns, dimensions, geo, leaderboards, timelines
 from tests.fixtures import AS_OF, golden_log, golden_registry
 
@@ -111,13 +113,11 @@ def test_empty_boards_for_k_zero_and_empty_window(spark, log):
     assert rows(breakdowns.user_status_breakdown(log, "kZ", AS_OF, "hour")) == []
 
 
-def test_large_boards_take_the_checkpoint_and_shuffle_path(spark, log, monkeypatch):
-    from reqlens.sources import schemas
-
-    lookups = spark.createDataFrame([], schemas.IP_LOOKUPS)
-    expected_users = rows(leaderboards.top_users(log, golden_registry(spark), AS_OF, "hour", 10))
-    expected_labels = rows(geo.anonymous_labels(log, lookups, AS_OF, "hour", 10))
-    monkeypatch.setattr(leaderboards, "COLLECT_BOARD_ROWS", 1)
-    monkeypatch.setattr(leaderboards, "IN_LIST_KEYS", 0)
-    assert rows(leaderboards.top_users(log, golden_registry(spark), AS_OF, "hour", 10)) == expected_users
-    assert rows(geo.anonymous_labels(log, lookups, AS_OF, "hour", 10)) == expected_labels
+def test_times_are_written_in_utc_when_the_session_zone_changes_its_clocks(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.range(5, 7).select(utc_text(F.timestamp_seconds(F.lit(1762041600) + F.col("id") * 3600)))
+        assert [r[0] for r in times.collect()] == ["2025-11-02 05:00:00", "2025-11-02 06:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

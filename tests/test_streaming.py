@@ -14,12 +14,13 @@ import pytest
 
 from reqlens.functions.timecols import to_micros
 from reqlens.operators import dimensions, leaderboards, registry, rollup, timelines
-from reqlens.sources import request_log
+from reqlens.sources import request_log, schemas
 from reqlens.sources import tables as t
 from reqlens.streaming import aggregates, boards, ingest
 from reqlens.streaming import registry as stream_registry
 from reqlens.streaming.sources import stream_key_edits, stream_raw_requests
 from tests.conftest import data_dir
+from tests.fixtures import at, golden_registry, raw_frame
 from tests.oracle import spark_rows
 
 PARTS = 4
@@ -90,7 +91,7 @@ def test_stream_timeline_equals_batch_after_restart(spark, tables, scratch_dir,
     out, cp = os.path.join(scratch_dir, "timeline"), os.path.join(scratch_dir, "cp")
 
     def start():
-        return aggregates.start_timeline(spark, stream_raw_requests(spark, folder, 1), out, cp, "5 minutes", scope)
+        return aggregates.start_timeline(stream_raw_requests(spark, folder, 1), out, cp, "5 minutes", scope)
 
     run_twice(start, folder, later)
     rows = request_log.normalize_requests(t.read_raw_requests(spark, t.table_path(tables, "request_log")))
@@ -99,7 +100,7 @@ def test_stream_timeline_equals_batch_after_restart(spark, tables, scratch_dir,
     elif scope == "bucket":
         rows = rows.where("api_key = '' AND bucket IS NOT NULL")
     expected = timelines.timeline_of(rows, 300, *keys)
-    same(aggregates.read_timeline(spark, out, keys).select(*expected.columns), expected)
+    same(aggregates.read_timeline(spark, out, scope).select(*expected.columns), expected)
 
 
 def test_stream_rollup_equals_batch_and_replay_is_harmless(spark, dirty_tables, scratch_dir):
@@ -108,13 +109,13 @@ def test_stream_rollup_equals_batch_and_replay_is_harmless(spark, dirty_tables,
     out, cp = os.path.join(scratch_dir, "rollup"), os.path.join(scratch_dir, "cp")
 
     def start():
-        return aggregates.start_hourly_rollup(spark, stream_raw_requests(spark, folder, 1), out, cp)
+        return aggregates.start_hourly_rollup(stream_raw_requests(spark, folder, 1), out, cp)
 
     run_twice(start, folder, later)
     start().awaitTermination()
     expected = rollup.hourly_usage_rollup(
         request_log.normalize_requests(t.read_raw_requests(spark, t.table_path(tables, "request_log"))))
-    same(aggregates.read_rollup(spark, out), expected.select(*rollup.ROLLUP_COLUMNS))
+    same(rollup.read_rollup(spark, out), expected.select(*rollup.ROLLUP_COLUMNS))
 
 
 @pytest.mark.parametrize("period", ["hour", "day"])
@@ -134,7 +135,7 @@ def test_stream_boards_equal_batch_at_latest_event_time(spark, tables, scratch_d
         store, cp = os.path.join(scratch_dir, name, "store"), os.path.join(scratch_dir, name, "cp")
 
         def start():
-            return boards.start_board(spark, stream_raw_requests(spark, folder, 1), store, cp, spec, period)
+            return boards.start_board(stream_raw_requests(spark, folder, 1), store, cp, spec, period)
 
         run_twice(start, folder, later)
         same(boards.read_current_report(spark, store), expected)
@@ -150,7 +151,7 @@ def test_refreshing_any_report_equals_batch(spark, tables, scratch_dir):
         return timelines.usage_timeline(lg, as_of, "day")
 
     def start():
-        return boards.start_refreshing_report(spark, stream_raw_requests(spark, folder, 1), store, cp, report)
+        return boards.start_refreshing_report(stream_raw_requests(spark, folder, 1), store, cp, report)
 
     run_twice(start, folder, later)
     same(boards.read_current_report(spark, store), report(log, latest))
@@ -169,31 +170,16 @@ def test_stream_key_edits_order_is_by_arrival_time_not_batch(spark, tables, scra
     store, cp = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "cp")
 
     def start():
-        return stream_registry.start_key_edits(spark, stream_key_edits(spark, folder, 1), base, store, cp)
+        return stream_registry.start_key_edits(stream_key_edits(spark, folder, 1), store, cp)
 
     start().awaitTermination()
     pq.write_table(table.slice(0, half), os.path.join(folder, "part-00001.parquet"))
     start().awaitTermination()
-    same(stream_registry.read_registry_snapshot(spark, store).select(*base.columns),
+    same(stream_registry.read_registry_snapshot(base, store),
          registry.apply_key_edits(base, edits))
     same(stream_registry.read_rejected(spark, store), registry.rejected_key_edits(edits))
 
 
-def test_stream_key_timeline_with_watermark_keeps_rows_within_lateness(spark, tables, scratch_dir):
-    folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
-    out, cp = os.path.join(scratch_dir, "timeline"), os.path.join(scratch_dir, "cp")
-
-    def start():
-        return aggregates.start_timeline(spark, stream_raw_requests(spark, folder, 1), out, cp, "1 hour", "key",
-                                         lateness="7 hours")
-
-    run_twice(start, folder, later)
-    rows = request_log.normalize_requests(
-        t.read_raw_requests(spark, t.table_path(tables, "request_log"))).where("api_key <> ''")
-    expected = timelines.timeline_of(rows, 3600, "api_key", "status_code")
-    same(aggregates.read_timeline(spark, out, ["api_key", "status_code"]).select(*expected.columns), expected)
-
-
 def test_single_pass_ingest_with_quarantine_equals_batch(spark, dirty_tables, scratch_dir):
     tables = dirty_tables
     folder, later = split_table(t.table_path(tables, "request_log"), os.path.join(scratch_dir, "in"), PARTS, 2)
@@ -206,5 +192,45 @@ def test_single_pass_ingest_with_quarantine_equals_batch(spark, dirty_tables, sc
     start().awaitTermination()
     raw = t.read_raw_requests(spark, t.table_path(tables, "request_log"))
     same(t.read_requests(spark, out), request_log.normalize_requests(raw))
-    quarantined = spark.read.parquet(bad).drop("batch_id", "event_date")
+    quarantined = spark.read.parquet(bad).drop("part", "event_date")
     same(quarantined, request_log.invalid_request_rows(raw))
+
+
+def late_and_unrelated_files(spark, folder, kind):
+    """Made-up log files: first one without a row of ``kind``, an empty one, then one with and a last one without."""
+    keyed = ("k1", "k1_200") if kind == "key" else ("", "anon_5_200")
+    other = ("", "anon_5_200") if kind == "key" else ("k1", "k1_200")
+    files = [[("08:00:00", *other)], [], [("09:59:00", *keyed), ("04:30:00", *keyed)], [("15:00:00", *other)]]
+    for i, rows in enumerate(files):
+        frame = raw_frame(spark, [(t, key, index, "10.0.0.1", "/u", "", "", 5.0, 200.0, 3) for t, key, index in rows])
+        pq.write_table(frame.toArrow(), os.path.join(folder, f"part-{i}.parquet"))
+        os.utime(os.path.join(folder, f"part-{i}.parquet"), (i + 1, i + 1))
+    return request_log.normalize_requests(t.read_raw_requests(spark, folder))
+
+
+@pytest.mark.parametrize("kind", ["key", "bucket"])
+def test_streams_survive_batches_without_matching_rows(spark, scratch_dir, kind):
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    log = late_and_unrelated_files(spark, folder, kind)
+    out, store = os.path.join(scratch_dir, "timeline"), os.path.join(scratch_dir, "store")
+    aggregates.start_timeline(stream_raw_requests(spark, folder, 1), out, out + "-cp", "1 hour", kind).awaitTermination()
+    found = aggregates.read_timeline(spark, out, kind).orderBy("bucket_ts").collect()
+    assert [(r.bucket_ts.hour, r.request_count) for r in found] == [(4, 3), (9, 3)]
+    spec = boards.users_board(golden_registry(spark), "hour", 5) if kind == "key" else boards.anonymous_board("hour", 5)
+    boards.start_board(stream_raw_requests(spark, folder, 1), store, store + "-cp", spec, "hour").awaitTermination()
+    assert boards.read_current_report(spark, store).collect() == []
+    assert log.count() == 4
+
+
+def test_edit_stream_survives_a_batch_of_rejects(spark, scratch_dir):
+    folder, store = os.path.join(scratch_dir, "edits"), os.path.join(scratch_dir, "store")
+    os.makedirs(folder)
+    # Made-up edits: one that is no JSON, then a valid one.
+    for i, body in enumerate(["{", '{"id": 1, "name": "New"}']):
+        frame = spark.createDataFrame([(i, at("10:00:00"), body)], schemas.KEY_EDITS)
+        pq.write_table(frame.toArrow(), os.path.join(folder, f"part-{i}.parquet"))
+        stream_registry.start_key_edits(stream_key_edits(spark, folder, 1), store, store + "-cp").awaitTermination()
+        names = [r.name for r in stream_registry.read_registry_snapshot(golden_registry(spark), store).collect()]
+        assert names == [["", "New"][i]]
+    assert [r.reason for r in stream_registry.read_rejected(spark, store).collect()] == ["invalid_json"]

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reqlens import jobs
-from reqlens.operators import leaderboards, rollup
+from reqlens.operators import backfill, leaderboards, rollup
 from reqlens.sources import export, request_log
 from reqlens.sources import tables as t
 from tests.conftest import data_dir
 from tests.fixtures import AS_OF, golden_log, golden_registry, raw_frame
+from tests.oracle import spark_rows
 
 
 def test_ingest_rerun_replaces_partitions(spark, scratch_dir):
     raw = t.read_raw_requests(spark, t.table_path(os.path.join(data_dir(), "sf0.001"), "request_log"))
     out, bad = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "bad")
-    request_log.ingest_request_log(raw, out, bad)
-    request_log.ingest_request_log(raw, out, bad)
+    request_log.ingest_request_log(raw, out, bad, "june")
+    request_log.ingest_request_log(raw, out, bad, "june")
     written = t.read_requests(spark, out)
     assert written.count() == raw.count()
     assert spark.read.parquet(bad).count() == request_log.invalid_request_rows(raw).count()
@@ -70,15 +73,34 @@ def test_rollup_merge_of_disjoint_halves_equals_whole(spark):
     assert key(merged) == key(whole)
 
 
-def test_rollup_table_upsert_is_idempotent_and_merges(spark, scratch_dir):
-    log = jobs.requests(spark, os.path.join(data_dir(), "sf0.001"))
-    out = os.path.join(scratch_dir, "rollup")
-    whole = rollup.hourly_usage_rollup(log)
-    rollup.write_rollup(whole, out)
-    rollup.write_rollup(whole, out)
-    stored = spark.read.parquet(out).select(*rollup.ROLLUP_COLUMNS)
-    assert stored.count() == whole.count()
-    assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+@pytest.mark.parametrize("order", [(0, 1), (1, 0, 1), (0, 1, 0)])
+def test_loads_that_share_dates_equal_a_single_load(spark, scratch_dir, order):
+    raw = t.read_raw_requests(spark, t.table_path(os.path.join(data_dir(), "sf0.001"), "request_log"))
+    log, bad, sums = (os.path.join(scratch_dir, name) for name in ("log", "bad", "sums"))
+    for i in order:
+        load = raw.where(F.pmod(F.unix_micros("timestamp"), F.lit(2)) == i)
+        request_log.ingest_request_log(load, log, bad, f"load-{i}")
+        rollup.write_rollup(rollup.hourly_usage_rollup(request_log.normalize_requests(load)), sums, f"load-{i}")
+    whole = request_log.normalize_requests(raw)
+    assert Counter(spark_rows(t.read_requests(spark, log))[1]) == Counter(spark_rows(whole)[1])
+    assert spark.read.parquet(bad).count() == request_log.invalid_request_rows(raw).count()
+    assert Counter(spark_rows(rollup.read_rollup(spark, sums))[1]) == \
+        Counter(spark_rows(rollup.hourly_usage_rollup(whole))[1])
+
+
+def test_backfill_replaces_the_replayed_hours_only(spark, scratch_dir):
+    log = golden_log(spark)
+    every = backfill.backfill_top_users(log, "2024-01-02 10:00:00", "2024-01-02 14:00:00")
+    out = os.path.join(scratch_dir, "history")
+    quiet = backfill.backfill_top_users(log, "2024-01-02 02:00:00", "2024-01-02 03:00:00")
+    backfill.write_backfill(quiet, out)
+    assert backfill.read_backfill(spark, out).collect() == []
+    for start, end in (("12", "12"), ("13", "14"), ("13", "13")):
+        part = backfill.backfill_top_users(log, f"2024-01-02 {start}:00:00", f"2024-01-02 {end}:00:00")
+        backfill.write_backfill(part, out)
+    stored = sorted(map(tuple, backfill.read_backfill(spark, out).collect()))
+    assert stored == sorted(map(tuple, every.collect()))
+    assert [(r[0].hour, r[1], r[2], r[3]) for r in stored] == [(12, 1, "kA", 66), (12, 2, "kB", 16), (13, 1, "kA", 50)]
 
 
 def test_top_users_served_from_the_rollup_equals_the_direct_board(spark):
