@@ -51,13 +51,15 @@ def features(text: str | None) -> np.ndarray | None:
     return (counts / np.linalg.norm(counts)).astype(np.float32)
 
 
-def _linear_svm(x: np.ndarray, positive: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> np.ndarray:
+def _linear_svm(x: np.ndarray, positive: np.ndarray, negative: np.ndarray, rounds: int = 300,
+                penalty: float = 1e-4) -> np.ndarray:
     """Weights (the last is the bias) of a linear support vector machine, classes weighted evenly.
 
-    Minimises the squared hinge loss by accelerated gradient steps.
+    Minimises the squared hinge loss by accelerated gradient steps. Rows in neither class weigh nothing, which
+    spares a copy of the others.
     """
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
+    share = (positive * (0.5 / max(positive.sum(), 1)) + negative * (0.5 / max(negative.sum(), 1))).astype(np.float32)
     w = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for k in range(rounds):
         short = np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1])) * y * share
@@ -122,26 +124,29 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order_c
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang, x.tobytes()) for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            found = [(lang, x.astype(np.float16).tobytes()) for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                      if (x := features(text)) is not None]
             yield pa.RecordBatch.from_pydict({"lang": pa.array([f[0] for f in found], pa.string()),
                                               "x": pa.array([f[1] for f in found], pa.binary())})
 
-    rows = sorted(map(tuple, drawn.select("text", "lang").mapInArrow(vectors, "lang string, x binary").collect()))
-    if not rows:
+    rows = drawn.select("text", "lang").mapInArrow(vectors, "lang string, x binary").toArrow().sort_by(
+        [("lang", "ascending"), ("x", "ascending")])
+    if not rows.num_rows:
         return LanguageModel([], np.zeros((0, FEATURES + 1)))
-    langs = np.array([lang for lang, _ in rows])
-    x = np.frombuffer(b"".join(v for _, v in rows), np.float32).reshape(len(rows), FEATURES)
+    langs = np.array(rows.column("lang").to_pylist())
+    x = np.empty((len(langs), FEATURES), np.float32)
+    for i, vector in enumerate(rows.column("x")):
+        x[i] = np.frombuffer(vector.as_buffer(), np.float16)
+    del rows
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs.tolist())):
         families.setdefault(_family(lang), []).append(lang)
     model = LanguageModel(list(families.values()),
-                          np.array([_linear_svm(x, np.isin(langs, members)) for members in families.values()]))
+                          np.array([_linear_svm(x, own := np.isin(langs, members), ~own) for members in families.values()]))
     for members in families.values():
         for i, one in enumerate(members):
             for other in members[i + 1:]:
-                both = np.isin(langs, [one, other])
-                model.pair_weights[one, other] = _linear_svm(x[both], langs[both] == one)
+                model.pair_weights[one, other] = _linear_svm(x, langs == one, langs == other)
     return model
 
 
