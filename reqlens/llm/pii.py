@@ -9,12 +9,13 @@ from reqlens.llm.storage import saved
 
 #: In the order in which spans that start together are listed; ``term`` is found by co-occurrence.
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Pattern of each kind, and a simpler one without which it can't match. The possessive ``++`` only saves time: the
-#: character after such a run is never part of it.
+#: Pattern of each kind, and a simpler one without which it can't match. The possessive ``++`` changes no match, as
+#: the character after such a run is never part of it. It saves time, and a repeated group without it would recurse
+#: once per repetition, which long runs of numbers turn into a stack overflow.
 PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+", "@"),
+    "email": (r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++", "@"),
     "ip": (r"[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)", r"[0-9]\.[0-9]"),
-    "card": (r"[0-9]([\x20-]?[0-9])+", "[0-9]([ -]?[0-9]){11}"),
+    "card": (r"[0-9]([\x20-]?[0-9])++", "[0-9]([ -]?[0-9]){11}"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
 #: Characters on either side of personal data in which terms are examined.
