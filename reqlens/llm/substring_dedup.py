@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ from reqlens.llm.storage import saved
 MIN_BYTES = 100
 #: Bytes of an anchor; each window of MIN_BYTES is filed under the anchor in it that has the smallest hash.
 ANCHOR = 16
+#: Bits of the hash under which anchors are sent. Rare collisions only mean that more segments are compared.
+SENT_BITS = np.uint64((1 << 48) - 1)
 #: Windows in a segment at most, and bytes that are indexed together (more only if one anchor has more).
 SEGMENT_WINDOWS = 1024
 INDEX_BYTES = 1 << 20
@@ -42,7 +45,7 @@ def _anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     windows = _slide(grams, width, np.minimum)
     around = np.zeros(len(windows) + 2 * (width - 1), np.uint64)
     around[width - 1:width - 1 + len(windows)] = windows
-    return grams[_slide(around, width, np.maximum) == grams], windows
+    return grams[_slide(around, width, np.maximum) == grams] & SENT_BITS, windows & SENT_BITS
 
 
 def _segments(text: bytes, wanted: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -124,23 +127,37 @@ def repeated_classes(text: np.ndarray, length: int = MIN_BYTES) -> tuple[np.ndar
     return order, ended[:-1]
 
 
+def _repeats_itself(data: bytes, n: int) -> bool:
+    """Whether one of the ``n`` windows of a segment may occur in it twice.
+
+    The bytes that all windows share would then stand in the segment twice.
+    """
+    return n >= MIN_BYTES or data.find(data[n - 1:MIN_BYTES], n) >= 0
+
+
 def _repeats(segments: list[tuple]) -> Iterator[tuple]:
     """``doc_id, start, end`` of the passages in ``segments`` that also start earlier in one of them.
 
-    A segment is ``doc_id, first window, windows, bytes``. Equal segments are indexed once, at their first
-    place: each later one repeats it as a whole.
+    A segment is ``anchor, doc_id, first window, windows, bytes``. Equal segments are indexed once, at their
+    first place: each later one repeats it as a whole. Equal windows have one anchor, so an anchor's only
+    segment is left out of the index unless it repeats itself.
     """
     distinct: dict[bytes, tuple] = {}
-    for doc, at, n, data in sorted(segments, key=lambda s: s[:2]):
+    for key, doc, at, n, data in sorted(segments, key=lambda s: s[1:3]):
         if data in distinct and distinct[data][:2] != (doc, at):
             yield doc, at, at + n - 1 + MIN_BYTES
         else:
-            distinct.setdefault(data, (doc, at, n))
+            distinct.setdefault(data, (doc, at, n, key))
+    variants = Counter(place[3] for place in distinct.values())
+    distinct = {data: place for data, place in distinct.items()
+                if variants[place[3]] > 1 or _repeats_itself(data, place[2])}
+    if not distinct:
+        return
     text = np.frombuffer(SEPARATOR.join([*distinct, b""]), np.uint8)
     starts = np.cumsum([0, *(len(d) + 1 for d in distinct)])
     never = len(text)
     when = np.full(len(text), never)
-    for (_, _, n), start in zip(distinct.values(), starts.tolist()):
+    for (_, _, n, _), start in zip(distinct.values(), starts.tolist()):
         when[start:start + n] = np.arange(start, start + n)
     order, apart = repeated_classes(text)
     times = when[order]
@@ -151,7 +168,7 @@ def _repeats(segments: list[tuple]) -> Iterator[tuple]:
     places = list(distinct.values())
     for start, end in edges.tolist():
         i = int(np.searchsorted(starts, start, "right")) - 1
-        doc, at, _ = places[i]
+        doc, at = places[i][:2]
         yield doc, at + start - int(starts[i]), at + end - 1 - int(starts[i]) + MIN_BYTES
 
 
@@ -174,7 +191,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Windows of 100 bytes are filed under an anchor that their own bytes choose, so equal ones meet wherever
     they stand. Only windows whose anchor occurs more than once are sent on, in segments of neighbours, and
     each task indexes the segments of some anchors at a time (``repeated_classes``). Equal segments of one
-    partition are merged before they are sent, so a passage that many documents share is sent once by each.
+    partition are merged before they are sent, so a passage that many documents share is sent once by each; of
+    its further copies, only the places are sent, as one row for neighbouring segments.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast(
         "binary").alias("text"))
@@ -204,6 +222,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     if known[:2] != (doc, at):
                         later = max(known, (doc, at, n))
                         first[key, data] = min(known, (doc, at, n))
+                        if again and again[-1][2] == later[0] and again[-1][3] + again[-1][4] == later[1]:
+                            later = (later[0], again[-1][3], again.pop()[4] + later[2])
                         again.append((None, None, *later))
             yield _sent(again, batch.column(0).type)
         rows = [(key, data, *place) for (key, data), place in first.items()]
@@ -222,7 +242,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 if key != last and size >= INDEX_BYTES:
                     out += _repeats(waiting)
                     waiting, size = [], 0
-                waiting.append((doc, at, n, data))
+                waiting.append((key, doc, at, n, data))
                 size, last = size + len(data), key
             yield _found(out, of)
         if waiting:
