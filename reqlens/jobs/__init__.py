@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of Parquet tables.
 
 Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``request_log.parquet``, ``api_keys_archive.parquet``, ``key_edits.parquet``
-and ``ip_lookups.parquet``, runs one report with the parameters in
+``request_log.parquet``, ``web_request_log.parquet``, ``api_keys_archive.parquet``,
+``key_edits.parquet`` and ``ip_lookups.parquet``, runs one report with the parameters in
 ``DEFAULTS``, and returns a DataFrame. Reports read the raw log through the
 canonical projection, so time filters reach the Parquet scan.
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.operators import (backfill, boards, breakdowns, dimensions, geo, heavy_hitters,
-                               leaderboards, registry, rollup, timelines)
+                               leaderboards, registry, rollup, timelines, usage)
 from reqlens.plans import bundles
 from reqlens.sources import export, request_log, schemas
 from reqlens.sources import tables as t
@@ -81,6 +81,12 @@ def requests(spark: SparkSession, tables_dir: str, api_key: str | None = None) -
     return request_log.normalize_requests(raw).drop("event_date")
 
 
+def all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The API's and the web site's logs together, in canonical form."""
+    web = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_WEB_REQUESTS_TABLE))
+    return requests(spark, tables_dir).union(request_log.normalize_requests(web).drop("event_date"))
+
+
 def api_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.read_registry(spark, t.table_path(tables_dir, t.REGISTRY_TABLE))
 
@@ -118,6 +124,23 @@ def top_anonymous(spark, tables_dir):
     return leaderboards.top_anonymous(requests(spark, tables_dir), d.as_of, d.period, d.k)
 
 
+def key_limit_usage(spark, tables_dir):
+    return usage.key_limit_usage(all_requests(spark, tables_dir), api_keys(spark, tables_dir))
+
+
+def registry_traffic_audit(spark, tables_dir):
+    return usage.registry_traffic_audit(all_requests(spark, tables_dir), api_keys(spark, tables_dir))
+
+
+def traffic_by_country(spark, tables_dir):
+    return usage.traffic_by_country(requests(spark, tables_dir), lookups(spark, tables_dir))
+
+
+def referrer_domains(spark, tables_dir):
+    d = DEFAULTS
+    return usage.referrer_domains(all_requests(spark, tables_dir), d.as_of, d.period, d.k)
+
+
 def usage_timeline(spark, tables_dir):
     d = DEFAULTS
     return timelines.usage_timeline(requests(spark, tables_dir), d.as_of, d.period)

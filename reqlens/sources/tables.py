@@ -1,4 +1,4 @@
-"""Readers for the four input tables, each with its explicit schema."""
+"""Readers for the input tables, each with its explicit schema."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqlens.sources import schemas
 
 RAW_REQUESTS_TABLE = "request_log"
+RAW_WEB_REQUESTS_TABLE = "web_request_log"
 REGISTRY_TABLE = "api_keys_archive"
 KEY_EDITS_TABLE = "key_edits"
 IP_LOOKUPS_TABLE = "ip_lookups"
