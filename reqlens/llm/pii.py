@@ -20,8 +20,6 @@ PATTERNS = {
 }
 #: Characters on either side of personal data in which terms are examined.
 CONTEXT = 60
-#: Documents in which a value, and a term near it, must occur before their co-occurrence says anything.
-MIN_DOCUMENTS = 3
 #: Share of a value's information that a term must disclose to be removed with it.
 DISCLOSURE = 0.8
 
@@ -99,18 +97,20 @@ def revealing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
     """``value, term`` where the term tells most of what there is to know about which value a text holds.
 
     Both are counted by document: a value v in n(v) of N documents, a term t in n(t), and t near v in n(t, v).
-    Knowing that a document holds v is worth log(N / n(v)) bits, and t gives away their pointwise mutual
-    information, log(N n(t, v) / (n(t) n(v))). Terms that give away ``DISCLOSURE`` of the bits or more count.
+    Knowing that a document holds v is worth log(N / n(v)) bits. A text with t holds v with the probability
+    (n(t, v) + n(v) / N) / (n(t) + 1), as if one more document with t were known that holds v as often as any
+    other does. So a single document counts as evidence, but as less than several. Terms that give away
+    ``DISCLOSURE`` of the bits or more count.
     """
     total = docs.agg(F.count("*").alias("total"))
     once = nearby.select("doc", "value", "term").distinct()
-    both = once.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_DOCUMENTS)
+    both = once.groupBy("value", "term").agg(F.count("*").alias("both"))
     values = nearby.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))
     terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     counted = both.join(values, "value").join(terms, "term").withColumn("total", F.lit(total.first()[0]))
     hidden = F.log(F.col("total") / F.col("n_value"))
-    left = F.log(F.greatest(F.lit(1.0), F.col("n_term") / F.col("both")))
+    left = F.log((F.col("n_term") + 1) / (F.col("both") + F.col("n_value") / F.col("total")))
     return counted.where((hidden > 0) & (left <= (1 - DISCLOSURE) * hidden)).select("value", "term")
 
 
@@ -119,8 +119,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns one row per row of ``docs``: ``doc_id``, ``text`` and ``spans``, an array of ``start, rank, end,
     kind, value`` sorted by start and then by kind. Positions are code points, ends exclusive. A term is
-    marked where it stands near a value that it reveals (see ``revealing_terms``), which takes values that
-    several documents share. Null texts count as empty. Rows that repeat an id share the terms found in any of
+    marked where it stands near a value that it reveals (see ``revealing_terms``), however rare the value. Null texts count as empty. Rows that repeat an id share the terms found in any of
     them; a null id gets no terms. An empty table gives an empty result; further columns are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))

@@ -48,5 +48,14 @@ def test_terms_that_reveal_a_value_go_with_it(spark):
     assert all("[" not in r.text for r in clean if r.doc_id is not None and r.doc_id >= 10)
 
 
+def test_terms_near_rare_values_are_found(spark):
+    rows = [(1, "Write to Zebediah at zeb@example.org today"), (2, "Write to Philippa at pip@example.org today"),
+            (3, "Philippa reads pip@example.org today")]
+    rows += [(i, "Write to somebody who reads this today") for i in range(10, 500)]
+    found = pii.find_personal_data(documents(spark, rows)).collect()
+    terms = {r.doc_id: [s.value for s in r.spans if s.kind == "term"] for r in found if r.spans}
+    assert terms == {1: ["zebediah"], 2: ["philippa"], 3: ["philippa"]}
+
+
 def test_empty_table(spark):
     assert pii.find_personal_data(documents(spark, [])).collect() == []
