@@ -18,8 +18,10 @@ PATTERNS = {
     "card": (r"[0-9]([\x20-]?[0-9])++", "[0-9]([ -]?[0-9]){11}"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
-#: Characters on either side of personal data in which terms are examined.
-CONTEXT = 60
+#: A word that may reveal a value.
+WORD = r"[\p{L}\p{M}]{3,}"
+#: Characters of a text that are searched for words together; a piece goes on to the end of its last word.
+PIECE = r"(?s).{1,1000}[\p{L}\p{M}]*+"
 #: Share of a value's information that a term must disclose to be removed with it.
 DISCLOSURE = 0.8
 
@@ -74,66 +76,88 @@ def _spans_of_kind(text: Column, kind: str) -> Column:
     return F.when(text.rlike(needs), spans).otherwise(none)
 
 
-def _nearby_terms(text: Column, span: Column) -> Column:
-    """Lower-cased words within ``CONTEXT`` characters of a span, with their places; cut words are left out."""
-    before_at = F.greatest(F.lit(0), span["start"] - CONTEXT)
-    before = F.substring(text, before_at + 1, span["start"] - before_at)
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
-    cut_before = F.when(before_at > 0, F.length(F.regexp_extract(before, r"^[\p{L}\p{M}]*", 0))).otherwise(0)
-    cut_after = F.length(after) - F.when(F.length(after) == CONTEXT,
-                                         F.length(F.regexp_extract(after, r"[\p{L}\p{M}]*$", 0))).otherwise(0)
-    word = r"[\p{L}\p{M}]{3,}"
-    sides = [F.filter(_matches(before, word), lambda m: m["start"] >= cut_before),
-             F.filter(_matches(after, word), lambda m: m["end"] <= cut_after)]
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), F.lower))
 
-    def placed(side: Column, at: Column) -> Column:
-        return F.transform(side, lambda m: F.struct(F.lower(m["value"]).alias("term"),
-                                                    (at + m["start"]).alias("start"), (at + m["end"]).alias("end")))
 
-    return F.concat(placed(sides[0], before_at), placed(sides[1], span["end"]))
+def _places(text: Column, spans: Column, terms: Column) -> Column:
+    """A span for each occurrence of one of the ``terms`` in a text, except inside the ``spans`` given."""
+    kind = "array<struct<at:int,piece:string>>"
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("pieces"))
+    pieces = F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), 0), start, lambda state, piece: F.struct(
+        (state["at"] + F.length(piece)).alias("at"),
+        F.concat(state["pieces"], F.array(F.struct(state["at"].alias("at"), piece.alias("piece")))).cast(kind).alias("pieces")),
+        lambda state: state["pieces"])
+    searched = F.transform(pieces, lambda p: F.struct(
+        p["at"].alias("at"), F.array_intersect(_words(p["piece"]), terms).alias("terms"), p["piece"].alias("piece"),
+        F.filter(spans, lambda s: (s["end"] > p["at"]) & (s["start"] < p["at"] + F.length(p["piece"]))).alias("spans")))
 
+    def marked(p: Column) -> Column:
+        words = F.filter(_matches(p["piece"], WORD), lambda m: F.array_contains(p["terms"], F.lower(m["value"])))
+        placed = F.transform(words, lambda m: F.struct(
+            (p["at"] + m["start"]).alias("start"), F.lit(KINDS.index("term")).alias("rank"),
+            (p["at"] + m["end"]).alias("end"), F.lit("term").alias("kind"), F.lower(m["value"]).alias("value")))
+        return F.filter(placed, lambda m: ~F.exists(
+            p["spans"], lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
 
-def revealing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
-    """``value, term`` where the term tells most of what there is to know about which value a text holds.
+    return F.flatten(F.transform(F.filter(searched, lambda p: F.size(p["terms"]) > 0), marked))
 
-    Both are counted by document: a value v in n(v) of N documents, a term t in n(t), and t near v in n(t, v).
+
+def _reveals(both: Column, total: int) -> Column:
+    """Whether a term in ``n_term`` documents, ``both`` of them with a value in ``n_value``, reveals the value."""
+    hidden = F.log(total / F.col("n_value"))
+    left = F.log((F.col("n_term") + 1) / (both + F.col("n_value") / total))
+    return (hidden > 0) & (left <= (1 - DISCLOSURE) * hidden)
+
+
+def revealing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
+    """``doc, terms``: the words of a text that tell most of what there is to know about a value it holds.
+
+    ``texts`` are all texts; ``holding`` has ``doc``, ``values`` and ``words`` of those with values. Both are
+    counted by whole document: a value v in n(v) of N documents, a term t in n(t), and both in n(t, v).
     Knowing that a document holds v is worth log(N / n(v)) bits. A text with t holds v with the probability
     (n(t, v) + n(v) / N) / (n(t) + 1), as if one more document with t were known that holds v as often as any
     other does. So a single document counts as evidence, but as less than several. Terms that give away
     ``DISCLOSURE`` of the bits or more count.
+
+    Values that stand in the same documents have the same terms, so they are counted as one, known by their
+    number of documents and two checksums of the ids. Terms too frequent or too rare to reveal a value even if
+    they always stood with it are left out before pairs are counted.
     """
-    total = docs.agg(F.count("*").alias("total"))
-    once = nearby.select("doc", "value", "term").distinct()
-    both = once.groupBy("value", "term").agg(F.count("*").alias("both"))
-    values = nearby.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    counted = both.join(values, "value").join(terms, "term").withColumn("total", F.lit(total.first()[0]))
-    hidden = F.log(F.col("total") / F.col("n_value"))
-    left = F.log((F.col("n_term") + 1) / (F.col("both") + F.col("n_value") / F.col("total")))
-    return counted.where((hidden > 0) & (left <= (1 - DISCLOSURE) * hidden)).select("value", "term")
+    total = texts.count()
+    held = holding.select("doc", F.explode("values").alias("value")).distinct()
+    values = held.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("doc")).alias("x"),
+                                       F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
+    groups = held.join(values, "value").select("doc", "n_value", "x", "y").distinct()
+    counts = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    words = holding.select("doc", F.explode("words").alias("term")).distinct().join(counts, "term")
+    pairs = saved(words.join(groups, "doc").where(_reveals(F.least("n_value", "n_term"), total)), "terms-with-values")
+    pair = ["term", "n_term", "n_value", "x", "y"]
+    revealing = pairs.groupBy(*pair).agg(F.count("*").alias("both")).where(_reveals(F.col("both"), total))
+    return pairs.join(revealing, pair).groupBy("doc").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Spans of personal data in every whole text, and of terms nearby that reveal it.
+    """Spans of personal data in every whole text, and of terms that reveal it.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text`` and ``spans``, an array of ``start, rank, end,
     kind, value`` sorted by start and then by kind. Positions are code points, ends exclusive. A term is
-    marked where it stands near a value that it reveals (see ``revealing_terms``), however rare the value. Null texts count as empty. Rows that repeat an id share the terms found in any of
+    marked wherever it stands in a text that holds a value it reveals (see ``revealing_terms``), however rare the
+    value; words inside other spans are not marked again. Null texts count as empty. Rows that repeat an id share the terms found in any of
     them; a null id gets no terms. An empty table gives an empty result; further columns are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     marked = texts.withColumn("spans", base_spans(F.col("text")))
-    near = marked.where(F.size("spans") > 0).select(F.col("doc_id").alias("doc"), "text", F.explode("spans").alias("s"))
-    near = near.select("doc", F.col("s.value").alias("value"), F.explode(_nearby_terms(F.col("text"), F.col("s"))).alias("t"))
-    near = saved(near.select("doc", "value", "t.*"), "nearby-terms")
-    terms = near.join(revealing_terms(texts, near), ["value", "term"]).groupBy("doc").agg(F.collect_set(F.struct(
-        "start", F.lit(KINDS.index("term")).alias("rank"), "end", F.lit("term").alias("kind"),
-        F.col("term").alias("value"))).alias("terms"))
+    holding = saved(marked.where((F.size("spans") > 0) & F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias("doc"), F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"),
+        _words(F.col("text")).alias("words")), "texts-with-values")
+    terms = revealing_terms(texts, holding)
+    places = _places(F.col("text"), F.col("spans"), F.col("terms"))
     return marked.join(terms, marked.doc_id == terms.doc, "left").select(
         "doc_id", "text", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
-            F.array_sort(F.concat("spans", "terms"))).alias("spans"))
+            F.array_sort(F.concat("spans", places))).alias("spans"))
 
 
 def sanitised(found: DataFrame) -> DataFrame:

@@ -57,5 +57,16 @@ def test_terms_near_rare_values_are_found(spark):
     assert terms == {1: ["zebediah"], 2: ["philippa"], 3: ["philippa"]}
 
 
+def test_terms_are_marked_in_the_whole_text(spark):
+    filler = "and this goes on " * 200
+    text = f"Zebediah {filler}zeb@example.org {filler}ZEBEDIAH, {filler}Zebediah"
+    rows = [(1, text), *((i, f"{filler}somebody at example or org") for i in range(10, 500))]
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(documents(spark, rows)).collect()}
+    assert [(s.start, s.end) for s in found[1] if s.value == "zebediah"] == [
+        m.span() for m in re.finditer("zebediah", text.lower())]
+    assert [s.kind for s in found[1]] == ["term", "email", "term", "term"]
+    assert not any(found[i] for i in range(10, 500))
+
+
 def test_empty_table(spark):
     assert pii.find_personal_data(documents(spark, [])).collect() == []
