@@ -34,11 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics get tempered shares of the tokens."""
+    """Thin out sources, languages and topics with more tokens than their tempered shares; keep all others whole.
+
+    Each chosen document stands in the result once. ``jobs.training_mix`` tells how often to repeat scarce ones.
+    """
     described = docs.withColumns({"_topic": mixing.text_form(F.col("text")),
                                   "_tokens": mixing.token_count(F.col("text"))})
     mixed = mixing.mix(described, ["source", "lang", "_topic"], tokens_col="_tokens", sampled_name="_sampled",
-                       probability_name="_probability")
+                       probability_name="_probability", copies_name="_copies", budget=jobs.MIX_BUDGET)
     return mixed.where("_sampled").select(docs.columns)
 
 

@@ -23,6 +23,8 @@ URL_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+#: Tokens of the training mix for each token of the documents it is made from.
+MIX_BUDGET = 1.0
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,11 +101,11 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The probability of each document in a mix with tempered shares of source, language and topic."""
+    """How often each document stands in a mix with tempered shares of source, language and topic."""
     docs = _table(spark, tables_dir, "documents").select(
         "doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("topic"),
         mixing.token_count(F.col("text")).alias("n_tokens"))
-    return mixing.mix(docs, ["source", "lang", "topic"])
+    return mixing.mix(docs, ["source", "lang", "topic"], budget=MIX_BUDGET)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,27 +64,37 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 def mix(docs: DataFrame, margins: Sequence[str], exponent: float = 0.8, targets: dict[str, DataFrame] | None = None,
         id_col: str = "doc_id", tokens_col: str = "n_tokens", seed: int = 42, probability_name: str = "probability",
-        sampled_name: str = "sampled") -> DataFrame:
+        sampled_name: str = "sampled", copies_name: str = "copies", budget: float | None = None) -> DataFrame:
     """Choose documents so that each of the ``margins`` has its target shares of the tokens.
 
     ``targets`` gives ``value, share`` for a margin; the others get their present shares tempered by
-    ``exponent``. Within a combination of the margins all documents have the same probability, which is as
-    high as the targets allow: 1 where a combination is scarcest. The choice follows a hash of id and
-    ``seed``, so it can be repeated.
+    ``exponent``. Within a combination of the margins all documents have the same probability. The choice
+    follows a hash of id and ``seed``, so it can be repeated.
 
-    Returns ``docs`` with ``probability`` and ``sampled``; the inverse probability weights a sampled document.
+    ``budget`` is the size of the mix in tokens for each token of ``docs``. Combinations with fewer tokens than
+    their share of it are kept whole and repeated, so a scarce one takes nothing from the others. Without a
+    budget nothing is repeated, and the mix is as large as the scarcest combination allows.
+
+    Returns ``docs`` with ``probability``, ``sampled`` and ``copies``, how often the document stands in the mix;
+    the targets are met by the tokens times the copies. The inverse probability weights a sampled document.
     Null is a value like any other. Documents without tokens weigh nothing and share the probability of their
     combination, or get 0 if it has no tokens at all. Rows that repeat an id are chosen together. An empty
     table gives an empty result, and columns that already have the new names are replaced.
     """
-    docs = docs.drop(probability_name, sampled_name)
+    docs = docs.drop(probability_name, sampled_name, copies_name)
     cells = saved(docs.groupBy(*margins).agg(F.sum(tokens_col).alias("tokens")), "cells")
     goals = {m: (targets or {}).get(m) or tempered_shares(cells, m, exponent) for m in margins}
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
     fitted = rake(cells, goals).withColumn("ratio", ratio)
-    chances = saved(fitted.select(*[F.col(m).alias(f"_margin_{m}") for m in margins], (F.col("ratio") / F.greatest(
-        F.max("ratio").over(Window.partitionBy()), F.lit(1e-300))).alias(probability_name)), "probabilities")
-    same = [docs[m].eqNullSafe(chances[f"_margin_{m}"]) for m in margins]
+    scale = F.lit(budget) if budget is not None else 1 / F.greatest(
+        F.max("ratio").over(Window.partitionBy()), F.lit(1e-300))
+    expected = saved(fitted.select(*[F.col(m).alias(f"_margin_{m}") for m in margins],
+                                   (F.col("ratio") * scale).alias("_expected")), "expected-copies")
+    same = [docs[m].eqNullSafe(expected[f"_margin_{m}"]) for m in margins]
     unit = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return (docs.join(chances, same, "left").drop(*[f"_margin_{m}" for m in margins])
-            .withColumn(sampled_name, unit < F.col(probability_name)))
+    whole = F.floor("_expected")
+    return (docs.join(expected, same, "left").drop(*[f"_margin_{m}" for m in margins])
+            .withColumns({probability_name: F.least("_expected", F.lit(1.0)),
+                          sampled_name: unit < F.col("_expected"),
+                          copies_name: whole + (unit < F.col("_expected") - whole).cast("long")})
+            .drop("_expected"))

@@ -28,6 +28,18 @@ def test_target_shares_are_met(spark):
     assert drawn["web"] / drawn.sum() == pytest.approx(0.5, abs=0.03)
 
 
+def test_a_scarce_combination_takes_nothing_from_the_others(spark):
+    rows = [(i, f"s{i % 3}", "en", 50 + i % 7) for i in range(6000)]
+    rare = [(9000, "rare", "xx", 10)]
+    before, after = (mixing.mix(frame(spark, r), ["source", "lang"], budget=1.0).toPandas() for r in (rows, rows + rare))
+    kept = [(m.n_tokens * m.sampled).sum() / m.n_tokens.sum() for m in (before, after)]
+    assert kept[0] > 0.98 and kept[1] > 0.95
+    mix = (after.n_tokens * after.copies).groupby(after.source).sum()
+    goal = after.groupby("source").n_tokens.sum() ** 0.8
+    assert (mix / mix.sum())["s0"] == pytest.approx((goal / goal.sum())["s0"], abs=0.02)
+    assert after.copies[after.source == "rare"].item() > 1 and after.probability.max() == 1
+
+
 def test_repeated_rows_and_documents_without_tokens(spark):
     rows = [(1, "a", "en", 5), (1, "a", "en", 5), (2, "b", None, 0), (3, None, "en", None), (4, "a", "en", 0)]
     docs = frame(spark, rows)
