@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from reqlens.llm import embedding_dedup
 from reqlens.llm.embedding_dedup import near_duplicates
@@ -30,6 +31,22 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
         i: (int(near[i].sum()), group[i], i == group[i]) for i in group}
 
 
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_pairs_in_a_dense_topic_are_found(spark, size):
+    rng = np.random.default_rng(size)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    topic = unit(np.sqrt(0.7) * unit(rng.standard_normal(64)) + np.sqrt(0.3) * unit(rng.standard_normal((size // 6, 64))))
+    pairs = unit(topic + 0.31 * unit(rng.standard_normal(topic.shape)))
+    x = np.vstack([topic, pairs, unit(rng.standard_normal((size - 2 * len(topic), 64))), np.repeat(topic[:1], 50, axis=0)])
+    near = (x @ x.T >= 0.95) & ~np.eye(len(x), dtype=bool)
+    found = near_duplicates(frame(spark, [(i, v.tolist()) for i, v in enumerate(x)]), passes=4, window=4).collect()
+    right = sum(r.n_links == near[r.vec_id].sum() for r in found if near[r.vec_id].any())
+    assert right >= 0.99 * near.any(axis=1).sum()
+
+
 def test_vectors_without_direction_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (6, []), (7, [1.0, 1.0]),
