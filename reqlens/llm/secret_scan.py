@@ -6,6 +6,8 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,8 +23,14 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]*)\.([A-Za-z0-9_-]*)")
-#: Base64 or hex text of 24 characters or more, which may be folded into lines.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*(?:\r?\n[A-Za-z0-9+/_-]+(?==))?={0,2}")
+#: A line break between parts of an encoded text, which may be indented or written out as in JSON.
+_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+#: Base64 or hex text of 24 characters or more, which may be folded into lines. An n or r that belongs to a
+#: written-out break before it is not part of it.
+_ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_=-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/_-]{24,}"
+                      rf"(?:{_BREAK.pattern}[A-Za-z0-9+/_-]+)*={{0,2}}")
+#: Beginnings of the identifiers of password-based encryption.
+_ENCRYPTION = (bytes.fromhex("06092a864886f70d0105"), bytes.fromhex("060a2a864886f70d010c01"))
 
 
 def _unbase64(text: str) -> bytes:
@@ -59,7 +67,8 @@ def is_private_key(data: bytes) -> bool:
     """Whether bytes are a private key: OpenSSH's own format, or a DER sequence of version and key.
 
     In DER, the outer length must fit all bytes, the first element must be a small version number, and the
-    others must fill the sequence exactly, with an integer, sequence or byte string after the version.
+    others must fill the sequence exactly, with an integer, sequence or byte string after the version. An
+    encrypted key has the method of encryption, which must be one by password, and a byte string.
     """
     if data.startswith(b"openssh-key-v1\0"):
         size = int.from_bytes(data[15:19])
@@ -74,9 +83,45 @@ def is_private_key(data: bytes) -> bool:
             return False
         parts.append((part[0], data[part[1]:part[2]]))
         at = part[2]
+    if len(parts) == 2:
+        return parts[0][0] == 0x30 and parts[0][1].startswith(_ENCRYPTION) and parts[1][0] == 0x04
     return len(parts) >= 3 and parts[0] in ((2, b"\0"), (2, b"\1")) and parts[1][0] in (0x02, 0x04, 0x30)
 
 
+def _unhex(text: str) -> bytes:
+    return bytes.fromhex(text) if len(text) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", text) else b""
+
+
+def _key_places(encoded: str) -> Iterator[tuple[int, int]]:
+    """``start, end`` of the private keys in an encoded text; each starts a line.
+
+    Lines before and after a key may look encoded too. A DER key tells its length, so it is tried up to the line
+    that reaches it; OpenSSH's form up to the first line of another length than its first, with and without it.
+    """
+    breaks = list(_BREAK.finditer(encoded))
+    starts, ends = [0, *(b.end() for b in breaks)], [*(b.start() for b in breaks), len(encoded)]
+    lines = [encoded[i:j] for i, j in zip(starts, ends)]
+    done = 0
+    for first, line in enumerate(lines):
+        if first < done or len(line) < 24 or not line.startswith(("M", "b3Bl", "30", "6f70", "6F70")):
+            continue
+        decode, bits = (_unhex, 4) if line[0] in "36" else (_unbase64, 6)
+        head = decode(line[:24])
+        if head[:1] == b"\x30":
+            n = head[1] & 0x7F if head[1] & 0x80 else 0
+            size = 2 + n + (int.from_bytes(head[2:2 + n]) if n else head[1])
+            totals = accumulate(len(lines[i]) for i in range(first, len(lines)))
+            tried = [next((at for at, total in enumerate(totals, first + 1) if total * bits >= size * 8), first)]
+        else:
+            other = next((i for i in range(first, len(lines)) if len(lines[i]) != len(line)), len(lines) - 1)
+            tried = [other + 1, other]
+        for end in tried:
+            if end > first and is_private_key(decode("".join(lines[first:end]))):
+                yield starts[first], ends[end - 1]
+                done = end
+                break
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each secret in a text, in code points, by start and then in the order of KINDS.
 
@@ -92,10 +137,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[1])]
     for m in _ENCODED.finditer(text):
-        bare = "".join(m[0].split())
-        decoded = bytes.fromhex(bare) if len(bare) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", bare) else b""
-        if is_private_key(decoded) or is_private_key(_unbase64(bare)):
-            found.append(("key", *m.span()))
+        found += [("key", m.start() + start, m.start() + end) for start, end in _key_places(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
