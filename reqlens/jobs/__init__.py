@@ -23,8 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlens.operators import (backfill, boards, breakdowns, dimensions, geo, heavy_hitters,
-                               leaderboards, registry, rollup, timelines, usage)
+from reqlens.operators import (backfill, boards, breakdowns, dimensions, endpoints, geo, heavy_hitters, leaderboards,
+                               log_store, registry, registry_history as key_history, rollup, timelines, usage)
 from reqlens.plans import bundles
 from reqlens.sources import export, request_log, schemas
 from reqlens.sources import tables as t
@@ -141,6 +141,10 @@ def referrer_domains(spark, tables_dir):
     return usage.referrer_domains(all_requests(spark, tables_dir), d.as_of, d.period, d.k)
 
 
+def endpoint_health(spark, tables_dir):
+    return endpoints.endpoint_health(requests(spark, tables_dir))
+
+
 def usage_timeline(spark, tables_dir):
     d = DEFAULTS
     return timelines.usage_timeline(requests(spark, tables_dir), d.as_of, d.period)
@@ -323,6 +327,10 @@ def ips_needing_lookup(spark, tables_dir):
     return geo.ips_needing_lookup(requests(spark, tables_dir), lookups(spark, tables_dir), d.as_of, d.period)
 
 
+def locate_requests(spark, tables_dir):
+    return geo.locate_requests(requests(spark, tables_dir), lookups(spark, tables_dir))
+
+
 def current_ip_locations(spark, tables_dir):
     """Upsert every lookup answer into a current-location table; return the table read back."""
     out = os.path.join(work_dir(spark, "current_ip_locations"), "ip_locations")
@@ -359,6 +367,17 @@ def apply_key_edits(spark, tables_dir):
     return spark.read.schema(schemas.REGISTRY).parquet(snapshot)
 
 
+def registry_history(spark, tables_dir):
+    """Write the registry's versions and the rejected edits; return the versions with the traffic of both logs."""
+    out = work_dir(spark, "registry_history")
+    e = edits(spark, tables_dir)
+    registry.rejected_key_edits(e).write.parquet(os.path.join(out, "rejected"))
+    versions = key_history.registry_versions(api_keys(spark, tables_dir), e)
+    table = os.path.join(out, "versions")
+    versions.write.parquet(table)
+    return key_history.registry_history(spark.read.schema(versions.schema).parquet(table), all_requests(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- writing jobs
 
 def ingest_request_log(spark, tables_dir):
@@ -370,6 +389,33 @@ def ingest_request_log(spark, tables_dir):
     return t.read_requests(spark, log_path)
 
 
+def _load_all(spark, tables_dir, store, n):
+    """Load the log in ``n`` deliveries, the first one twice."""
+    raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
+    parts = request_log.deliveries(raw, n)
+    for i in [*range(n), 0]:
+        log_store.load_requests(parts[i], store, f"delivery-{i}")
+
+
+def incremental_log_load(spark, tables_dir):
+    """Load the log in three deliveries and return each date's totals in the log, the rollup and the quarantine."""
+    store = work_dir(spark, "incremental_log_load")
+    _load_all(spark, tables_dir, store, 3)
+    return log_store.daily_totals(spark, store)
+
+
+def compact_request_log(spark, tables_dir):
+    """Load the log in ten deliveries, merge their parts, and return each date's totals and parts before and after."""
+    store = work_dir(spark, "compact_request_log")
+    _load_all(spark, tables_dir, store, 10)
+    before = log_store.parts_per_date(spark, store).withColumnRenamed("parts", "parts_before")
+    log_store.compact(spark, store)
+    _load_all(spark, tables_dir, store, 10)
+    after = log_store.parts_per_date(spark, store).withColumnRenamed("parts", "parts_after")
+    totals = log_store.daily_totals(spark, store).select("event_date", "row_count", "request_count")
+    return totals.join(before, "event_date", "left").join(after, "event_date", "left")
+
+
 def invalid_request_rows(spark, tables_dir):
     raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
     return request_log.invalid_request_rows(raw)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reqlens.functions.labels import joined_present, network_details
 from reqlens.functions.timecols import MICROS_PER_SECOND, instant, to_micros
 from reqlens.operators.dimensions import bucket_top_ip
+from reqlens.operators.history import latest_before
 from reqlens.operators.leaderboards import anonymous_board
 from reqlens.operators.window import anonymous, check_bucket, check_k, sorted_small, trailing_window
 from reqlens.sources import schemas
@@ -162,3 +163,19 @@ def bucket_profile(log: DataFrame, lookups: DataFrame, bucket: str, as_of, perio
                .otherwise(network_details(_organisation(), location, "Anonymous User Group")))
     return row.select("bucket", F.coalesce(F.col("ip"), F.col("bucket")).alias("display_name"),
                       details.alias("details"))
+
+
+def locate_requests(log: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Every request with the location its address had then: the last successful answer fetched before it.
+
+    Answers never expire here, failed ones are passed over, and later ones don't change earlier requests. Of answers
+    fetched at one moment, the first by country, region and city holds.
+    """
+    places = ("country_code", "region_name", "city")
+    first = F.min(F.struct(*[part for c in places for part in (F.col(c).isNull().alias(f"no_{c}"), c)])).alias("first")
+    answers = (lookups.where("status = 'success' AND ip <> ''").groupBy("ip", "fetched_at").agg(first)
+               .select("ip", "fetched_at", *[F.col(f"first.{c}").alias(c) for c in places]))
+    rows = log.select("ts", "api_key", "bucket", "ip", "status_code", "weight")
+    located = latest_before(rows, answers, "ip", "fetched_at", "location")
+    return located.select(*rows.columns, *[F.col(f"location.{c}").alias(c) for c in places],
+                          F.col("location.fetched_at").alias("located_at"))

@@ -93,7 +93,7 @@ def parse_key_edits(edits: DataFrame) -> DataFrame:
                  & F.expr("schema_of_variant(v)").startswith("OBJECT")
                  & F.coalesce(single_value, F.lit(False)))
     id_kind = kind("id")
-    id_value = F.expr("variant_get(v, '$.id', 'bigint')")
+    id_value = F.expr("try_variant_get(v, '$.id', 'bigint')")
     id_ok = id_kind.isin(*_INT_TYPES) & (F.coalesce(id_value, F.lit(0)) != 0)
     has_name = F.coalesce(F.array_contains(keys, "name"), F.lit(False))
     has_mps = F.coalesce(F.array_contains(keys, "max_per_second"), F.lit(False))

@@ -45,13 +45,16 @@ def key_limit_usage(log: DataFrame, registry: DataFrame, start=None, end=None) -
 
 
 def registry_traffic_audit(log: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every key of the log or the registry: whether it is registered, its traffic, and its use after expiry."""
+    """Every key of the log or the registry: whether it is registered, its traffic, and its use after expiry.
+
+    The log is summed per key before it meets the registry. Single rows are compared only for keys that expire.
+    """
     known = registry_by_key(registry.select("api_key", "id", "expires_at")).where("api_key <> ''")
-    expiry = known.select("api_key", "expires_at")
-    late = F.when(F.col("ts") >= F.col("expires_at"), F.col("weight")).otherwise(0)
-    used = keyed(log).join(expiry, "api_key", "left").groupBy("api_key").agg(
-        weight_sum().alias("request_count"), F.max("ts").alias("last_seen"), F.sum(late).alias("expired_request_count"))
-    return known.join(used, "api_key", "full").select(
+    used = keyed(log).groupBy("api_key").agg(weight_sum().alias("request_count"), F.max("ts").alias("last_seen"))
+    expiring = known.where("expires_at IS NOT NULL").select("api_key", F.col("expires_at").alias("end"))
+    late = (keyed(log).select("api_key", "ts", "weight").join(expiring, "api_key").where("ts >= end")
+            .groupBy("api_key").agg(weight_sum().alias("expired_request_count")))
+    return known.join(used, "api_key", "full").join(late, "api_key", "left").select(
         "api_key", F.col("id").isNotNull().alias("registered"), "expires_at",
         F.coalesce("request_count", F.lit(0)).alias("request_count"), "last_seen",
         F.coalesce("expired_request_count", F.lit(0)).alias("expired_request_count"))

@@ -19,6 +19,9 @@ from reqlens.sources.parts import write_part
 BUCKET_PATTERN = r"^(anon_[0-9]+)_"
 ANONYMOUS_INDEX_PATTERN = r"^anon_[0-9]+_[0-9]+\z"
 
+# Rows that stay together when one file is cut into deliveries.
+DELIVERY_ROWS = 100
+
 CANONICAL_COLUMNS = [f.name for f in schemas.REQUESTS.fields]
 RAW_COLUMNS = [f.name for f in schemas.RAW_REQUESTS.fields]
 
@@ -80,6 +83,19 @@ def invalid_request_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def deliveries(raw: DataFrame, n: int) -> list[DataFrame]:
+    """A stored log cut into ``n`` deliveries, so that a backlog is loaded in steps that each count once done.
+
+    ``raw`` must be read from files. Whole files stay together if there are enough of them, and each delivery then
+    reads its own files only. Otherwise runs of ``DELIVERY_ROWS`` rows are dealt out.
+    """
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = sorted(r[0] for r in raw.select(file).distinct().collect())
+    if len(files) >= n:
+        return [raw.where(file.isin(files[i * len(files) // n:(i + 1) * len(files) // n])) for i in range(n)]
+    return [raw.where(F.pmod(F.floor(row / DELIVERY_ROWS), F.lit(n)) == i) for i in range(n)]
+
+
 def write_requests(requests: DataFrame, path: str, load: str) -> None:
     """Add the canonical rows of one load to the log at ``path``, partitioned by event_date and load.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reqlens.functions.timecols import utc_date
+from reqlens.operators.log_store import load_requests
 from reqlens.sources.request_log import (CANONICAL_COLUMNS, ingest_request_log, invalid_request_rows,
                                          normalize_requests)
 
@@ -59,3 +60,22 @@ def start_ingest_with_quarantine(raw_stream: DataFrame, log_path: str, quarantin
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_store(raw_stream: DataFrame, store: str, checkpoint: str, name: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Add each micro-batch as a load to the store of log, quarantine and rollup (``operators.log_store``).
+
+    ``name`` tells the loads of this stream from others. A batch that is replayed after a failure adds nothing, even
+    if its parts were merged in the meantime.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            load_requests(batch, store, f"{name}-{batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
