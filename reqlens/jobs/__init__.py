@@ -433,7 +433,7 @@ def backfill_top_users(spark, tables_dir):
     d = DEFAULTS
     out = os.path.join(work_dir(spark, "backfill_top_users"), "history")
     history = backfill.backfill_top_users(requests(spark, tables_dir), d.backfill_start, d.backfill_end, d.k)
-    backfill.write_backfill(history, out)
+    backfill.write_backfill(history, out, d.backfill_start, d.backfill_end)
     return backfill.read_backfill(spark, out)
 
 

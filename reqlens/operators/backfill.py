@@ -8,8 +8,11 @@ query per hour.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reqlens.functions.measures import (latency_sum, mean_latency, success_rate, success_weight,
                                         weight_sum)
@@ -17,6 +20,7 @@ from reqlens.functions.timecols import (MICROS_PER_SECOND, ceil_time, date_of_mi
                                         utc_date)
 from reqlens.operators.window import check_k, keyed
 from reqlens.sources import schemas
+from reqlens.sources.parts import read_parts, write_part
 
 HOUR = 3_600
 
@@ -51,16 +55,20 @@ def backfill_top_users(log: DataFrame, start, end, k: int = 10) -> DataFrame:
     )
 
 
-def write_backfill(history: DataFrame, path: str) -> None:
-    """Write the history partitioned by the UTC date and hour of as_of, replacing the replayed hours only."""
-    hour = F.pmod(F.floor(F.unix_micros("as_of") / (HOUR * MICROS_PER_SECOND)), F.lit(24)).cast("int")
-    (history.withColumns({"as_of_date": utc_date(F.col("as_of")), "as_of_hour": hour})
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of_date", "as_of_hour")
-     .parquet(path))
+def write_backfill(history: DataFrame, path: str, start, end) -> None:
+    """Store the replay of all whole hours ``start <= H <= end``, partitioned by the UTC date of as_of.
+
+    Each replay is a part of its own and lists its hours, also those without traffic, so it replaces exactly these.
+    """
+    lo, hi = _whole_hour(start), _whole_hour(end)
+    step = HOUR * MICROS_PER_SECOND
+    hours = history.sparkSession.range(lo, hi + step, step).select(F.timestamp_micros("id").alias("as_of"))
+    rows = history.unionByName(hours, allowMissingColumns=True).withColumn("as_of_date", utc_date(F.col("as_of")))
+    write_part(rows.repartition("as_of_date"), path, f"{time.time_ns():020}", "as_of_date", sort=("as_of", "rank"))
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history; no rows if no replayed hour had keyed traffic."""
-    return spark.read.schema(schemas.BOARD_HISTORY).parquet(path).select(*schemas.BOARD_HISTORY.names)
+    """The stored history, each hour as its latest replay found it; hours without keyed traffic have no rows."""
+    stored = read_parts(spark, path, T.StructType([*schemas.BOARD_HISTORY.fields, T.StructField("part", T.StringType())]))
+    latest = stored.groupBy("as_of").agg(F.max("part").alias("part"))
+    return stored.join(latest, ["as_of", "part"]).where("rank IS NOT NULL").select(*schemas.BOARD_HISTORY.names)

@@ -93,14 +93,17 @@ def test_backfill_replaces_the_replayed_hours_only(spark, scratch_dir):
     every = backfill.backfill_top_users(log, "2024-01-02 10:00:00", "2024-01-02 14:00:00")
     out = os.path.join(scratch_dir, "history")
     quiet = backfill.backfill_top_users(log, "2024-01-02 02:00:00", "2024-01-02 03:00:00")
-    backfill.write_backfill(quiet, out)
+    backfill.write_backfill(quiet, out, "2024-01-02 02:00:00", "2024-01-02 03:00:00")
     assert backfill.read_backfill(spark, out).collect() == []
     for start, end in (("12", "12"), ("13", "14"), ("13", "13")):
-        part = backfill.backfill_top_users(log, f"2024-01-02 {start}:00:00", f"2024-01-02 {end}:00:00")
-        backfill.write_backfill(part, out)
+        hours = f"2024-01-02 {start}:00:00", f"2024-01-02 {end}:00:00"
+        backfill.write_backfill(backfill.backfill_top_users(log, *hours), out, *hours)
     stored = sorted(map(tuple, backfill.read_backfill(spark, out).collect()))
     assert stored == sorted(map(tuple, every.collect()))
     assert [(r[0].hour, r[1], r[2], r[3]) for r in stored] == [(12, 1, "kA", 66), (12, 2, "kB", 16), (13, 1, "kA", 50)]
+    emptied = backfill.backfill_top_users(log.where("ts < '2024-01-02 12:00:00'"), "2024-01-02 13:00:00", "2024-01-02 14:00:00")
+    backfill.write_backfill(emptied, out, "2024-01-02 13:00:00", "2024-01-02 14:00:00")
+    assert {r.as_of.hour for r in backfill.read_backfill(spark, out).collect()} == {12}
 
 
 def test_top_users_served_from_the_rollup_equals_the_direct_board(spark):
