@@ -8,6 +8,8 @@ Each module holds one operation over plain DataFrames:
 * ``url_filter`` - allow and block rules over page addresses.
 * ``bpe`` - byte-pair encoding and decoding with an existing vocabulary.
 * ``pii``, ``secret_scan`` - personal data and credentials in texts.
+* ``lexical_search``, ``vector_search`` - the best documents for a text, the nearest vectors to a vector.
+* ``filter_audit`` - what quality filters remove, in every order.
 * ``mixing`` - sampling documents to target shares of sources, languages and topics.
 
 ``components`` (connected components) and ``storage`` (intermediate tables) serve the others, and ``jobs``

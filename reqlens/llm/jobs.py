@@ -1,6 +1,6 @@
 """Each operation over a folder of Parquet tables, with production parameters.
 
-A job takes ``(spark, tables_dir)``, reads its whole table and returns one row per document, vector or page.
+A job takes ``(spark, tables_dir)``, reads its whole tables and returns its full result, most often a row per document, vector or page.
 Jobs that need a tokenizer read the file ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``.
 """
 
@@ -12,8 +12,8 @@ import pathlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlens.llm import (bpe, embedding_dedup, exact_dedup, language_id, mixing, pii, secret_scan, simhash,
-                         substring_dedup, url_filter)
+from reqlens.llm import (bpe, embedding_dedup, exact_dedup, filter_audit, language_id, lexical_search, mixing, pii,
+                         secret_scan, simhash, substring_dedup, url_filter, vector_search)
 
 #: Address rules of the page filter: host, beginning of the path, verdict.
 URL_RULES = (
@@ -114,3 +114,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to find where a benchmark leaked into the corpus."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=50)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes in every order, per language."""
+    return filter_audit.audit_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
