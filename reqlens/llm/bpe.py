@@ -1,116 +1,199 @@
-"""Byte-pair encoding and decoding of documents with an existing byte-level vocabulary."""
+"""Byte-pair encoding and decoding of documents with an existing byte-level vocabulary.
+
+Merges never cross words, so each distinct word is encoded once for the whole corpus. Texts become lists of word
+numbers, in blocks that each have their own list of distinct words. The words of all blocks are dealt out by their
+hash, so that equal ones meet in one task; their ids then go back to the blocks and take the places of the numbers.
+"""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: The split into words that byte-level vocabularies are made for. Merges never cross these words.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: The most frequent distinct words; their encodings are sent to the executors.
-TABLE_WORDS = 100_000
-
+from reqlens.llm.storage import saved
 
-def _word_ids(tokenizer: Tokenizer, words: Iterable[str]) -> list[bytes]:
-    """The ids of each word as packed 32-bit integers."""
-    return [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch(list(words), add_special_tokens=False)]
+#: The split into words that byte-level vocabularies are made for.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters of text in a block, and words that are encoded in one group.
+BLOCK_CHARS = 8_000_000
+GROUP_WORDS = 250_000
 
 
-class _Encodings(dict[str, bytes]):
-    """Packed ids by word; a word that is missing is encoded when it is first met."""
+class _Numbers(dict[str, int]):
+    """Numbers words from 0 in the order in which they are first asked for."""
 
-    def __init__(self, known: dict[str, bytes], tokenizer: Tokenizer):
-        super().__init__(known)
-        self.tokenizer = tokenizer
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
-        self[word] = ids
-        return ids
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Lower halves of all numbers, then upper ones. The latter are mostly zero and compress well."""
+    return numbers.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
 
-def word_table(docs: DataFrame, tokenizer_json: str, text_col: str = "text", size: int = TABLE_WORDS) -> DataFrame:
-    """``word`` and ``ids``: the ``size`` most frequent distinct words of all texts, each encoded once."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(WORDS), 0)).alias("word"))
-    frequent = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        for batch in batches:
-            ids = pa.array(_word_ids(tokenizer, batch.column(0).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["word", "ids"])
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, "<u2").reshape(2, -1).T).view("<u4").ravel()
 
-    return frequent.select("word").mapInArrow(run, "word string, ids binary")
 
+def _gathered(values: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` numbered ``wanted``, one after the other; run i is ``sizes[i]`` long."""
+    starts, lengths = (np.cumsum(sizes) - sizes)[wanted], sizes[wanted]
+    return values[np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)]
 
-def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_name: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text in a further column, an array of integers.
 
-    ``tokenizer_json`` is the content of a tokenizer file with a byte-level BPE vocabulary. Its special tokens
-    are recognised in the text but never added. Null and empty texts have no ids; repeated rows stay, and a
-    column that is already called ``ids_name`` is replaced.
+def split_texts(docs: DataFrame, special: list[str], text_col: str = "text") -> DataFrame:
+    """Texts as packed word numbers, and the words of each block.
 
-    Spark splits all texts into words, and each frequent distinct word is encoded once. Every text is then put
-    together from this table by position. Words outside the table, whose number has no bound, are encoded
-    where they occur, once per batch of documents.
+    A document's row has ``block``, ``doc`` (its other columns) and ``numbers``; a block's row has ``block`` and ``words``.
+    The strings in ``special`` are words of their own.
     """
-    table = word_table(docs, tokenizer_json, text_col).toArrow()
-    known = dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast((known, tokenizer_json))
-    special = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in json.loads(tokenizer_json)["added_tokens"]}
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"),
+                       F.col(text_col).cast("string").alias("text"))
     cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")" if special else "(?!)()")
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, text_of_tokenizer = shared.value
-        tokenizer, split = Tokenizer.from_str(text_of_tokenizer), regex.compile(WORDS).findall
-        for texts in batches:
-            table = _Encodings(known, tokenizer)
-            out = []
-            for text in texts:
-                parts = []
-                for piece in cut.split(text or ""):
-                    parts.append(special[piece] if piece in special else b"".join(map(table.__getitem__, split(piece))))
-                out.append(np.frombuffer(b"".join(parts), "<i4"))
-            yield pd.Series(out, dtype=object)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = regex.compile(WORDS).findall
+        numbers, chars, block = _Numbers(), 0, TaskContext.get().partitionId() << 32
+
+        def row_of_block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, kind), pa.nulls(1, pa.binary()),
+                                               pa.array([list(numbers)], pa.list_(pa.string()))], names)
+
+        names, kind = ["block", "doc", "numbers", "words"], None
+        for batch in batches:
+            kind = batch.column(0).type
+            blocks, packed = [], []
+            for text in batch.column(1):
+                pieces = cut.split(text.as_py() or "")
+                words = split(pieces[0])
+                for i in range(1, len(pieces), 2):
+                    words += [pieces[i], *split(pieces[i + 1])]
+                blocks.append(block)
+                packed.append(_packed(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))))
+                chars += sum(map(len, pieces))
+                if chars >= BLOCK_CHARS:
+                    yield row_of_block()
+                    numbers, chars, block = _Numbers(), 0, block + 1
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), batch.column(0), pa.array(packed, pa.binary()),
+                                              pa.nulls(len(batch), pa.list_(pa.string()))], names)
+        if numbers:
+            yield row_of_block()
+
+    return rows.mapInArrow(run, T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("doc", rows.schema["doc"].dataType),
+        T.StructField("numbers", T.BinaryType()), T.StructField("words", T.ArrayType(T.StringType()))]))
+
+
+def _dealt_out(blocks: DataFrame, groups: int) -> DataFrame:
+    """The words of each block by the group that their hash names, with their numbers in the block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column(0), batch.column(1)):
+                words = words.values
+                group = np.array([zlib.crc32(w.encode()) % groups for w in words.to_pylist()])
+                order = np.argsort(group, kind="stable")
+                used, starts = np.unique(group[order], return_index=True)
+                ends = [*starts[1:].tolist(), len(order)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used, pa.int64()), pa.array([block.as_py()] * len(used), pa.int64()),
+                     pa.array([_packed(order[a:b]) for a, b in zip(starts.tolist(), ends)], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array([*starts.tolist(), len(order)], pa.int32()), words.take(pa.array(order)))],
+                    ["group", "block", "numbers", "words"])
+
+    return blocks.mapInArrow(run, "group long, block long, numbers binary, words array<string>")
+
+
+def _word_ids(dealt: DataFrame, tokenizer_json: str) -> DataFrame:
+    """The ids of the words of each block, as packed ``sizes`` and ``ids``; a distinct word is encoded in one group only."""
+    shared = dealt.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def encode(group: pa.Table) -> pa.Table:
+        words = group["words"].combine_chunks()
+        distinct = words.flatten().dictionary_encode()
+        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        sizes, parts = [], []
+        for at in range(0, len(distinct.dictionary), 10_000):
+            for found in tokenizer.encode_batch_fast(distinct.dictionary[at:at + 10_000].to_pylist(), add_special_tokens=False):
+                ids = found.ids
+                sizes.append(len(ids))
+                parts += ids
+        sizes, ids, which = np.array(sizes, np.int64), np.array(parts, "<i4"), distinct.indices.to_numpy()
+        ends = np.cumsum(words.value_lengths().to_numpy())
+        rows = [which[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        return pa.table({"block": group["block"], "numbers": group["numbers"],
+                         "sizes": pa.array([_packed(sizes[r]) for r in rows], pa.binary()),
+                         "ids": pa.array([_packed(_gathered(ids, sizes, r)) for r in rows], pa.binary())})
+
+    return dealt.groupBy("group").applyInArrow(encode, "block long, numbers binary, sizes binary, ids binary")
 
-    return docs.withColumn(ids_name, encoded(F.col(text_col).cast("string")))
 
+def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_name: str = "token_ids") -> DataFrame:
+    """``docs`` with the token ids of each whole text, an array of integers, in place of the text.
 
-def _pieces(tokenizer_json: str) -> list[bytes]:
+    ``tokenizer_json`` is the content of a tokenizer file with a byte-level BPE vocabulary. Its special tokens
+    are recognised in the text but never added. Null and empty texts have no ids, and repeated rows stay. An empty table
+    gives an empty result; a column that is already called ``ids_name`` is replaced. ``docs`` needs a column beside the text.
+    """
+    docs = docs.drop(ids_name) if ids_name != text_col else docs
+    special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
+    split = saved(split_texts(docs, special, text_col), "split-texts")
+    blocks = split.where("words IS NOT NULL").select("block", "words")
+    n_words = blocks.agg(F.sum(F.size("words").cast("long"))).first()[0] or 0
+    coded = _word_ids(_dealt_out(blocks, -(-n_words // GROUP_WORDS) or 1), tokenizer_json)
+    texts = split.where("words IS NULL").select("block", "doc", "numbers")
+
+    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+        numbers, sizes, ids = (
+            np.concatenate([np.zeros(0, np.uint32), *map(_unpacked, words[c].to_pylist())]) for c in ("numbers", "sizes", "ids"))
+        order = np.argsort(numbers)  # the words' ids in the order of their numbers
+        sizes = sizes.astype(np.int64)
+        ids, sizes = _gathered(ids, sizes, order), sizes[order]
+        found = [_unpacked(t) for t in texts["numbers"].to_pylist()]
+        lengths = [int(sizes[f].sum()) for f in found]
+        flat = _gathered(ids, sizes, np.concatenate([np.zeros(0, np.uint32), *found]))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(flat.astype(np.int32)))
+        return pa.table({"doc": texts["doc"], "ids": lists})
+
+    schema = T.StructType([split.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    joined = texts.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, schema)
+    return joined.select("doc.*", F.col("ids").alias(ids_name))
+
+
+def pieces(tokenizer_json: str) -> list[bytes]:
     """The bytes of each id. A vocabulary spells bytes as characters: printable ones of Latin-1 as
     themselves, the others as the characters from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True)
-    pieces = [b""] * (max(vocabulary.values()) + 1)
+    found = [b""] * (max(vocabulary.values()) + 1)
     for piece, i in vocabulary.items():
         known = all(c in byte_of for c in piece)
-        pieces[i] = bytes(byte_of[c] for c in piece) if known else piece.encode()
-    return pieces
+        found[i] = bytes(byte_of[c] for c in piece) if known else piece.encode()
+    return found
 
 
 def decode(docs: DataFrame, tokenizer_json: str, ids_col: str = "token_ids", text_name: str = "decoded") -> DataFrame:
     """``docs`` with the text of each list of ids in a further column.
 
-    Each id is looked up in the table of id and piece, which has one row per entry of the vocabulary and is
-    sent to every executor. A null list gives an empty text; bytes that are no UTF-8 become U+FFFD.
+    An id is the place of its piece in the vocabulary, so each id is joined to its piece by that place. A null list gives an
+    empty text; bytes that are no UTF-8 become U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_pieces(tokenizer_json))
-
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
-        piece = shared.value.__getitem__
-        return ids.map(lambda x: "" if x is None else b"".join(map(piece, x.tolist())).decode(errors="replace"))
-
-    return docs.withColumn(text_name, decoded(F.col(ids_col)))
+    table = F.split(F.lit(",".join(p.hex() for p in pieces(tokenizer_json))), ",")
+    spelled = F.array_join(F.transform(ids_col, lambda i: F.get(table, i)), "")
+    return docs.withColumn(text_name, F.coalesce(F.make_valid_utf8(F.unhex(spelled).cast("string")), F.lit("")))

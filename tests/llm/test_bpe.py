@@ -26,11 +26,13 @@ def check(docs, tokenizer: str) -> int:
     plain = Tokenizer.from_str(tokenizer)
     plain.no_truncation()
     plain.no_padding()
-    rows = bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select("text", "token_ids", "decoded").collect()
-    for text, ids, decoded in rows:
-        expected = plain.encode(text or "", add_special_tokens=False).ids
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    rows = bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select("doc_id", "token_ids", "decoded").collect()
+    for i, ids, decoded in rows:
+        expected = plain.encode(texts[i], add_special_tokens=False).ids
         assert ids == expected
-        assert decoded == plain.decode(expected, skip_special_tokens=False) == (text or "")
+        assert decoded == plain.decode(expected, skip_special_tokens=False) == texts[i]
+    assert {r.doc_id for r in rows} == texts.keys()
     return len(rows)
 
 
@@ -43,9 +45,18 @@ def test_sample_documents(spark, tokenizer):
     assert check(docs, tokenizer) == docs.count() > 0
 
 
-def test_frequent_words_are_encoded_once(spark, tokenizer):
-    docs = documents(spark, [(1, "a b b c c c"), (2, " c c")])
-    assert bpe.word_table(docs, tokenizer, size=1).select("word").collect() == [(" c",)]
+def test_small_blocks_and_groups(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 30)
+    monkeypatch.setattr(bpe, "GROUP_WORDS", 5)
+    assert check(documents(spark, enumerate(ODD_TEXTS)).coalesce(2), tokenizer) == len(ODD_TEXTS)
+
+
+def test_other_columns_and_repeated_rows_stay(spark, tokenizer):
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "a b"), (2, None)])
+    coded = bpe.encode(docs, tokenizer)
+    assert coded.columns == [c for c in docs.columns if c != "text"] + ["token_ids"]
+    assert sorted(((r.doc_id or 0, len(r.token_ids), r.kept) for r in coded.collect())) == [
+        (0, 2, "kept"), (1, 2, "kept"), (1, 2, "kept"), (2, 0, "kept")]
 
 
 def test_null_ids_and_empty_tables(spark, tokenizer):
@@ -53,3 +64,10 @@ def test_null_ids_and_empty_tables(spark, tokenizer):
     assert bpe.decode(bpe.encode(empty, tokenizer), tokenizer).collect() == []
     no_ids = documents(spark, [(1, "x")]).withColumn("token_ids", F.lit(None).cast("array<int>"))
     assert bpe.decode(no_ids, tokenizer).first().decoded == ""
+
+
+def test_bytes_of_a_broken_character(spark, tokenizer):
+    plain = Tokenizer.from_str(tokenizer)
+    ids = [i for word in ("a 日", "b ") for i in plain.encode(word).ids]
+    cut = spark.createDataFrame([(ids[:-3] + ids[-2:],)], "token_ids array<int>")
+    assert bpe.decode(cut, tokenizer).first().decoded == plain.decode(ids[:-3] + ids[-2:], skip_special_tokens=False)
