@@ -97,6 +97,8 @@ def links(bits: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
+    # Fingerprints are small but multiply: as many tasks as any shuffle has make the index, however few they fill.
+    bits = bits.repartition(int(bits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     index = _variants(bits)
     shared = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(index.join(shared, "key"), "fingerprint-index")

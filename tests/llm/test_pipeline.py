@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -40,7 +41,18 @@ def test_stages_accept_empty_tables(spark, stage):
     assert stage(spark, documents(spark).limit(0), "").count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (1, "four five six"), (2, "one  two three"), (None, "seven eight"), (None, "seven eight")]
+    docs = spark.createDataFrame([(*r, None, None, None, None, None) for r in rows], FIELDS)
+    for stage, kept in ((corpus_pipeline.drop_exact_duplicates, [(1, "four five six"), (2, "one  two three"), (None, "seven eight")]),
+                        (corpus_pipeline.drop_near_duplicates, [(1, "four five six"), (1, "one two three"), (None, "seven eight")])):
+        found = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
+        assert sorted(found, key=str) == sorted(kept, key=str)
+
+
 def test_run_applies_all_stages(spark, scratch_dir):
     documents(spark).write.parquet(f"{scratch_dir}/documents.parquet")
-    found = corpus_pipeline.run(spark, scratch_dir)
-    assert 0 < found.count() < 33 and "token_ids" in found.columns
+    found = sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect())
+    unique = documents(spark).where(F.col("doc_id").isin(*range(30), 104, 107)).dropDuplicates(["doc_id"])
+    assert unique.count() == 32
+    assert found == sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, unique, "").collect())
