@@ -21,16 +21,29 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return judged.where(F.col("_lang") != language_id.UNDETERMINED).select(docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, which sorts by id (null last) and then by place in the table."""
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                                            F.monotonically_increasing_id().alias("place")))
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that is equal but for white space: the longest, then the first."""
-    found = exact_dedup.exact_duplicates(docs)
-    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group that is equal but for white space: the longest, then the first.
+
+    Rows are told apart by their place in the stored table, so rows that share an id are judged one by one.
+    """
+    rows = _with_row_key(docs)
+    found = exact_dedup.exact_duplicates(rows, id_col="_row")
+    dropped = found.where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked by two bits or fewer."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group whose fingerprints are linked by two bits or fewer."""
+    rows = _with_row_key(docs)
+    found = simhash.near_duplicates(rows, id_col="_row", shingle_words=3, max_bits=2)
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,9 +61,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
     tokenizer = jobs.tokenizer_json()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "lang", "text"), tokenizer), tokenizer)
+    texts = docs.select("doc_id", "source", "lang", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    coded = bpe.decode(bpe.encode(texts, tokenizer), tokenizer)
     return coded.select("doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), "token_ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+                        (F.sha2("decoded", 256) == F.col("digest")).alias("lossless"))
 
 
 STAGES = [
