@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of documents with an existing byte-level vocabulary.
 
 Merges never cross words, so each distinct word is encoded once for the whole corpus. Texts become lists of word
-numbers, in blocks that each have their own list of distinct words. The words of all blocks are dealt out by their
+numbers, in blocks that each have their own list of distinct words and are stored as one compressed row. The words of all blocks are dealt out by their
 hash, so that equal ones meet in one task; their ids then go back to the blocks and take the places of the numbers.
 """
 
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ from reqlens.llm.storage import saved
 
 #: The split into words that byte-level vocabularies are made for.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters of text in a block, and words that are encoded in one group.
-BLOCK_CHARS = 8_000_000
-GROUP_WORDS = 250_000
+#: Characters of text in a block, and compressed words that are encoded in one group.
+BLOCK_CHARS = 24_000_000
+GROUP_BYTES = 1_500_000
 
 
 class _Numbers(dict[str, int]):
@@ -39,12 +40,25 @@ class _Numbers(dict[str, int]):
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Lower halves of all numbers, then upper ones. The latter are mostly zero and compress well."""
-    return numbers.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+    """Whole numbers below 2^32, compressed: the lowest bytes of all, then the next ones, which are mostly zero."""
+    return zstandard.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes())
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, "<u2").reshape(2, -1).T).view("<u4").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed), "u1").reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def _packed_words(words: pa.StringArray) -> tuple[bytes, bytes]:
+    """The lengths of all words, and the words one after the other."""
+    words = pa.concat_arrays([words])
+    ends = np.frombuffer(words.buffers()[1], "<i4")[words.offset:words.offset + len(words) + 1]
+    return _packed(np.diff(ends)), zstandard.compress(words.buffers()[2][int(ends[0]):int(ends[-1])].to_pybytes())
+
+
+def _unpacked_words(lengths: bytes, words: bytes) -> pa.StringArray:
+    ends = np.cumsum([0, *_unpacked(lengths)]).astype("<i4")
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(zstandard.decompress(words)))
 
 
 def _gathered(values: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -54,66 +68,70 @@ def _gathered(values: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.n
 
 
 def split_texts(docs: DataFrame, special: list[str], text_col: str = "text") -> DataFrame:
-    """Texts as packed word numbers, and the words of each block.
+    """Texts as word numbers, a row per block of documents.
 
-    A document's row has ``block``, ``doc`` (its other columns) and ``numbers``; a block's row has ``block`` and ``words``.
-    The strings in ``special`` are words of their own.
+    A row has ``docs`` (the other columns of its documents), ``n_words`` of each, the ``numbers`` of all their words, and the
+    distinct words as ``lengths`` and ``words``, all packed. The strings in ``special`` are words of their own.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"),
                        F.col(text_col).cast("string").alias("text"))
     cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")" if special else "(?!)()")
+    names = ["block", "docs", "n_words", "numbers", "lengths", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(WORDS).findall
-        numbers, chars, block = _Numbers(), 0, TaskContext.get().partitionId() << 32
+        block = TaskContext.get().partitionId() << 32
+        number, chars, found, kept = _Numbers(), 0, [], []
 
-        def row_of_block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, kind), pa.nulls(1, pa.binary()),
-                                               pa.array([list(numbers)], pa.list_(pa.string()))], names)
+        def finished() -> pa.RecordBatch:
+            members = pa.concat_arrays(kept)
+            packed = [_packed(np.array([len(f) for f in found])), _packed(np.concatenate(found)),
+                      *_packed_words(pa.array(list(number), pa.string()))]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(members)], pa.int32()), members),
+                 *[pa.array([p], pa.binary()) for p in packed]], names)
 
-        names, kind = ["block", "doc", "numbers", "words"], None
         for batch in batches:
-            kind = batch.column(0).type
-            blocks, packed = [], []
-            for text in batch.column(1):
+            start = 0
+            for at, text in enumerate(batch.column(1), 1):
                 pieces = cut.split(text.as_py() or "")
                 words = split(pieces[0])
                 for i in range(1, len(pieces), 2):
                     words += [pieces[i], *split(pieces[i + 1])]
-                blocks.append(block)
-                packed.append(_packed(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))))
+                found.append(np.fromiter(map(number.__getitem__, words), "<u4", len(words)))
                 chars += sum(map(len, pieces))
+                if chars >= BLOCK_CHARS or at == len(batch):
+                    kept.append(batch.column(0).take(pa.array(range(start, at))))  # a copy, which lets go of the texts
+                    start = at
                 if chars >= BLOCK_CHARS:
-                    yield row_of_block()
-                    numbers, chars, block = _Numbers(), 0, block + 1
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), batch.column(0), pa.array(packed, pa.binary()),
-                                              pa.nulls(len(batch), pa.list_(pa.string()))], names)
-        if numbers:
-            yield row_of_block()
+                    yield finished()
+                    number, chars, found, kept, block = _Numbers(), 0, [], [], block + 1
+        if found:
+            yield finished()
 
+    binary = [T.StructField(name, T.BinaryType()) for name in names[2:]]
     return rows.mapInArrow(run, T.StructType([
-        T.StructField("block", T.LongType()), T.StructField("doc", rows.schema["doc"].dataType),
-        T.StructField("numbers", T.BinaryType()), T.StructField("words", T.ArrayType(T.StringType()))]))
+        T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(rows.schema["doc"].dataType)), *binary]))
 
 
 def _dealt_out(blocks: DataFrame, groups: int) -> DataFrame:
-    """The words of each block by the group that their hash names, with their numbers in the block."""
+    """The words of each block by the group that their hash names, with the steps between their numbers in the block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch.column(0), batch.column(1)):
-                words = words.values
-                group = np.array([zlib.crc32(w.encode()) % groups for w in words.to_pylist()])
+            for block, lengths, words in zip(*(c.to_pylist() for c in batch.columns)):
+                words = _unpacked_words(lengths, words)
+                group = np.array([zlib.crc32(w.encode()) % groups for w in words.to_pylist()], np.int64)
                 order = np.argsort(group, kind="stable")
-                used, starts = np.unique(group[order], return_index=True)
-                ends = [*starts[1:].tolist(), len(order)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used, pa.int64()), pa.array([block.as_py()] * len(used), pa.int64()),
-                     pa.array([_packed(order[a:b]) for a, b in zip(starts.tolist(), ends)], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array([*starts.tolist(), len(order)], pa.int32()), words.take(pa.array(order)))],
-                    ["group", "block", "numbers", "words"])
+                for numbers in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                    if len(numbers):
+                        packed = _packed(np.diff(numbers, prepend=0)), *_packed_words(words.take(pa.array(numbers)))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([int(group[numbers[0]])]), pa.array([block]), *[pa.array([p], pa.binary()) for p in packed]],
+                            ["group", "block", "steps", "lengths", "words"])
 
-    return blocks.mapInArrow(run, "group long, block long, numbers binary, words array<string>")
+    return blocks.select("block", "lengths", "words").mapInArrow(
+        run, "group long, block long, steps binary, lengths binary, words binary")
 
 
 def _word_ids(dealt: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -121,25 +139,25 @@ def _word_ids(dealt: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = dealt.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(group: pa.Table) -> pa.Table:
-        words = group["words"].combine_chunks()
-        distinct = words.flatten().dictionary_encode()
+        rows = [_unpacked_words(*row) for row in zip(group["lengths"].to_pylist(), group["words"].to_pylist())]
+        ends = np.cumsum([len(r) for r in rows])
+        coded = pa.concat_arrays(rows).dictionary_encode()
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         sizes, parts = [], []
-        for at in range(0, len(distinct.dictionary), 10_000):
-            for found in tokenizer.encode_batch_fast(distinct.dictionary[at:at + 10_000].to_pylist(), add_special_tokens=False):
+        for at in range(0, len(coded.dictionary), 10_000):
+            for found in tokenizer.encode_batch_fast(coded.dictionary[at:at + 10_000].to_pylist(), add_special_tokens=False):
                 ids = found.ids
                 sizes.append(len(ids))
                 parts += ids
-        sizes, ids, which = np.array(sizes, np.int64), np.array(parts, "<i4"), distinct.indices.to_numpy()
-        ends = np.cumsum(words.value_lengths().to_numpy())
-        rows = [which[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-        return pa.table({"block": group["block"], "numbers": group["numbers"],
-                         "sizes": pa.array([_packed(sizes[r]) for r in rows], pa.binary()),
-                         "ids": pa.array([_packed(_gathered(ids, sizes, r)) for r in rows], pa.binary())})
+        sizes, ids = np.array(sizes, np.int64), np.array(parts, np.int64)
+        of_row = np.split(coded.indices.to_numpy(), ends[:-1])
+        return pa.table({"block": group["block"], "steps": group["steps"],
+                         "sizes": pa.array([_packed(sizes[r]) for r in of_row], pa.binary()),
+                         "ids": pa.array([_packed(_gathered(ids, sizes, r)) for r in of_row], pa.binary())})
 
-    return dealt.groupBy("group").applyInArrow(encode, "block long, numbers binary, sizes binary, ids binary")
+    return dealt.groupBy("group").applyInArrow(encode, "block long, steps binary, sizes binary, ids binary")
 
 
 def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_name: str = "token_ids") -> DataFrame:
@@ -151,25 +169,24 @@ def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_nam
     """
     docs = docs.drop(ids_name) if ids_name != text_col else docs
     special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
-    split = saved(split_texts(docs, special, text_col), "split-texts")
-    blocks = split.where("words IS NOT NULL").select("block", "words")
-    n_words = blocks.agg(F.sum(F.size("words").cast("long"))).first()[0] or 0
-    coded = _word_ids(_dealt_out(blocks, -(-n_words // GROUP_WORDS) or 1), tokenizer_json)
-    texts = split.where("words IS NULL").select("block", "doc", "numbers")
-
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        numbers, sizes, ids = (
-            np.concatenate([np.zeros(0, np.uint32), *map(_unpacked, words[c].to_pylist())]) for c in ("numbers", "sizes", "ids"))
+    blocks = saved(split_texts(docs, special, text_col), "split-texts")
+    stored = blocks.agg(F.sum(F.length("words").cast("long"))).first()[0] or 0
+    coded = _word_ids(_dealt_out(blocks, -(-stored // GROUP_BYTES) or 1), tokenizer_json)
+
+    def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
+        nothing = np.zeros(0, np.int64)
+        numbers = np.concatenate([nothing, *(np.cumsum(_unpacked(s)) for s in words["steps"].to_pylist())])
+        sizes, ids = (np.concatenate([nothing, *map(_unpacked, words[c].to_pylist())]) for c in ("sizes", "ids"))
         order = np.argsort(numbers)  # the words' ids in the order of their numbers
-        sizes = sizes.astype(np.int64)
         ids, sizes = _gathered(ids, sizes, order), sizes[order]
-        found = [_unpacked(t) for t in texts["numbers"].to_pylist()]
-        lengths = [int(sizes[f].sum()) for f in found]
-        flat = _gathered(ids, sizes, np.concatenate([np.zeros(0, np.uint32), *found]))
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(flat.astype(np.int32)))
-        return pa.table({"doc": texts["doc"], "ids": lists})
-
-    schema = T.StructType([split.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+        n_words, wanted = (_unpacked(block[c][0].as_py()) for c in ("n_words", "numbers"))
+        ends = np.cumsum([0, *sizes[wanted]])[np.cumsum([0, *n_words])]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_gathered(ids, sizes, wanted), pa.int32()))
+        return pa.table({"doc": block["docs"].combine_chunks().flatten(), "ids": lists})
+
+    doc = blocks.schema["docs"].dataType.elementType
+    schema = T.StructType([T.StructField("doc", doc), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    texts = blocks.select("block", "docs", "n_words", "numbers")
     joined = texts.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, schema)
     return joined.select("doc.*", F.col("ids").alias(ids_name))
 

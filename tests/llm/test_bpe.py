@@ -47,7 +47,7 @@ def test_sample_documents(spark, tokenizer):
 
 def test_small_blocks_and_groups(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_CHARS", 30)
-    monkeypatch.setattr(bpe, "GROUP_WORDS", 5)
+    monkeypatch.setattr(bpe, "GROUP_BYTES", 20)
     assert check(documents(spark, enumerate(ODD_TEXTS)).coalesce(2), tokenizer) == len(ODD_TEXTS)
 
 
