@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding of documents with an existing byte-level vocabulary.
 
 Merges never cross words, so each distinct word is encoded once for the whole corpus. Texts become lists of word
-numbers, in blocks that each have their own list of distinct words and are stored as one compressed row. The words of all blocks are dealt out by their
-hash, so that equal ones meet in one task; their ids then go back to the blocks and take the places of the numbers.
+numbers, in blocks that each have their own list of distinct words and are stored as one compressed row. The words of
+all blocks are dealt out by their hash, so that equal ones meet in one task; their ids then go back to the blocks and
+take the places of the numbers.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from reqlens.llm.storage import saved
+from reqlens.llm.storage import saved_in_buckets
 
 #: The split into words that byte-level vocabularies are made for.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text in a block, and compressed words that are encoded in one group.
 BLOCK_CHARS = 24_000_000
 GROUP_BYTES = 1_500_000
+#: Words of a block whose ids are put in place together.
+WORDS_AT_ONCE = 1_000_000
 
 
 class _Numbers(dict[str, int]):
@@ -40,13 +43,20 @@ class _Numbers(dict[str, int]):
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2^32, compressed: the lowest bytes of all, then the next ones, which are mostly zero."""
-    return zstandard.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes())
+    """Whole numbers below 2^31, compressed: the lowest bytes of all, then the next ones, which are mostly zero."""
+    return zstandard.compress(numbers.astype("<i4").view("u1").reshape(-1, 4).T.tobytes())
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), "u1").reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
+def _ends(lengths: np.ndarray) -> np.ndarray:
+    """Where each of several runs ends, after a leading 0."""
+    ends = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=ends[1:])
+    return ends
 
 
 def _packed_words(words: pa.StringArray) -> tuple[bytes, bytes]:
@@ -57,21 +67,26 @@ def _packed_words(words: pa.StringArray) -> tuple[bytes, bytes]:
 
 
 def _unpacked_words(lengths: bytes, words: bytes) -> pa.StringArray:
-    ends = np.cumsum([0, *_unpacked(lengths)]).astype("<i4")
+    ends = _ends(_unpacked(lengths)).astype("<i4")
     return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(zstandard.decompress(words)))
 
 
 def _gathered(values: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The runs of ``values`` numbered ``wanted``, one after the other; run i is ``sizes[i]`` long."""
-    starts, lengths = (np.cumsum(sizes) - sizes)[wanted], sizes[wanted]
-    return values[np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)]
+    parts = [values[:0]]
+    starts = _ends(sizes)[:-1]
+    for at in range(0, len(wanted), WORDS_AT_ONCE):
+        some = wanted[at:at + WORDS_AT_ONCE]
+        ends = _ends(sizes[some])
+        parts.append(values[np.arange(ends[-1]) + np.repeat(starts[some] - ends[:-1], sizes[some])])
+    return np.concatenate(parts)
 
 
 def split_texts(docs: DataFrame, special: list[str], text_col: str = "text") -> DataFrame:
     """Texts as word numbers, a row per block of documents.
 
-    A row has ``docs`` (the other columns of its documents), ``n_words`` of each, the ``numbers`` of all their words, and the
-    distinct words as ``lengths`` and ``words``, all packed. The strings in ``special`` are words of their own.
+    A row has ``docs`` (the other columns of its documents), ``n_words`` of each, the ``numbers`` of all their words,
+    and the distinct words as ``lengths`` and ``words``, all packed. The strings in ``special`` are words of their own.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("doc"),
                        F.col(text_col).cast("string").alias("text"))
@@ -98,7 +113,7 @@ def split_texts(docs: DataFrame, special: list[str], text_col: str = "text") ->
                 words = split(pieces[0])
                 for i in range(1, len(pieces), 2):
                     words += [pieces[i], *split(pieces[i + 1])]
-                found.append(np.fromiter(map(number.__getitem__, words), "<u4", len(words)))
+                found.append(np.fromiter(map(number.__getitem__, words), "<i4", len(words)))
                 chars += sum(map(len, pieces))
                 if chars >= BLOCK_CHARS or at == len(batch):
                     kept.append(batch.column(0).take(pa.array(range(start, at))))  # a copy, which lets go of the texts
@@ -151,7 +166,7 @@ def _word_ids(dealt: DataFrame, tokenizer_json: str) -> DataFrame:
                 ids = found.ids
                 sizes.append(len(ids))
                 parts += ids
-        sizes, ids = np.array(sizes, np.int64), np.array(parts, np.int64)
+        sizes, ids = np.array(sizes, "<i4"), np.array(parts, "<i4")
         of_row = np.split(coded.indices.to_numpy(), ends[:-1])
         return pa.table({"block": group["block"], "steps": group["steps"],
                          "sizes": pa.array([_packed(sizes[r]) for r in of_row], pa.binary()),
@@ -169,19 +184,19 @@ def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_nam
     """
     docs = docs.drop(ids_name) if ids_name != text_col else docs
     special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
-    blocks = saved(split_texts(docs, special, text_col), "split-texts")
+    blocks = saved_in_buckets(split_texts(docs, special, text_col), "split-texts", "block")
     stored = blocks.agg(F.sum(F.length("words").cast("long"))).first()[0] or 0
     coded = _word_ids(_dealt_out(blocks, -(-stored // GROUP_BYTES) or 1), tokenizer_json)
 
     def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
-        nothing = np.zeros(0, np.int64)
+        nothing = np.zeros(0, "<i4")
         numbers = np.concatenate([nothing, *(np.cumsum(_unpacked(s)) for s in words["steps"].to_pylist())])
         sizes, ids = (np.concatenate([nothing, *map(_unpacked, words[c].to_pylist())]) for c in ("sizes", "ids"))
         order = np.argsort(numbers)  # the words' ids in the order of their numbers
         ids, sizes = _gathered(ids, sizes, order), sizes[order]
         n_words, wanted = (_unpacked(block[c][0].as_py()) for c in ("n_words", "numbers"))
-        ends = np.cumsum([0, *sizes[wanted]])[np.cumsum([0, *n_words])]
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_gathered(ids, sizes, wanted), pa.int32()))
+        ends = _ends(sizes[wanted])[_ends(n_words)]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_gathered(ids, sizes, wanted)))
         return pa.table({"doc": block["docs"].combine_chunks().flatten(), "ids": lists})
 
     doc = blocks.schema["docs"].dataType.elementType

@@ -30,3 +30,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/reqlens-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def saved_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``saved``, with rows of equal ``key`` together, so that grouping or joining by it moves only the other side."""
+    spark = df.sparkSession
+    table = f"{name}-{uuid.uuid4().hex}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.format("parquet").option("path", f"{checkpoint_dir(spark)}/reqlens-llm/{table}")
+     .bucketBy(buckets, key).saveAsTable(table))
+    return spark.table(table)
