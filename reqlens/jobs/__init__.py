@@ -23,14 +23,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlens.operators import (backfill, boards, breakdowns, dimensions, endpoints, geo, heavy_hitters, leaderboards,
-                               log_store, registry, registry_history as key_history, rollup, timelines, usage)
+from reqlens.operators import (backfill, boards, breakdowns, caller_summary, dimensions, endpoints, geo, heavy_hitters,
+                               leaderboards, log_store, outages, registry, registry_history as key_history, rollup,
+                               searches, timelines, usage)
 from reqlens.plans import bundles
 from reqlens.sources import export, request_log, schemas
 from reqlens.sources import tables as t
 from reqlens.streaming import aggregates as stream_aggregates
 from reqlens.streaming import boards as stream_boards
 from reqlens.streaming import ingest as stream_ingest
+from reqlens.streaming import lookups as stream_lookups
 from reqlens.streaming import registry as stream_registry
 from reqlens.streaming.sources import stream_key_edits, stream_raw_requests
 
@@ -49,6 +51,7 @@ class JobDefaults:
     backfill_start: str = "2025-06-02 00:00:00"
     backfill_end: str = "2025-06-09 00:00:00"
     stream_grain: str = "5 minutes"
+    keep_days: int = 3
 
 
 DEFAULTS = JobDefaults()
@@ -132,6 +135,18 @@ def registry_traffic_audit(spark, tables_dir):
     return usage.registry_traffic_audit(all_requests(spark, tables_dir), api_keys(spark, tables_dir))
 
 
+def outage_episodes(spark, tables_dir):
+    return outages.outage_episodes(all_requests(spark, tables_dir))
+
+
+def search_terms(spark, tables_dir):
+    return searches.search_terms(all_requests(spark, tables_dir))
+
+
+def anonymous_key_holders(spark, tables_dir):
+    return usage.anonymous_key_holders(requests(spark, tables_dir), api_keys(spark, tables_dir))
+
+
 def traffic_by_country(spark, tables_dir):
     return usage.traffic_by_country(requests(spark, tables_dir), lookups(spark, tables_dir))
 
@@ -416,6 +431,26 @@ def compact_request_log(spark, tables_dir):
     return totals.join(before, "event_date", "left").join(after, "event_date", "left")
 
 
+def expire_request_log(spark, tables_dir):
+    """Load the log in three deliveries, drop expired dates after each, and return what is kept of every date."""
+    store = work_dir(spark, "expire_request_log")
+    raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
+    for i, part in enumerate(request_log.deliveries(raw, 3)):
+        log_store.load_requests(part, store, f"delivery-{i}")
+        log_store.expire(spark, store, DEFAULTS.keep_days)
+    return log_store.retained_totals(spark, store, DEFAULTS.keep_days)
+
+
+def caller_window_summary(spark, tables_dir):
+    """Store hourly summaries of the log in two deliveries; return those of every caller over all hours."""
+    out = os.path.join(work_dir(spark, "caller_window_summary"), "summaries")
+    raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
+    for i, part in enumerate(request_log.deliveries(raw, 2)):
+        summaries = caller_summary.hourly_summaries(request_log.normalize_requests(part))
+        caller_summary.write_summaries(summaries, out, f"delivery-{i}")
+    return caller_summary.caller_window_summary(caller_summary.read_summaries(spark, out))
+
+
 def invalid_request_rows(spark, tables_dir):
     raw = t.read_raw_requests(spark, t.table_path(tables_dir, t.RAW_REQUESTS_TABLE))
     return request_log.invalid_request_rows(raw)
@@ -516,6 +551,15 @@ def stream_top_referrers(spark, tables_dir):
     return _stream_board(spark, tables_dir, "stream_top_referrers", stream_boards.values_board("referrer", d.k))
 
 
+def stream_ips_needing_lookup(spark, tables_dir):
+    out = work_dir(spark, "stream_ips_needing_lookup")
+    store = os.path.join(out, "sightings")
+    q = stream_lookups.start_lookups(_raw_stream(spark, tables_dir), lookups(spark, tables_dir), store,
+                                     os.path.join(out, "checkpoint"))
+    q.awaitTermination()
+    return stream_lookups.read_lookups_due(spark, store)
+
+
 def stream_apply_key_edits(spark, tables_dir):
     out = work_dir(spark, "stream_apply_key_edits")
     store = os.path.join(out, "store")

@@ -27,7 +27,7 @@ DEFAULT_TTL = dt.timedelta(hours=1)
 LOCATION_COLUMNS = ["country", "region_name", "city", "isp", "org"]
 
 
-def _ttl_micros(ttl) -> int:
+def ttl_micros(ttl) -> int:
     if isinstance(ttl, dt.timedelta):
         return int(ttl / dt.timedelta(microseconds=1))
     if isinstance(ttl, (int, float)):
@@ -47,7 +47,7 @@ def latest_answers(lookups: DataFrame, as_of=None, ttl=None) -> DataFrame:
         hi = to_micros(as_of)
         rows = rows.where(F.col("fetched_at") <= instant(hi))
         if ttl is not None:
-            rows = rows.where(F.col("fetched_at") > instant(hi - _ttl_micros(ttl)))
+            rows = rows.where(F.col("fetched_at") > instant(hi - ttl_micros(ttl)))
     others = [c for c in IP_LOOKUP_COLUMNS if c not in ("ip", "fetched_at")]
     best = F.max(F.struct("fetched_at", *others)).alias("a")
     return rows.groupBy("ip").agg(best).select(
@@ -106,7 +106,7 @@ def ips_needing_lookup(log: DataFrame, lookups: DataFrame, as_of, period="hour",
     """Anonymous IPs of the window with no fresh answer (the cache misses)."""
     hi = to_micros(as_of)
     fresh = (lookups.where((F.col("fetched_at") <= instant(hi))
-                           & (F.col("fetched_at") > instant(hi - _ttl_micros(ttl))))
+                           & (F.col("fetched_at") > instant(hi - ttl_micros(ttl))))
              .select("ip").distinct())
     return window_anonymous_ips(log, as_of, period).join(fresh, "ip", "left_anti")
 

@@ -6,6 +6,8 @@ repeated changes nothing, even after its parts were merged with others.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,35 @@ def compact(spark: SparkSession, store: str, least_parts: int = 2) -> bool:
     return Journal(spark, store).merge(TABLES, least_parts)
 
 
+def _last_expired(journal: Journal, keep_days: int) -> str | None:
+    """The newest date that lies ``keep_days`` or more before the latest one loaded, as ISO text."""
+    if keep_days < 1:
+        raise ValueError("keep_days must be 1 or more")
+    dates = [folder.rsplit("=", 1)[1] for folder in journal.parts().get(REQUESTS.name, [])]
+    dates = [d for d in dates if d[0].isdigit()]  # rows without a time have no date and never expire
+    return (dt.date.fromisoformat(max(dates)) - dt.timedelta(days=keep_days)).isoformat() if dates else None
+
+
+def expire(spark: SparkSession, store: str, keep_days: int) -> None:
+    """Delete the requests and quarantined rows of dates ``keep_days`` or more before the latest one loaded.
+
+    The rollup keeps counting them. Run it after each load, so that late rows of expired dates reach the rollup only.
+    The rows are gone for all readers at once; ``Journal.dropped`` lists the folders that held them.
+    """
+    journal = Journal(spark, store)
+    last = _last_expired(journal, keep_days)
+    if last is not None:
+        journal.drop((REQUESTS.name, QUARANTINE.name), lambda folder: folder.rsplit("=", 1)[1] <= last)
+
+
+def retained_totals(spark: SparkSession, store: str, keep_days: int) -> DataFrame:
+    """``daily_totals`` of every date ever loaded, and whether it has expired."""
+    last = _last_expired(Journal(spark, store), keep_days)
+    return daily_totals(spark, store).select(
+        "event_date", (F.col("event_date") <= F.lit(last).cast("date")).alias("expired"), "row_count",
+        "quarantined_rows", "rollup_request_count")
+
+
 def parts_per_date(spark: SparkSession, store: str) -> DataFrame:
     """``event_date, parts``: in how many parts each date of the canonical log lies."""
     dates = [folder.rsplit("=", 1)[1] for folder in Journal(spark, store).parts().get(REQUESTS.name, [])]

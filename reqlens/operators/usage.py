@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reqlens.functions.measures import pct, ratio, weight_sum
 from reqlens.functions.timecols import instant, to_micros
 from reqlens.operators.dimensions import top_from_sums, value_sums
-from reqlens.operators.registry import registry_by_key
+from reqlens.operators.registry import owner_details, registry_by_key
 from reqlens.operators.window import keyed, trailing_window
 
 SECONDS_PER_DAY = 86_400
@@ -87,3 +87,17 @@ def referrer_domains(log: DataFrame, as_of, period="hour", k: int = 10) -> DataF
     sums = value_sums(trailing_window(log, as_of, period), "referrer")
     domains = sums.select(referrer_host(F.col("referrer")).alias("domain"), "request_count").where("domain <> ''")
     return top_from_sums(domains.groupBy("domain").agg(F.sum("request_count").alias("request_count")), "domain", k)
+
+
+def anonymous_key_holders(log: DataFrame, registry: DataFrame, start=None, end=None) -> DataFrame:
+    """Addresses with both anonymous and keyed requests, and the key each one uses most (ties by key) with its owner."""
+    sums = between(log, start, end).where("ip <> ''").groupBy("ip", "api_key").agg(weight_sum().alias("n"))
+    is_keyed = F.col("api_key") != ""
+    main = F.min(F.when(is_keyed, F.struct((-F.col("n")).alias("less"), "api_key")))["api_key"]
+    holders = sums.groupBy("ip").agg(
+        F.sum(F.when(~is_keyed, F.col("n"))).alias("anonymous_request_count"),
+        F.sum(F.when(is_keyed, F.col("n"))).alias("keyed_request_count"),
+        F.count_if(is_keyed).alias("key_count"), main.alias("main_key"))
+    holders = holders.where("anonymous_request_count IS NOT NULL AND key_count > 0")
+    owners = owner_details(registry).withColumnRenamed("api_key", "main_key")
+    return holders.join(owners, "main_key", "left").select(*holders.columns, "name", "email", "organization")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("request_log", "api_keys_archive", "key_edits", "ip_lookups")
+TABLES = ("request_log", "web_request_log", "api_keys_archive", "key_edits", "ip_lookups")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -133,3 +133,32 @@ def test_compaction_job_reports_rows_and_parts(spark):
     assert (sum(r.row_count for r in found), sum(r.request_count for r in found)) == tuple(whole)
     assert all(r.parts_after <= r.parts_before and (r.parts_after == 1) for r in found)
     assert max(r.parts_before for r in found) > 1
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_expired_dates_keep_their_totals_only(spark, scratch_dir, order):
+    cut = request_log.deliveries(raw_log(spark), 3)
+    for i in order:
+        log_store.load_requests(cut[i], scratch_dir, f"load-{i}")
+        log_store.expire(spark, scratch_dir, keep_days=2)
+    log_store.compact(spark, scratch_dir)
+    whole = request_log.normalize_requests(raw_log(spark))
+    last = whole.agg(F.date_sub(F.max("event_date"), 2)).first()[0]
+    kept = whole.where(F.col("event_date") > last)
+    assert contents(spark, scratch_dir)[0] == rows(kept)
+    assert contents(spark, scratch_dir)[2] == rows(rollup.hourly_usage_rollup(whole))
+    assert log_store.read_quarantine(spark, scratch_dir).where(F.col("event_date") <= last).isEmpty()
+    found = {r.event_date: r for r in log_store.retained_totals(spark, scratch_dir, 2).collect()}
+    assert found.keys() == {r[0] for r in whole.select("event_date").distinct().collect()}
+    assert all(r.expired == (d <= last) == (r.row_count == 0) for d, r in found.items())
+
+
+def test_dropped_folders_are_listed_once_no_reader_needs_them(spark, scratch_dir):
+    log_store.load_requests(raw_log(spark), scratch_dir, "all")
+    journal = Journal(spark, scratch_dir)
+    before = journal.parts()["requests"]
+    assert journal.dropped("requests") == []
+    log_store.expire(spark, scratch_dir, keep_days=1)
+    log_store.expire(spark, scratch_dir, keep_days=1)
+    assert sorted(journal.dropped("requests") + journal.parts()["requests"]) == sorted(before)
+    assert len(journal.parts()["requests"]) == 1
