@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,12 @@ from reqlens.llm.storage import saved
 #: Margins count as met once a round changes no weight by more than this factor.
 TOLERANCE = 1e-6
 MAX_ROUNDS = 50
+#: A share further from its target than this, as a part of it, is reported.
+REPORTED_GAP = 0.001
+#: Topics, the texts they are fitted on (about as many), and the hashed words that tell them apart.
+TOPICS = 12
+TOPIC_SAMPLE = 10_000
+TOPIC_WORDS = 4_096
 
 
 def token_count(text: Column) -> Column:
@@ -19,6 +29,33 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def with_topics(docs: DataFrame, text_col: str = "text", name: str = "topic", topics: int = TOPICS,
+                sample: int = TOPIC_SAMPLE) -> DataFrame:
+    """``docs`` with a topic number by the words of each whole text, instead of any column called ``name``.
+
+    Topics are clusters of word vectors, split in two where they vary most, which keeps them of similar size. Rarer
+    words weigh more, down to those in a twentieth of the texts. The clusters are fitted on about ``sample`` distinct
+    texts, chosen by a hash; then each text gets the nearest. Texts without words are alike. Without any text to fit
+    on, all have topic 0.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{3,}"), 0)).alias("_words")
+    every = max(1, docs.count() // sample)
+    chosen = (docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct()
+              .select(words.alias("_words")).where(F.size("_words") > 0))
+    chosen = saved(chosen, "topic-sample")
+    fitted_on = chosen.count()
+    if fitted_on == 0:
+        return docs.withColumn(name, F.lit(0))
+    model = Pipeline(stages=[
+        HashingTF(numFeatures=TOPIC_WORDS, binary=True, inputCol="_words", outputCol="_counts"),
+        IDF(minDocFreq=fitted_on // 20, inputCol="_counts", outputCol="_weighted"),
+        Normalizer(inputCol="_weighted", outputCol="_vector"),
+        BisectingKMeans(k=topics, seed=1, featuresCol="_vector", predictionCol="_nearest")]).fit(chosen)
+    found = model.transform(docs.drop(name).withColumn("_words", words))
+    return found.withColumnRenamed("_nearest", name).drop("_words", "_counts", "_weighted", "_vector")
+
+
 def text_form(text: Column) -> Column:
     """A coarse topic by the form of a text: ``licence``, ``table``, ``contact`` or ``prose``."""
     text = F.coalesce(text.cast("string"), F.lit(""))
@@ -43,6 +80,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     ``share``. Each round scales the weights to meet one column's shares after the other, until nothing
     changes. Combinations without tokens stay empty, and values without a target get weight 0. Returns
     ``cells`` with ``weight``: the tokens that a combination should have, out of as many in total.
+
+    Targets may contradict each other, as when a language comes from one source only and the two differ in share.
+    A warning then tells how far a share still was from its target in the last round; the last column's are met.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
@@ -50,15 +90,20 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         target = target.select(F.col("value").alias("_value"), F.col("share").alias(f"_{column}"))
         fitted = fitted.join(target, fitted[column].eqNullSafe(target["_value"]), "left").drop("_value")
     for _ in range(MAX_ROUNDS):
-        fitted = fitted.withColumn("_before", F.col("weight"))
+        fitted = fitted.withColumns({"_before": F.col("weight"), "_gap": F.lit(0.0)})
         for column in targets:
             now = F.sum("weight").over(Window.partitionBy(column))
             goal = F.coalesce(F.col(f"_{column}"), F.lit(0.0)) * total
-            fitted = fitted.withColumn("weight", F.when(now > 0, F.col("weight") * goal / now).otherwise(0.0))
+            fitted = fitted.withColumns({
+                "_gap": F.greatest("_gap", F.when(now > 0, F.abs(goal / now - 1))),
+                "weight": F.when(now > 0, F.col("weight") * goal / now).otherwise(0.0)})
         fitted = saved(fitted, "weights")
         change = F.when(F.col("_before") > 0, F.abs(F.col("weight") / F.col("_before") - 1)).otherwise(0.0)
-        if (fitted.agg(F.max(change)).first()[0] or 0) < TOLERANCE:
+        changed, gap = fitted.agg(F.max(change), F.max("_gap")).first()
+        if (changed or 0) < TOLERANCE:
             break
+    if (gap or 0) > REPORTED_GAP:
+        warnings.warn(f"the target shares can't all be met: one is {gap:.1%} off")
     return fitted.select(*cells.columns, "weight")
 
 

@@ -11,17 +11,21 @@ from reqlens.llm.storage import saved
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Pattern of each kind, and a simpler one without which it can't match. The possessive ``++`` changes no match, as
 #: the character after such a run is never part of it. It saves time, and a repeated group without it would recurse
-#: once per repetition, which long runs of numbers turn into a stack overflow.
+#: once per repetition, which long runs of numbers turn into a stack overflow. A match may only start where a run of
+#: its characters does, or where the last match ended, so a long run without a match is read once and not once from
+#: each of its characters. Shorter numbers than a card's are no matches to begin with.
 PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++", "@"),
-    "ip": (r"[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)", r"[0-9]\.[0-9]"),
-    "card": (r"[0-9]([\x20-]?[0-9])++", "[0-9]([ -]?[0-9]){11}"),
+    "email": (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++", "@"),
+    "ip": (r"(?:\G|(?<![0-9]))[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)", r"[0-9]\.[0-9]"),
+    "card": (r"[0-9]([\x20-]?[0-9]){11,}+", "[0-9]([ -]?[0-9]){11}"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
 #: A word that may reveal a value.
 WORD = r"[\p{L}\p{M}]{3,}"
 #: Characters of a text that are searched for words together; a piece goes on to the end of its last word.
 PIECE = r"(?s).{1,1000}[\p{L}\p{M}]*+"
+#: What ends a sentence.
+SENTENCE_END = r"(?<=[.!?])\s+|\n+"
 #: Share of a value's information that a term must disclose to be removed with it.
 DISCLOSURE = 0.8
 
@@ -81,6 +85,12 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), F.lower))
 
 
+def _words_near_values(text: Column) -> Column:
+    """The distinct words of the sentences that hold something of a known form, in lower case."""
+    forms = "|".join(pattern for pattern, _ in PATTERNS.values())
+    return _words(F.array_join(F.filter(F.split(text, SENTENCE_END), lambda sentence: sentence.rlike(forms)), " "))
+
+
 def _places(text: Column, spans: Column, terms: Column) -> Column:
     """A span for each occurrence of one of the ``terms`` in a text, except inside the ``spans`` given."""
     kind = "array<struct<at:int,piece:string>>"
@@ -114,12 +124,12 @@ def _reveals(both: Column, total: int) -> Column:
 def revealing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
     """``doc, terms``: the words of a text that tell most of what there is to know about a value it holds.
 
-    ``texts`` are all texts; ``holding`` has ``doc``, ``values`` and ``words`` of those with values. Both are
-    counted by whole document: a value v in n(v) of N documents, a term t in n(t), and both in n(t, v).
+    ``texts`` are all texts; ``holding`` has ``doc``, ``values``, ``words`` and ``near`` of those with values: all
+    words, and those in sentences with a value. Both are counted by whole document: a value v in n(v) of N documents, a term t in n(t), and both in n(t, v).
     Knowing that a document holds v is worth log(N / n(v)) bits. A text with t holds v with the probability
     (n(t, v) + n(v) / N) / (n(t) + 1), as if one more document with t were known that holds v as often as any
-    other does. So a single document counts as evidence, but as less than several. Terms that give away
-    ``DISCLOSURE`` of the bits or more count.
+    other does. Terms that give away ``DISCLOSURE`` of the bits or more count. In a single document, every
+    rare word stands with every rare value by chance, so there the word must also share a sentence with a value.
 
     Values that stand in the same documents have the same terms, so they are counted as one, known by their
     number of documents and two checksums of the ids. Terms too frequent or too rare to reveal a value even if
@@ -131,11 +141,14 @@ def revealing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
                                        F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
     groups = held.join(values, "value").select("doc", "n_value", "x", "y").distinct()
     counts = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    words = holding.select("doc", F.explode("words").alias("term")).distinct().join(counts, "term")
+    found = F.concat(*[F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(near).alias("near")))
+                       for words, near in ((F.array_except("words", "near"), False), (F.col("near"), True))])
+    words = (holding.select("doc", F.inline(found)).groupBy("doc", "term").agg(F.max("near").alias("near"))
+             .join(counts, "term"))
     pairs = saved(words.join(groups, "doc").where(_reveals(F.least("n_value", "n_term"), total)), "terms-with-values")
     pair = ["term", "n_term", "n_value", "x", "y"]
     revealing = pairs.groupBy(*pair).agg(F.count("*").alias("both")).where(_reveals(F.col("both"), total))
-    return pairs.join(revealing, pair).groupBy("doc").agg(F.collect_set("term").alias("terms"))
+    return pairs.join(revealing, pair).where("near OR both > 1").groupBy("doc").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,15 +157,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns one row per row of ``docs``: ``doc_id``, ``text`` and ``spans``, an array of ``start, rank, end,
     kind, value`` sorted by start and then by kind. Positions are code points, ends exclusive. A term is
     marked wherever it stands in a text that holds a value it reveals (see ``revealing_terms``), however rare the
-    value; words inside other spans are not marked again. Null texts count as empty. Rows that repeat an id share the terms found in any of
-    them; a null id gets no terms. An empty table gives an empty result; further columns are ignored.
+    value; words inside other spans are not marked again. Null texts count as empty. Rows that repeat an id share
+    the terms found in any of them; a null id gets no terms. An empty table gives an empty result; further columns are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     marked = texts.withColumn("spans", base_spans(F.col("text")))
     holding = saved(marked.where((F.size("spans") > 0) & F.col("doc_id").isNotNull()).select(
         F.col("doc_id").alias("doc"), F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"),
-        _words(F.col("text")).alias("words")), "texts-with-values")
+        _words(F.col("text")).alias("words"), _words_near_values(F.col("text")).alias("near")), "texts-with-values")
     terms = revealing_terms(texts, holding)
     places = _places(F.col("text"), F.col("spans"), F.col("terms"))
     return marked.join(terms, marked.doc_id == terms.doc, "left").select(

@@ -6,6 +6,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -101,6 +102,7 @@ def _key_places(encoded: str) -> Iterator[tuple[int, int]]:
     breaks = list(_BREAK.finditer(encoded))
     starts, ends = [0, *(b.end() for b in breaks)], [*(b.start() for b in breaks), len(encoded)]
     lines = [encoded[i:j] for i, j in zip(starts, ends)]
+    before = [0, *accumulate(map(len, lines))]
     done = 0
     for first, line in enumerate(lines):
         if first < done or len(line) < 24 or not line.startswith(("M", "b3Bl", "30", "6f70", "6F70")):
@@ -110,11 +112,13 @@ def _key_places(encoded: str) -> Iterator[tuple[int, int]]:
         if head[:1] == b"\x30":
             n = head[1] & 0x7F if head[1] & 0x80 else 0
             size = 2 + n + (int.from_bytes(head[2:2 + n]) if n else head[1])
-            totals = accumulate(len(lines[i]) for i in range(first, len(lines)))
-            tried = [next((at for at, total in enumerate(totals, first + 1) if total * bits >= size * 8), first)]
-        else:
+            end = bisect_left(before, before[first] - size * 8 // -bits)
+            tried = [end] if end <= len(lines) else []
+        elif head.startswith(b"openssh-key-"):
             other = next((i for i in range(first, len(lines)) if len(lines[i]) != len(line)), len(lines) - 1)
             tried = [other + 1, other]
+        else:
+            continue
         for end in tried:
             if end > first and is_private_key(decode("".join(lines[first:end]))):
                 yield starts[first], ends[end - 1]
@@ -144,8 +148,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def scan(docs: DataFrame, text_col: str = "text", spans_name: str = "secrets") -> DataFrame:
     """``docs`` with the spans of all secrets of each whole text in a further column.
 
-    Null and empty texts have none. Repeated rows stay; a column that is already called ``spans_name`` is
-    replaced.
+    Null and empty texts have none. Repeated rows stay, an empty table gives an empty result, and a column that is
+    already called ``spans_name`` is replaced.
     """
 
     @F.pandas_udf(SPANS)

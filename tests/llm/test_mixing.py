@@ -56,3 +56,22 @@ def test_words_and_forms_of_texts(spark):
     texts = [(None,), ("",), (" one\ttwo\n",), ("a | b",), ("All rights: Copyright",), ("me@x",)]
     rows = spark.createDataFrame(texts, "text string").select(mixing.token_count(F.col("text")), mixing.text_form(F.col("text"))).collect()
     assert list(map(tuple, rows)) == [(0, "prose"), (0, "prose"), (2, "prose"), (3, "table"), (3, "licence"), (1, "contact")]
+
+
+def test_topics_follow_words_and_cover_odd_texts(spark):
+    words = {"sea": "ship harbour sail anchor tide".split(), "bread": "flour oven yeast dough crust".split()}
+    texts = [(f"{kind}{i}", " ".join(w for j, w in enumerate(found) if j != i % 5)) for kind, found in words.items() for i in range(40)]
+    docs = spark.createDataFrame([*texts, ("null", None), ("empty", ""), ("sea0", texts[0][1])], "id string, text string")
+    rows = mixing.with_topics(docs.withColumn("topic", F.lit("old")), topics=2).collect()
+    topics = {kind: {r.topic for r in rows if r.id.startswith(kind)} for kind in words}
+    assert len(rows) == 83 and all(len(t) == 1 for t in topics.values()) and topics["sea"] != topics["bread"]
+    assert len({r.topic for r in rows if not r.text}) == 1
+    assert mixing.with_topics(docs.limit(0)).collect() == []
+
+
+def test_contradicting_targets_are_reported(spark):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    shares = {"source": [("a", 0.5), ("b", 0.5)], "lang": [("x", 0.9), ("y", 0.1)]}
+    targets = {c: spark.createDataFrame(rows, "value string, share double") for c, rows in shares.items()}
+    with pytest.warns(UserWarning, match="can't all be met"):
+        mixing.rake(cells, targets)

@@ -70,3 +70,19 @@ def test_terms_are_marked_in_the_whole_text(spark):
 
 def test_empty_table(spark):
     assert pii.find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_rare_words_elsewhere_in_the_document_are_left_alone(spark):
+    rows = [(i, f"The parish of {'abcdefghij'[i] * 5} grew. Write to {'klmnopqrst'[i] * 5} at u{i}@example.org today. It was late.")
+            for i in range(10)]
+    rows += [(i, "The parish of old grew. Write to somebody at home today. It was late.") for i in range(10, 500)]
+    found = pii.find_personal_data(documents(spark, rows)).collect()
+    terms = {r.doc_id: [s.value for s in r.spans if s.kind == "term"] for r in found if r.spans}
+    assert terms == {i: ["klmnopqrst"[i] * 5] for i in range(10)}
+
+
+def test_long_runs_without_a_match(spark):
+    texts = ["a" * 1_000_000 + " x@y.de", "1" * 1_000_000 + " x@y.de", "12 34 a " * 100_000 + "x@y.de"]
+    found = pii.find_personal_data(documents(spark, enumerate(texts))).collect()
+    assert {(r.doc_id, s.kind, s.start, s.end) for r in found for s in r.spans} == {
+        (i, "email", len(t) - 6, len(t)) for i, t in enumerate(texts)}
