@@ -51,8 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Each chosen document stands in the result once. ``jobs.training_mix`` tells how often to repeat scarce ones.
     """
-    described = docs.withColumns({"_topic": mixing.text_form(F.col("text")),
-                                  "_tokens": mixing.token_count(F.col("text"))})
+    described = mixing.with_topics(docs, name="_topic").withColumn("_tokens", mixing.token_count(F.col("text")))
     mixed = mixing.mix(described, ["source", "lang", "_topic"], tokens_col="_tokens", sampled_name="_sampled",
                        probability_name="_probability", copies_name="_copies", budget=jobs.MIX_BUDGET)
     return mixed.where("_sampled").select(docs.columns)
