@@ -56,13 +56,6 @@ def with_topics(docs: DataFrame, text_col: str = "text", name: str = "topic", to
     return found.withColumnRenamed("_nearest", name).drop("_words", "_counts", "_weighted", "_vector")
 
 
-def text_form(text: Column) -> Column:
-    """A coarse topic by the form of a text: ``licence``, ``table``, ``contact`` or ``prose``."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    return (F.when(text.contains("License") | text.contains("Copyright"), "licence")
-            .when(text.contains(" | "), "table").when(text.contains("@"), "contact").otherwise("prose"))
-
-
 def tempered_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame:
     """Target shares ``value, share``: each value's share of all tokens to the power ``exponent``, scaled to 1.
 

@@ -52,10 +52,9 @@ def test_empty_table(spark):
     assert mixing.mix(frame(spark, []), ["source", "lang"]).collect() == []
 
 
-def test_words_and_forms_of_texts(spark):
-    texts = [(None,), ("",), (" one\ttwo\n",), ("a | b",), ("All rights: Copyright",), ("me@x",)]
-    rows = spark.createDataFrame(texts, "text string").select(mixing.token_count(F.col("text")), mixing.text_form(F.col("text"))).collect()
-    assert list(map(tuple, rows)) == [(0, "prose"), (0, "prose"), (2, "prose"), (3, "table"), (3, "licence"), (1, "contact")]
+def test_words_of_texts(spark):
+    texts = spark.createDataFrame([(None,), ("",), (" one\ttwo\n",), ("a | b",)], "text string")
+    assert [r[0] for r in texts.select(mixing.token_count(F.col("text"))).collect()] == [0, 0, 2, 3]
 
 
 def test_topics_follow_words_and_cover_odd_texts(spark):
