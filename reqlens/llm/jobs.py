@@ -102,8 +102,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document stands in a mix with tempered shares of source, language and topic."""
-    docs = mixing.with_topics(_table(spark, tables_dir, "documents")).select(
-        "doc_id", "source", "lang", "topic", mixing.token_count(F.col("text")).alias("n_tokens"))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("topic"), mixing.token_count(F.col("text")).alias("n_tokens"))
     return mixing.mix(docs, ["source", "lang", "topic"], budget=MIX_BUDGET)
 
 
