@@ -14,8 +14,13 @@ from reqlens.llm.storage import saved
 
 #: Bytes that a repeated passage has at least.
 MIN_BYTES = 100
-#: Bytes of an anchor; each window of MIN_BYTES is filed under the anchor in it that has the smallest hash.
+#: Bytes of an anchor; each window of MIN_BYTES is filed under the anchor in it that has the smallest hash. Common
+#: strings come last in this order, so that a phrase of many documents does not bring all of them together.
 ANCHOR = 16
+#: A string is common if it stands in so many of about so many texts. This only decides how windows are spread.
+COMMON_TEXTS, COMMON_SAMPLE = 20, 10_000
+#: Common strings are known by so many bits of their hash.
+COMMON_BITS = 24
 #: Bits of the hash under which anchors are sent. Rare collisions only mean that more segments are compared.
 SENT_BITS = np.uint64((1 << 48) - 1)
 #: Windows in a segment at most, and bytes that are indexed together (more only if one anchor has more).
@@ -34,13 +39,44 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - done)], values[width - done:]) if done < width else values
 
 
-def _anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(text: bytes) -> np.ndarray:
+    """The hash of each string of ``ANCHOR`` bytes in a text that has at least as many."""
+    eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,)).copy()
+    grams = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (eight[8:] + np.uint64(0x632BE5AB)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int32)
+
+
+def common_strings(texts: DataFrame) -> np.ndarray:
+    """Which strings of ``ANCHOR`` bytes are common, as a table over the first bits of their hashes.
+
+    ``texts`` has ``doc_id`` and ``text`` in bytes. About ``COMMON_SAMPLE`` whole texts are looked at, chosen by a hash of the id.
+    """
+    every = max(texts.count() // COMMON_SAMPLE, 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                found = [np.unique(_short(_hashes(t))) for t in part.column(0).to_pylist()]
+                strings, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(strings), pa.array(n)], ["string", "n"])
+
+    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).where(F.length("text") >= MIN_BYTES)
+    counted = chosen.select("text").mapInArrow(run, "string int, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    common = np.zeros(1 << COMMON_BITS, bool)
+    common[counted.where(F.col("n") >= COMMON_TEXTS).select("string").toArrow()["string"].to_numpy()] = True
+    return common
+
+
+def _anchors(text: bytes, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each anchor's occurrences, and for each window the hash that it is filed under."""
     if len(text) < MIN_BYTES:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,)).copy()
-    grams = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (eight[8:] + np.uint64(0x632BE5AB)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    grams = _hashes(text)
+    grams = grams >> np.uint64(1) | common[_short(grams)].astype(np.uint64) << np.uint64(63)
     width = MIN_BYTES - ANCHOR + 1
     windows = _slide(grams, width, np.minimum)
     around = np.zeros(len(windows) + 2 * (width - 1), np.uint64)
@@ -48,9 +84,9 @@ def _anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return grams[_slide(around, width, np.maximum) == grams] & SENT_BITS, windows & SENT_BITS
 
 
-def _segments(text: bytes, wanted: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def _segments(text: bytes, wanted: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """``hash, first window, windows`` of each run of windows filed under one of the ``wanted`` anchors."""
-    windows = _anchors(text)[1]
+    windows = _anchors(text, common)[1]
     starts = np.concatenate(([0], np.nonzero(windows[1:] != windows[:-1])[0] + 1))
     ends = np.append(starts[1:], len(windows))
     keep = np.isin(windows[starts], wanted)
@@ -190,18 +226,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Windows of 100 bytes are filed under an anchor that their own bytes choose, so equal ones meet wherever
     they stand. Only windows whose anchor occurs more than once are sent on, in segments of neighbours, and
-    each task indexes the segments of some anchors at a time (``repeated_classes``). Equal segments of one
+    each task indexes the segments of some anchors at a time (``repeated_classes``). Anchors are rare strings where a
+    window has any (``common_strings``), so a phrase with other text around it brings nothing together. Equal segments of one
     partition are merged before they are sent, so a passage that many documents share is sent once by each; of
     its further copies, only the places are sent, as one row for neighbouring segments.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast(
         "binary").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
+    common = docs.sparkSession.sparkContext.broadcast(common_strings(texts))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                found = [_anchors(t)[0] for t in part.column(1).to_pylist()]
+                found = [_anchors(t, common.value)[0] for t in part.column(1).to_pylist()]
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 hashes = np.concatenate(found).view("<i8")
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), pa.array(hashes)], ["doc", "anchor"])
@@ -216,7 +254,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             again = []
             for doc, text, anchors in zip(*(c.to_pylist() for c in batch.columns)):
-                for key, at, n in _segments(text, np.array(anchors, "<i8").view("<u8")) if anchors else ():
+                for key, at, n in _segments(text, np.array(anchors, "<i8").view("<u8"), common.value) if anchors else ():
                     data = text[at:at + n - 1 + MIN_BYTES]
                     known = first.setdefault((key, data), (doc, at, n))
                     if known[:2] != (doc, at):

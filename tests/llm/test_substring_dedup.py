@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
-from reqlens.llm.substring_dedup import MIN_BYTES, remove_repeats
+from pyspark.sql import functions as F
+
+from reqlens.llm.substring_dedup import COMMON_TEXTS, MIN_BYTES, _anchors, common_strings, remove_repeats
 from tests.llm.inputs import documents
 
 
@@ -45,6 +48,27 @@ def test_removal_equals_a_table_of_all_strings(spark):
     assert len(found) == len(rows)
 
 
+def test_a_phrase_of_a_third_of_all_documents_brings_them_not_together(spark):
+    rng = random.Random(5)
+
+    def noise(n: int) -> str:
+        return "".join(rng.choice("abcdefghijkl ") for _ in range(n))
+
+    phrase, passage = noise(80), noise(160)
+    rows = [(i, noise(300) + (phrase if i % 3 == 0 else "") + noise(200)) for i in range(300)]
+    rows += [(i, noise(120) + phrase + passage + noise(90)) for i in range(300, 300 + 2 * COMMON_TEXTS)]
+    docs = documents(spark, rows)
+    common = common_strings(docs.select("doc_id", F.col("text").cast("binary").alias("text")))
+
+    def together(known) -> int:
+        return max(Counter(a for _, text in rows[:300] for a in set(_anchors(text.encode(), known)[0].tolist())).values())
+
+    assert together(common) < COMMON_TEXTS and together(common & False) >= 90
+    found = remove_repeats(docs.repartition(4)).collect()
+    assert {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept))
+            for r in found} == plain_removal(rows)
+
+
 def test_null_ids_stay_as_they_are(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(400))
     found = remove_repeats(documents(spark, [(None, text), (None, text), (1, "short")])).collect()
