@@ -18,7 +18,7 @@ MIN_BYTES = 100
 #: strings come last in this order, so that a phrase of many documents does not bring all of them together.
 ANCHOR = 16
 #: A string is common if it stands in so many of about so many texts. This only decides how windows are spread.
-COMMON_TEXTS, COMMON_SAMPLE = 20, 10_000
+COMMON_TEXTS, COMMON_SAMPLE = 12, 4_000
 #: Common strings are known by so many bits of their hash.
 COMMON_BITS = 24
 #: Bits of the hash under which anchors are sent. Rare collisions only mean that more segments are compared.
@@ -53,24 +53,31 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 def common_strings(texts: DataFrame) -> np.ndarray:
     """Which strings of ``ANCHOR`` bytes are common, as a table over the first bits of their hashes.
 
-    ``texts`` has ``doc_id`` and ``text`` in bytes. About ``COMMON_SAMPLE`` whole texts are looked at, chosen by a hash of the id.
+    ``texts`` has ``doc_id`` and ``text`` in bytes. About ``COMMON_SAMPLE`` whole texts are looked at, chosen by a hash
+    of the id, however large the table is. They are counted in one task, which holds one text batch and the table.
     """
     every = max(texts.count() // COMMON_SAMPLE, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << COMMON_BITS, np.int32)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                found = [np.unique(_short(_hashes(t))) for t in part.column(0).to_pylist()]
-                strings, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(strings), pa.array(n)], ["string", "n"])
+            for text in batch.column(0):
+                n[np.unique(_short(_hashes(text.as_py())))] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n >= COMMON_TEXTS).astype(np.int32))], ["string"])
 
     chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).where(F.length("text") >= MIN_BYTES)
-    counted = chosen.select("text").mapInArrow(run, "string int, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    found = chosen.select("text").repartition(1).mapInArrow(run, "string int").toArrow()
     common = np.zeros(1 << COMMON_BITS, bool)
-    common[counted.where(F.col("n") >= COMMON_TEXTS).select("string").toArrow()["string"].to_numpy()] = True
+    common[found["string"].to_numpy()] = True
     return common
 
 
+def _twice_at_most(values: np.ndarray) -> np.ndarray:
+    """``values`` sorted, with two of each at most."""
+    values = np.sort(values)
+    return values[np.append([True, True], values[2:] != values[:-2])[:len(values)]]
+
+
 def _anchors(text: bytes, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each anchor's occurrences, and for each window the hash that it is filed under."""
     if len(text) < MIN_BYTES:
@@ -239,7 +246,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                found = [_anchors(t, common.value)[0] for t in part.column(1).to_pylist()]
+                # Two in one document are enough to tell that an anchor is repeated.
+                found = [_twice_at_most(_anchors(t, common.value)[0]) for t in part.column(1).to_pylist()]
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 hashes = np.concatenate(found).view("<i8")
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), pa.array(hashes)], ["doc", "anchor"])
