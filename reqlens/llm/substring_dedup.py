@@ -18,9 +18,9 @@ MIN_BYTES = 100
 #: strings come last in this order, so that a phrase of many documents does not bring all of them together.
 ANCHOR = 16
 #: A string is common if it stands in so many of about so many texts. This only decides how windows are spread.
-COMMON_TEXTS, COMMON_SAMPLE = 12, 4_000
-#: Common strings are known by so many bits of their hash.
-COMMON_BITS = 24
+COMMON_TEXTS, COMMON_SAMPLE = 10, 2_000
+#: Common strings are known by so many bits of their hash, which keeps their table in a processor's cache.
+COMMON_BITS = 21
 #: Bits of the hash under which anchors are sent. Rare collisions only mean that more segments are compared.
 SENT_BITS = np.uint64((1 << 48) - 1)
 #: Windows in a segment at most, and bytes that are indexed together (more only if one anchor has more).
@@ -47,7 +47,7 @@ def _hashes(text: bytes) -> np.ndarray:
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int32)
+    return (hashes >> np.uint64(64 - COMMON_BITS)).view(np.int64)
 
 
 def common_strings(texts: DataFrame) -> np.ndarray:
@@ -83,7 +83,9 @@ def _anchors(text: bytes, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(text) < MIN_BYTES:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     grams = _hashes(text)
-    grams = grams >> np.uint64(1) | common[_short(grams)].astype(np.uint64) << np.uint64(63)
+    last = np.flatnonzero(common[_short(grams)])
+    grams >>= np.uint64(1)
+    grams[last] |= np.uint64(1 << 63)
     width = MIN_BYTES - ANCHOR + 1
     windows = _slide(grams, width, np.minimum)
     around = np.zeros(len(windows) + 2 * (width - 1), np.uint64)
