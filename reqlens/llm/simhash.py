@@ -83,7 +83,7 @@ def _crowded_links(bits: DataFrame, max_bits: int) -> DataFrame:
     """
     around = bits.select("bits", F.explode(F.array("bits", *map(_flipped, range(BITS)))).alias("value"))
     if max_bits == 1:
-        return around.join(bits.toDF("other"), F.col("value") == F.col("other")).where("bits != other").select(
+        return around.join(bits.toDF("other").hint("merge"), F.col("value") == F.col("other")).where("bits != other").select(
             "bits", "other")
     met = around.selectExpr("bits", "min(bits) OVER (PARTITION BY value) AS other")
     return met.where("bits != other")
@@ -94,6 +94,9 @@ def links(bits: DataFrame, max_bits: int = 2) -> DataFrame:
 
     Pairs further apart are never returned. Of the fingerprints under a crowded key, only as many pairs as
     connect them are.
+
+    The index has 64 rows for each fingerprint, which Spark's size estimates don't foresee. So its joins are
+    sort-merge joins by hint; otherwise a table thought to be small would be gathered in the driver.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
@@ -101,9 +104,9 @@ def links(bits: DataFrame, max_bits: int = 2) -> DataFrame:
     bits = bits.repartition(int(bits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     index = _variants(bits)
     shared = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(index.join(shared, "key"), "fingerprint-index")
+    members = saved(index.join(shared.hint("merge"), "key"), "fingerprint-index")
     few = members.where(F.col("n") <= PAIRWISE_LIMIT).select("key", "bits")
-    pairs = few.join(few.toDF("key", "other"), "key").where("bits < other").select("bits", "other")
+    pairs = few.join(few.toDF("key", "other").hint("merge"), "key").where("bits < other").select("bits", "other")
     verified = pairs.where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= max_bits)
     many = members.where(F.col("n") > PAIRWISE_LIMIT).select("bits").distinct()
     return verified.union(_crowded_links(many, max_bits)).distinct()

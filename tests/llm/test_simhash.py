@@ -9,8 +9,9 @@ import re
 import pytest
 import xxhash
 
-from reqlens.llm import simhash
+from reqlens.llm import components, simhash
 from reqlens.llm.components import connected_components
+from reqlens.llm.storage import saved
 from tests.llm.inputs import documents, smallest_reachable
 
 
@@ -49,10 +50,31 @@ def test_crowded_keys_lose_no_link(spark, max_bits):
     crowd |= {c ^ 1 << rng.randrange(32, 64) for c in list(crowd)[:80]}
     crowd |= {c ^ 1 << rng.randrange(32, 64) ^ 1 << rng.randrange(32) for c in list(crowd)[:80]}
     links = simhash.links(spark.createDataFrame([(signed(c),) for c in crowd], "bits long"), max_bits)
-    components = connected_components(links).collect()
+    labelled = connected_components(links).collect()
     close = [(signed(a), signed(b)) for a, b in itertools.combinations(crowd, 2) if (a ^ b).bit_count() <= max_bits]
     expected = smallest_reachable({n for pair in close for n in pair}, close)
-    assert {r.node: r.component for r in components} == expected
+    assert {r.node: r.component for r in labelled} == expected
+
+
+@pytest.fixture()
+def written_plans(monkeypatch):
+    """The plans of all tables that are stored on the way."""
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(simhash, "saved", noted)
+    monkeypatch.setattr(components, "saved", noted)
+    return plans
+
+
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_the_index_of_fingerprints_is_never_gathered_in_the_driver(spark, written_plans, max_bits):
+    links = simhash.links(spark.range(100).toDF("bits"), max_bits)
+    plans = [*written_plans, links._jdf.queryExecution().executedPlan().toString()]
+    assert len(plans) == 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
 
 
 def test_more_than_two_bits_are_refused(spark):
