@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger neighbours to its smallest
     neighbour, then its smaller ones. Chains shorten by halves, so rounds grow with the logarithm of the
     longest path. Minima are aggregated before the shuffle and handed out by a join, whose skewed
-    partitions adaptive execution splits; a node with very many neighbours is no bottleneck.
+    partitions adaptive execution splits; a node with very many neighbours is no bottleneck. Stored links are
+    far smaller than in memory, so the join is a sort-merge join by hint and never gathers them in the driver.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
     edges = saved(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
@@ -41,7 +42,7 @@ def _state(edges: DataFrame) -> tuple:
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Each link (u, v) with the smallest neighbour ``m`` of u, or u itself where that is smaller."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
+    return edges.join(smallest.hint("merge"), "u").select("u", "v", F.least("u", "m").alias("m"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

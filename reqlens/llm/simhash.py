@@ -125,9 +125,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = saved(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     labels = connected_components(links(distinct.select("bits"), max_bits))
-    labelled = distinct.join(labels.withColumnRenamed("node", "bits"), "bits", "left")
+    labelled = distinct.join(labels.withColumnRenamed("node", "bits").hint("merge"), "bits", "left")
     labelled = labelled.select("bits", "first_id", F.coalesce("component", "bits").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(smallest, "component").select("bits", "component_id")
-    return found.join(groups, "bits").select(
+    groups = labelled.join(smallest.hint("merge"), "component").select("bits", "component_id")
+    return found.join(groups.hint("merge"), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")

@@ -77,6 +77,13 @@ def test_the_index_of_fingerprints_is_never_gathered_in_the_driver(spark, writte
     assert len(plans) == 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
 
 
+def test_links_and_groups_are_never_gathered_in_the_driver(spark, written_plans):
+    found = simhash.near_duplicates(documents(spark, [(1, "a b c"), (2, "a b c"), (3, None)]))
+    connected_components(spark.createDataFrame([(1, 2), (2, 3)], "x long, y long"))
+    plans = [*written_plans, found._jdf.queryExecution().executedPlan().toString()]
+    assert "SortMergeJoin" in plans[-1] and not any("Broadcast" in p for p in plans)
+
+
 def test_more_than_two_bits_are_refused(spark):
     with pytest.raises(ValueError):
         simhash.links(spark.createDataFrame([(1,)], "bits long"), 3)
