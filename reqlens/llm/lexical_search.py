@@ -122,24 +122,28 @@ class Search:
         table, ids = table[order], ids[order]
         doc_levels = _levels(np.maximum.reduceat(table, np.arange(0, len(ids), DOC_LEAF)))
         bounds = [[d @ q.T for q in self.query_levels] for d in doc_levels]
-
-        def visit(doc_level: int, doc: int, query_level: int, query: int) -> None:
-            leaf = slice(query * QUERY_LEAF * FAN_OUT ** query_level, (query + 1) * QUERY_LEAF * FAN_OUT ** query_level)
-            bound = bounds[doc_level][query_level][doc, query]
-            if bound <= 0 or bound < self.weakest[self.order[leaf]].min():
-                return
-            if not doc_level and not query_level:
-                docs = slice(doc * DOC_LEAF, (doc + 1) * DOC_LEAF)
-                self._compare(ids[docs], table[docs], self.order[leaf], self.leaf_terms[query])
-            elif doc_level >= query_level:
-                below = range(doc * FAN_OUT, min((doc + 1) * FAN_OUT, len(doc_levels[doc_level - 1])))
-                for child in sorted(below, key=lambda c: -bounds[doc_level - 1][query_level][c, query]):
-                    visit(doc_level - 1, child, query_level, query)
-            else:
-                for child in range(query * FAN_OUT, min((query + 1) * FAN_OUT, len(self.query_levels[query_level - 1]))):
-                    visit(doc_level, doc, query_level - 1, child)
-
-        visit(len(doc_levels) - 1, 0, len(self.query_levels) - 1, 0)
+        self._visit(ids, table, bounds, len(doc_levels) - 1, 0, len(self.query_levels) - 1, 0)
+
+    def _visit(self, ids: np.ndarray, table: np.ndarray, bounds: list[list[np.ndarray]], doc_level: int, doc: int,
+               query_level: int, query: int) -> None:
+        """Compare the documents and queries below two nodes, unless their bound rules them out.
+
+        As a method it leaves no reference cycle, so each block's tables are freed before the next one's are made.
+        """
+        leaf = slice(query * QUERY_LEAF * FAN_OUT ** query_level, (query + 1) * QUERY_LEAF * FAN_OUT ** query_level)
+        bound = bounds[doc_level][query_level][doc, query]
+        if bound <= 0 or bound < self.weakest[self.order[leaf]].min():
+            return
+        if not doc_level and not query_level:
+            docs = slice(doc * DOC_LEAF, (doc + 1) * DOC_LEAF)
+            self._compare(ids[docs], table[docs], self.order[leaf], self.leaf_terms[query])
+        elif doc_level >= query_level:
+            below = range(doc * FAN_OUT, min((doc + 1) * FAN_OUT, len(bounds[doc_level - 1][query_level])))
+            for child in sorted(below, key=lambda c: -bounds[doc_level - 1][query_level][c, query]):
+                self._visit(ids, table, bounds, doc_level - 1, child, query_level, query)
+        else:
+            for child in range(query * FAN_OUT, min((query + 1) * FAN_OUT, len(self.query_levels[query_level - 1]))):
+                self._visit(ids, table, bounds, doc_level, doc, query_level - 1, child)
 
     def _compare(self, ids: np.ndarray, table: np.ndarray, queries: np.ndarray, words: np.ndarray) -> None:
         scores = table[:, words] @ self.queries[queries][:, words].T

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 import re
@@ -78,3 +79,16 @@ def test_empty_tables(spark):
     queries = spark.createDataFrame([(1, "cat")], "item_id long, text string")
     assert lexical_search.search(documents(spark, []), queries).collect() == []
     assert lexical_search.search(documents(spark, [(1, "cat")]), queries.limit(0)).collect() == []
+
+
+def test_a_searched_block_leaves_nothing_in_memory():
+    search = lexical_search.Search(np.ones((20, 3)), np.array([5, 6, 7]), 200, 600, 10, np.zeros(20))
+    rows, words = np.repeat(np.arange(200), 3), np.tile(np.arange(3), 200)
+    gc.collect()
+    gc.disable()
+    try:
+        search.add(np.arange(200), np.full(200, 3), rows, words, np.ones(600, np.int64))
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+    assert len(search.best()[0]) == 200
