@@ -8,6 +8,7 @@ take the places of the numbers.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 import zlib
@@ -73,13 +74,23 @@ def _unpacked_words(lengths: bytes, words: bytes) -> pa.StringArray:
 
 def _gathered(values: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The runs of ``values`` numbered ``wanted``, one after the other; run i is ``sizes[i]`` long."""
-    parts = [values[:0]]
-    starts = _ends(sizes)[:-1]
+    found = np.empty(sizes[wanted].sum(dtype=np.int64), values.dtype)
+    starts, filled = _ends(sizes)[:-1], 0
     for at in range(0, len(wanted), WORDS_AT_ONCE):
         some = wanted[at:at + WORDS_AT_ONCE]
         ends = _ends(sizes[some])
-        parts.append(values[np.arange(ends[-1]) + np.repeat(starts[some] - ends[:-1], sizes[some])])
-    return np.concatenate(parts)
+        found[filled:filled + ends[-1]] = values[np.arange(ends[-1]) + np.repeat(starts[some] - ends[:-1], sizes[some])]
+        filled += ends[-1]
+    return found
+
+
+@functools.lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer without truncation and padding. A process keeps it, as the library doesn't give back all its memory."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def split_texts(docs: DataFrame, special: list[str], text_col: str = "text") -> DataFrame:
@@ -157,9 +168,7 @@ def _word_ids(dealt: DataFrame, tokenizer_json: str) -> DataFrame:
         rows = [_unpacked_words(*row) for row in zip(group["lengths"].to_pylist(), group["words"].to_pylist())]
         ends = np.cumsum([len(r) for r in rows])
         coded = pa.concat_arrays(rows).dictionary_encode()
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(shared.value)
         sizes, parts = [], []
         for at in range(0, len(coded.dictionary), 10_000):
             for found in tokenizer.encode_batch_fast(coded.dictionary[at:at + 10_000].to_pylist(), add_special_tokens=False):

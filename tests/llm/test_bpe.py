@@ -71,3 +71,12 @@ def test_bytes_of_a_broken_character(spark, tokenizer):
     ids = [i for word in ("a 日", "b ") for i in plain.encode(word).ids]
     cut = spark.createDataFrame([(ids[:-3] + ids[-2:],)], "token_ids array<int>")
     assert bpe.decode(cut, tokenizer).first().decoded == plain.decode(ids[:-3] + ids[-2:], skip_special_tokens=False)
+
+
+def test_groups_of_words_share_one_tokenizer(tokenizer, monkeypatch):
+    made = []
+    monkeypatch.setattr(bpe, "Tokenizer", type("Counted", (), {
+        "from_str": staticmethod(lambda text: made.append(text) or Tokenizer.from_str(text))}))
+    bpe._tokenizer.cache_clear()
+    assert bpe._tokenizer(tokenizer) is bpe._tokenizer(tokenizer)
+    assert len(made) == 1
