@@ -234,7 +234,19 @@ def decode(docs: DataFrame, tokenizer_json: str, ids_col: str = "token_ids", tex
 
     An id is the place of its piece in the vocabulary, so each id is joined to its piece by that place. A null list gives an
     empty text; bytes that are no UTF-8 become U+FFFD.
+
+    A task lists the pieces, and the query reads them as a scalar subquery. As a constant they would stand in each text
+    that Spark makes of the plan, which takes the driver tens of MB.
     """
-    table = F.split(F.lit(",".join(p.hex() for p in pieces(tokenizer_json))), ",")
-    spelled = F.array_join(F.transform(ids_col, lambda i: F.get(table, i)), "")
-    return docs.withColumn(text_name, F.coalesce(F.make_valid_utf8(F.unhex(spelled).cast("string")), F.lit("")))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            found = pa.array([[p.hex() for p in pieces(shared.value)]], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([found], ["pieces"])
+
+    table = f"_pieces_of_{text_name}"
+    vocabulary = docs.sparkSession.range(0, 1, 1, 1).mapInArrow(listed, "pieces array<string>")
+    spelled = F.array_join(F.transform(ids_col, lambda i: F.get(F.col(f"`{table}`"), i)), "")
+    decoded = F.coalesce(F.make_valid_utf8(F.unhex(spelled).cast("string")), F.lit(""))
+    return docs.withColumn(table, vocabulary.scalar()).withColumn(text_name, decoded).drop(table)

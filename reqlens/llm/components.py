@@ -19,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest path. Minima are aggregated before the shuffle and handed out by a join, whose skewed
     partitions adaptive execution splits; a node with very many neighbours is no bottleneck. Stored links are
     far smaller than in memory, so the join is a sort-merge join by hint and never gathers them in the driver.
+    Both directions of a link come from one row, as a union would run all that is below it twice.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
     edges = saved(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
@@ -46,11 +47,10 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select("v", "u"))
+    both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
     return _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    handed = _with_smallest(edges)
-    pairs = handed.select("v", "m").union(handed.select("u", "m")).toDF("u", "v")
+    pairs = _with_smallest(edges).select(F.explode(F.array("v", "u")).alias("u"), F.col("m").alias("v"))
     return pairs.where("u != v").distinct()

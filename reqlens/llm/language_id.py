@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,7 +112,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order_c
     """Fit a model on about ``sample_rows`` labelled rows of ``docs``, as many of each language.
 
     Rows are drawn by a hash of ``order_col``, so a run can be repeated; rows without a label are not used.
-    Only their feature vectors reach the driver. Without any labelled text, the model answers ``und``.
+    Only their feature vectors reach the driver, compressed, as most counts are zero. Without any labelled text,
+    the model answers ``und``.
     """
     labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"),
                            F.col(order_col).alias("id")).where("lang IS NOT NULL")
@@ -124,19 +126,20 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order_c
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang, x.astype(np.float16).tobytes()) for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            found = [(lang, zstandard.compress(x.astype(np.float16).tobytes()))
+                     for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                      if (x := features(text)) is not None]
             yield pa.RecordBatch.from_pydict({"lang": pa.array([f[0] for f in found], pa.string()),
                                               "x": pa.array([f[1] for f in found], pa.binary())})
 
-    rows = drawn.select("text", "lang").mapInArrow(vectors, "lang string, x binary").toArrow().sort_by(
-        [("lang", "ascending"), ("x", "ascending")])
-    if not rows.num_rows:
+    drawn = drawn.select("text", "lang").mapInArrow(vectors, "lang string, x binary").toArrow()
+    rows = sorted((lang, zstandard.decompress(x)) for lang, x in zip(*(c.to_pylist() for c in drawn.columns)))
+    if not rows:
         return LanguageModel([], np.zeros((0, FEATURES + 1)))
-    langs = np.array(rows.column("lang").to_pylist())
+    langs = np.array([lang for lang, _ in rows])
     x = np.empty((len(langs), FEATURES), np.float32)
-    for i, vector in enumerate(rows.column("x")):
-        x[i] = np.frombuffer(vector.as_buffer(), np.float16)
+    for i, (_, vector) in enumerate(rows):
+        x[i] = np.frombuffer(vector, np.float16)
     del rows
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs.tolist())):

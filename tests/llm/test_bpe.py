@@ -73,6 +73,12 @@ def test_bytes_of_a_broken_character(spark, tokenizer):
     assert bpe.decode(cut, tokenizer).first().decoded == plain.decode(ids[:-3] + ids[-2:], skip_special_tokens=False)
 
 
+def test_the_vocabulary_stands_in_no_plan(spark, tokenizer, capsys):
+    ids = spark.createDataFrame([([5, 6],)], "token_ids array<int>")
+    bpe.decode(ids, tokenizer).explain(True)
+    assert 0 < len(capsys.readouterr().out) < 10_000
+
+
 def test_groups_of_words_share_one_tokenizer(tokenizer, monkeypatch):
     made = []
     monkeypatch.setattr(bpe, "Tokenizer", type("Counted", (), {

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from reqlens.llm import embedding_dedup, exact_dedup, simhash, substring_dedup
-from reqlens.llm.components import connected_components
+from reqlens.llm.components import _large_star, _small_star, connected_components
 
 SCHEMA = "doc_id long, text string, kept string, bits string, run int"
 
@@ -48,6 +48,12 @@ def test_components_of_a_chain_a_star_and_noise(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_round_reads_each_link_once_for_both_directions(spark, capsys):
+    links = spark.createDataFrame([(2, 1), (3, 2)], "u long, v long")
+    _small_star(_large_star(links)).explain()
+    assert "Union" not in capsys.readouterr().out
+
+
 def test_exact_duplicates_match_brute_force(spark):
     rows = {r.doc_id: r for r in exact_dedup.exact_duplicates(frame(spark, ODD).repartition(20)).collect()}
     bare = [(i, t or "", re.sub(r"[\x20\x09-\x0D]", "", t or "")) for i, t in ODD]

@@ -38,3 +38,13 @@ def test_without_labels_nothing_is_told(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
         found = language_id.predict(docs, language_id.fit(docs)).collect()
         assert [r.lang_pred for r in found] == ["und"] * len(rows)
+
+
+def test_vectors_reach_the_driver_compressed(spark, monkeypatch):
+    rows = [(i, s, lang) for lang, s in SENTENCES.items() for i in range(12)]
+    docs, received = spark.createDataFrame(rows, "doc_id long, text string, lang string"), []
+    collect = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: received.append(collect(df)) or received[0])
+    language_id.fit(docs)
+    assert received[0].num_rows == len(rows)
+    assert received[0].nbytes < len(rows) * language_id.FEATURES / 4
